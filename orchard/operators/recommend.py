@@ -248,3 +248,32 @@ def als_top_n(model: FactorModel, train: DataFrame, n: int = 10) -> DataFrame:
     order = Window.partitionBy("user_id").orderBy(F.desc("score"), F.asc("movie_id"))
     ranked = candidates.withColumn("rank", F.row_number().over(order))
     return ranked.filter(F.col("rank") <= n).select(*KEYS, "score", F.col("rank").cast("int"))
+
+
+def factor_recovery(
+    train: DataFrame,
+    truth: DataFrame,
+    rank: int = 10,
+    iterations: int = 10,
+    reg: float = 0.01,
+    min_keys: int = 5,
+    seed: int = ALS_SEED,
+) -> DataFrame:
+    """How well ALS recovers held-out ratings, against predicting the training mean.
+
+    Scored pairs are truth keys whose viewer and movie each have at least
+    ``min_keys`` training keys.  One row: ``n`` scored pairs, ``mean_rmse`` of
+    the training mean and ``rmse`` of the model's inner products.
+    """
+    model = als_fit(train, rank, iterations, reg, seed)
+    mu = F.lit(mean_rating(train)).cast("double")
+    users = train.groupBy("user_id").count().filter(F.col("count") >= min_keys).select("user_id")
+    movies = train.groupBy("movie_id").count().filter(F.col("count") >= min_keys).select("movie_id")
+    scored = truth.join(users, "user_id", "left_semi").join(movies, "movie_id", "left_semi")
+    predicted = model.predict(scored.select(*KEYS)).withColumnRenamed("prediction", "_p")
+    joined = scored.join(predicted, KEYS, "left")
+    return joined.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sqrt(F.avg((F.col("rating") - mu) ** 2)).alias("mean_rmse"),
+        F.sqrt(F.avg((F.col("rating") - F.col("_p")) ** 2)).alias("rmse"),
+    )

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from orchard.operators import baskets as bk
 from orchard.operators import itemsets as its
+from orchard.operators.sketches import approx_distinct_raters
 from orchard.session import job_folder
 from orchard.sources import tables
 
@@ -221,3 +222,8 @@ def run_itemset_counts_by_support(spark: SparkSession, data_dir: str) -> DataFra
     )
     n = baskets.count()
     return itemset_counts_by_support(baskets, [support_for(n, f) for f in SUPPORT_LADDER])
+
+
+def run_approx_distinct_raters_per_movie(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct viewers per movie, every rating row counting."""
+    return approx_distinct_raters(tables.movie_ratings(spark, data_dir).select("user_id", "movie_id"))
