@@ -210,10 +210,39 @@ def agglomerate(
     summaries = summaries.persist()
     _check_bounded(summaries, group, max_summaries)
     clusters = _merge_in_groups(summaries, group, k)
-    out = assign.join(clusters, [*group, "summary_id"]).select(*group, "point_id", "cluster_id")
+    out = assign.join(clusters, [*group, "summary_id"]).select(*group, "point_id", "summary_id", "cluster_id")
+    sizes = assign.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"), F.countDistinct("summary_id").alias("_m"))
+    if sizes.filter(F.col("_m") <= k).take(1):
+        out = _partial_zero_merges(out, sizes, group, k)
     return out.select(by, "point_id", "cluster_id") if by else out.select("point_id", "cluster_id")
 
 
+def _partial_zero_merges(out: DataFrame, sizes: DataFrame, group: Sequence[str], k: int) -> DataFrame:
+    """Undo the identical-point merges beyond the first ``n - k`` in groups that keep them.
+
+    When ``k`` is at least a group's number of distinct points, clustering
+    stops during the distance-0 merges, which go in order of (smallest id of
+    the identical group, member id).  Members whose merge comes later stay
+    singletons.
+    """
+    zero = out.filter(F.col("point_id") != F.col("summary_id")).select(*group, "summary_id", "point_id")
+    numbered = with_row_index(zero, [*group, "summary_id", "point_id"], "_pos")
+    starts = numbered.groupBy(*group).agg(F.min("_pos").alias("_first"))
+    steps = numbered.join(starts, list(group)).select(
+        *group, "point_id", (F.col("_pos") - F.col("_first") + 1).alias("_step")
+    )
+    keep = F.col("_m") > k
+    within = F.col("_step") <= (F.col("_n") - F.lit(k))
+    return (
+        out.join(sizes, list(group))
+        .join(steps, [*group, "point_id"], "left")
+        .withColumn(
+            "cluster_id",
+            F.when(keep | F.col("_step").isNull() | within, F.col("cluster_id")).otherwise(F.col("point_id")),
+        )
+    )
+
+
 def merge_history(points: DataFrame, max_summaries: int = DEFAULT_MAX_SUMMARIES) -> DataFrame:
     """Every centroid-linkage merge from singletons to one cluster, in order.
 
