@@ -378,37 +378,47 @@ def misassigned_count(labels: DataFrame) -> DataFrame:
     )
 
 
-def cluster_report_lines(members: DataFrame, labels: DataFrame) -> DataFrame:
-    """``line_no, line`` of the text report, in report order.
-
-    Per cluster in ascending id: ``Cluster: <majority label>``, one
-    ``[f1, f2, f3, f4, <label>]`` line per member ordered by label then id,
-    ``Number of points in this cluster:<size>`` and an empty line; the last
-    line is ``Number of points wrongly assigned:<n>``.
-    """
+def _keyed_report_lines(members: DataFrame, labels: DataFrame) -> DataFrame:
+    """Report lines with sort keys ``_last, cluster_id, _sec, label, point_id``."""
     feats = F.array_join(F.transform("features", lambda x: x.cast("string")), ", ")
+    none_s, none_l = F.lit(None).cast("string"), F.lit(None).cast("bigint")
+
+    def section(df: DataFrame, sec: int, line) -> DataFrame:
+        return df.select(F.lit(0).alias("_last"), "cluster_id", F.lit(sec).alias("_sec"),
+                         none_s.alias("label"), none_l.alias("point_id"), line.alias("line"))
+
     member_lines = members.select(
         F.lit(0).alias("_last"), "cluster_id", F.lit(1).alias("_sec"), "label", "point_id",
         F.concat(F.lit("["), feats, F.lit(", "), F.col("label"), F.lit("]")).alias("line"),
     )
-    head = labels.select(
-        F.lit(0).alias("_last"), "cluster_id", F.lit(0).alias("_sec"), F.lit(None).cast("string").alias("label"),
-        F.lit(None).cast("bigint").alias("point_id"), F.concat(F.lit("Cluster: "), F.col("majority_label")).alias("line"),
-    )
-    size = labels.select(
-        F.lit(0).alias("_last"), "cluster_id", F.lit(2).alias("_sec"), F.lit(None).cast("string").alias("label"),
-        F.lit(None).cast("bigint").alias("point_id"),
-        F.concat(F.lit("Number of points in this cluster:"), F.col("size").cast("string")).alias("line"),
-    )
-    blank = labels.select(
-        F.lit(0).alias("_last"), "cluster_id", F.lit(3).alias("_sec"), F.lit(None).cast("string").alias("label"),
-        F.lit(None).cast("bigint").alias("point_id"), F.lit("").alias("line"),
-    )
+    head = section(labels, 0, F.concat(F.lit("Cluster: "), F.col("majority_label")))
+    size = section(labels, 2, F.concat(F.lit("Number of points in this cluster:"), F.col("size").cast("string")))
+    blank = section(labels, 3, F.lit(""))
     total = misassigned_count(labels).select(
-        F.lit(1).alias("_last"), F.lit(None).cast("bigint").alias("cluster_id"), F.lit(0).alias("_sec"),
-        F.lit(None).cast("string").alias("label"), F.lit(None).cast("bigint").alias("point_id"),
+        F.lit(1).alias("_last"), none_l.alias("cluster_id"), F.lit(0).alias("_sec"), none_s.alias("label"),
+        none_l.alias("point_id"),
         F.concat(F.lit("Number of points wrongly assigned:"), F.col("n_wrong").cast("string")).alias("line"),
     )
-    lines = member_lines.unionByName(head).unionByName(size).unionByName(blank).unionByName(total)
-    numbered = with_row_index(lines, ["_last", "cluster_id", "_sec", "label", "point_id"], "line_no")
+    return member_lines.unionByName(head).unionByName(size).unionByName(blank).unionByName(total)
+
+
+REPORT_ORDER = ["_last", "cluster_id", "_sec", "label", "point_id"]
+
+
+def cluster_report_lines(members: DataFrame, labels: DataFrame) -> DataFrame:
+    """``line_no, line`` of the text report, in report order.
+
+    Per cluster in ascending id: ``Cluster: <majority label>``, one
+    ``[f1, f2, f3, f4, <label>]`` line per member ordered by label then id,
+    ``Number of points in this cluster:<size>`` and an empty line; the last
+    line is ``Number of points wrongly assigned:<n>``.
+    """
+    numbered = with_row_index(_keyed_report_lines(members, labels), REPORT_ORDER, "line_no")
     return numbered.select("line_no", "line")
+
+
+def write_cluster_report(members: DataFrame, labels: DataFrame, path: str) -> None:
+    """Write the text report as one file at ``path``, replacing an earlier one."""
+    from orchard.sources.text_sink import write_text_file
+
+    write_text_file(_keyed_report_lines(members, labels), path, REPORT_ORDER)

@@ -34,18 +34,18 @@ def with_row_index(
     unspecified order among themselves.
     """
     checkpoint_root(df.sparkSession)
-    ordered = df.orderBy(*order_by).withColumn("_mono", F.monotonically_increasing_id())
+    ordered = df.orderBy(*order_by).withColumn("__index_mono", F.monotonically_increasing_id())
     tagged = ordered.checkpoint(eager=True).select(
         "*",
-        F.shiftright("_mono", _LOCAL_BITS).alias("_part"),
-        F.col("_mono").bitwiseAND((1 << _LOCAL_BITS) - 1).alias("_local"),
-    ).drop("_mono")
-    counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_part", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+        F.shiftright("__index_mono", _LOCAL_BITS).alias("__index_part"),
+        F.col("__index_mono").bitwiseAND((1 << _LOCAL_BITS) - 1).alias("__index_local"),
+    ).drop("__index_mono")
+    counts = tagged.groupBy("__index_part").agg(F.count(F.lit(1)).alias("__index_n"))
+    earlier = Window.orderBy("__index_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("__index_part", F.coalesce(F.sum("__index_n").over(earlier), F.lit(0)).alias("__index_offset"))
     # One row per partition of the sort, so the offsets table is small by construction.
     return (
-        tagged.join(F.broadcast(offsets), "_part")
-        .withColumn(name, F.col("_offset") + F.col("_local") + F.lit(start))
-        .drop("_part", "_local", "_offset")
+        tagged.join(F.broadcast(offsets), "__index_part")
+        .withColumn(name, F.col("__index_offset") + F.col("__index_local") + F.lit(start))
+        .drop("__index_part", "__index_local", "__index_offset")
     )

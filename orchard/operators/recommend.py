@@ -154,8 +154,15 @@ class FactorModel:
         )
 
 
-def _dense_ids(values: DataFrame, column: str, alias: str) -> DataFrame:
+_INT_MAX = 2**31 - 1
+
+
+def _int_ids(values: DataFrame, column: str, alias: str) -> DataFrame:
+    """Map ids to the int range ALS needs: unchanged when they fit, else dense ranks."""
     distinct = values.select(column).distinct()
+    bounds = distinct.agg(F.min(column).alias("lo"), F.max(column).alias("hi")).first()
+    if bounds["lo"] is None or (bounds["lo"] >= 0 and bounds["hi"] <= _INT_MAX):
+        return distinct.select(column, F.col(column).cast("int").alias(alias))
     return with_row_index(distinct, [column], alias).withColumn(alias, F.col(alias).cast("int"))
 
 
@@ -168,13 +175,13 @@ def als_fit(
 ) -> FactorModel:
     """Explicit-feedback ALS on the training ratings.
 
-    Table ids may exceed 32 bits, so viewers and movies are first mapped to
+    Table ids may exceed 32 bits; then viewers and movies are first mapped to
     dense ints (in id order, without gathering them into one task) and mapped
-    back on output.
+    back on output.  Ids that already fit are used as they are.
     """
     rated = train.filter(F.col("rating").isNotNull())
-    users = _dense_ids(rated, "user_id", "_u").persist()
-    movies = _dense_ids(rated, "movie_id", "_m").persist()
+    users = _int_ids(rated, "user_id", "_u").persist()
+    movies = _int_ids(rated, "movie_id", "_m").persist()
     data = rated.join(users, "user_id").join(movies, "movie_id").select("_u", "_m", "rating")
     als = ALS(
         rank=rank,

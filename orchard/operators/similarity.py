@@ -1,10 +1,14 @@
 """Item-item similarity over co-raters and neighbour selection.
 
 The similarity of movies ``i < j`` depends on the viewers who rated both.  We
-pair each viewer's ratings with a self equi-join on ``user_id`` and reduce the
-pairs with one ``groupBy(i, j)`` of a handful of sums, which combines
-map-side.  A viewer with a long history yields many pairs in one join key;
-adaptive execution splits such skewed join partitions across tasks.
+pair each viewer's ratings with a self equi-join on the viewer and reduce the
+pairs with one ``groupBy(i, j)`` of a handful of sums.  A viewer with ``h``
+ratings yields ``h^2 / 2`` pairs, so a heavy viewer would put millions of
+pairs into one task while its input rows are few (too few bytes for adaptive
+skew handling to notice).  Each viewer's ratings are therefore hashed into
+``ceil(h / PAIR_BLOCK)`` blocks and the join key is (viewer, left block,
+right block): every pair is still produced exactly once, but a heavy viewer's
+pairs spread over many tasks, and light viewers are not replicated at all.
 
 Pearson similarity uses ratings centred by each movie's mean: correlation does
 not change under a shift, and centred values lose far less precision in the
@@ -20,10 +24,33 @@ from pyspark.sql import functions as F
 from orchard.operators.ratings import center_ratings, distinct_pairs
 
 
-def _rating_pairs(left: DataFrame, right: DataFrame, value: str) -> DataFrame:
-    a = left.select("user_id", F.col("movie_id").alias("movie_id"), F.col(value).alias("x"))
-    b = right.select("user_id", F.col("movie_id").alias("neighbor_id"), F.col(value).alias("y"))
-    return a.join(b, "user_id").filter(F.col("movie_id") < F.col("neighbor_id"))
+PAIR_BLOCK = 256
+
+
+def co_rated_pairs(rows: DataFrame, left_cols: dict[str, str], right_cols: dict[str, str]) -> DataFrame:
+    """Pair each viewer's rating rows with each other, ``movie_id < neighbor_id``.
+
+    ``rows`` holds ``user_id``, ``movie_id`` and value columns; ``left_cols``
+    and ``right_cols`` rename value columns for the two sides.  Heavy viewers
+    are split into block pairs as described above.
+    """
+    sizes = rows.groupBy("user_id").agg(F.ceil(F.count(F.lit(1)) / F.lit(PAIR_BLOCK)).cast("int").alias("_nb"))
+    blocked = rows.join(sizes, "user_id").withColumn("_own", F.pmod(F.xxhash64("movie_id"), F.col("_nb")).cast("int"))
+    every = F.explode(F.sequence(F.lit(0), F.col("_nb") - 1))
+    a = blocked.select(
+        "user_id", "movie_id", *[F.col(k).alias(v) for k, v in left_cols.items()],
+        F.col("_own").alias("_bl"), every.alias("_br"),
+    )
+    b = blocked.select(
+        "user_id", F.col("movie_id").alias("neighbor_id"), *[F.col(k).alias(v) for k, v in right_cols.items()],
+        F.col("_own").alias("_br"), every.alias("_bl"),
+    )
+    joined = a.join(b, ["user_id", "_bl", "_br"]).filter(F.col("movie_id") < F.col("neighbor_id"))
+    return joined.drop("_bl", "_br")
+
+
+def _rating_pairs(rows: DataFrame, value: str) -> DataFrame:
+    return co_rated_pairs(rows.select("user_id", "movie_id", value), {value: "x"}, {value: "y"})
 
 
 def cosine_similarity(train: DataFrame) -> DataFrame:
@@ -32,7 +59,7 @@ def cosine_similarity(train: DataFrame) -> DataFrame:
     Only co-raters enter the sums; a zero norm gives similarity 0.
     """
     rated = train.filter(F.col("rating").isNotNull())
-    pairs = _rating_pairs(rated, rated, "rating")
+    pairs = _rating_pairs(rated, "rating")
     stats = pairs.groupBy("movie_id", "neighbor_id").agg(
         F.count(F.lit(1)).alias("n_common"),
         F.sum(F.col("x") * F.col("y")).alias("sxy"),
@@ -74,36 +101,34 @@ def _pearson_from_pairs(pairs: DataFrame, digits: int) -> DataFrame:
     return stats.select("movie_id", "neighbor_id", "n_common", sim.alias("similarity"))
 
 
-def item_similarity(train: DataFrame, movies: DataFrame | None = None, digits: int = 9) -> DataFrame:
+def neighbor_candidates(train: DataFrame, queries: DataFrame) -> DataFrame:
+    """Movie pairs a neighbour lookup can ask about, as ``movie_id < neighbor_id``.
+
+    For each queried (viewer, movie i), every other movie j the viewer rated in
+    training; only these pairs' similarities can ever be used.
+    """
+    history = train.filter(F.col("rating").isNotNull()).select("user_id", F.col("movie_id").alias("_j"))
+    joined = distinct_pairs(queries).join(history, "user_id").filter(F.col("movie_id") != F.col("_j"))
+    return joined.select(
+        F.least("movie_id", "_j").alias("movie_id"), F.greatest("movie_id", "_j").alias("neighbor_id")
+    ).distinct()
+
+
+def item_similarity(train: DataFrame, candidates: DataFrame | None = None, digits: int = 9) -> DataFrame:
     """Pearson similarity of movie pairs ``movie_id < neighbor_id`` over co-raters.
 
     Means are taken over the co-raters only.  Fewer than two co-raters or a
-    zero variance gives 0.  With ``movies`` (a table with a ``movie_id``
-    column) only pairs touching one of those movies are reduced, which is all
-    a prediction for queried movies needs.
+    zero variance gives 0.  With ``candidates`` (pairs ``movie_id <
+    neighbor_id``, see :func:`neighbor_candidates`) only those pairs are
+    reduced: the co-rater rows are semi-joined to them on the pair, and that
+    join's partitioning also serves the reduction.
     """
     centered = center_ratings(train.filter(F.col("rating").isNotNull()))
-    if movies is None:
-        pairs = _rating_pairs(centered, centered, "centered")
-    else:
-        wanted = movies.select("movie_id").distinct().withColumn("_wanted", F.lit(True))
-        flagged = centered.join(wanted, "movie_id", "left").select(
-            "user_id", "movie_id", "centered", F.coalesce("_wanted", F.lit(False)).alias("_wanted")
-        )
-        a = flagged.select(
-            "user_id", "movie_id", F.col("centered").alias("x"), F.col("_wanted").alias("_wa")
-        )
-        b = flagged.select(
-            "user_id",
-            F.col("movie_id").alias("neighbor_id"),
-            F.col("centered").alias("y"),
-            F.col("_wanted").alias("_wb"),
-        )
-        pairs = (
-            a.join(b, "user_id")
-            .filter((F.col("movie_id") < F.col("neighbor_id")) & (F.col("_wa") | F.col("_wb")))
-            .select("user_id", "movie_id", "neighbor_id", "x", "y")
-        )
+    pairs = _rating_pairs(centered, "centered")
+    if candidates is not None:
+        # Hash the (smaller) candidate side per partition instead of sorting every pair row.
+        wanted = candidates.select("movie_id", "neighbor_id").hint("shuffle_hash")
+        pairs = pairs.join(wanted, ["movie_id", "neighbor_id"], "left_semi")
     return _pearson_from_pairs(pairs, digits)
 
 
@@ -144,7 +169,7 @@ def item_neighbors(
     """
     pairs = distinct_pairs(queries)
     if similarity is None:
-        similarity = item_similarity(train, pairs.select("movie_id"))
+        similarity = item_similarity(train, neighbor_candidates(train, pairs))
     strong = both_directions(similarity.filter(F.col("similarity") > threshold)).select(
         "movie_id", "neighbor_id", "similarity"
     )

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from orchard.operators import cluster as cl
 from orchard.session import job_folder
 from orchard.sources import tables
-from orchard.sources.text_sink import write_text_file
 
 CLUSTERS_K = 5
 SUMMARIES_FOR_SCALE = 200
@@ -71,13 +70,18 @@ def run_misassigned_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @dataclass
 class ClusteringReport:
-    """Clustered points with their cluster's majority label, report lines and misassignment."""
+    """Clustered points with their cluster's majority label, the report file and misassignment."""
 
     assignments: DataFrame
-    lines: DataFrame
+    members: DataFrame
+    labels: DataFrame
     misassigned: DataFrame
     path: str
 
+    def lines(self) -> DataFrame:
+        """The written report's lines, numbered from 0."""
+        return cl.cluster_report_lines(self.members, self.labels)
+
 
 def specimen_clustering_job(
     spark: SparkSession, specimens_path: str, k: int, out_path: str
@@ -87,12 +91,11 @@ def specimen_clustering_job(
     pts = cl.specimen_points(specimens).persist(StorageLevel.MEMORY_AND_DISK)
     members = cl.cluster_members(pts, cl.agglomerate(pts, k)).persist(StorageLevel.MEMORY_AND_DISK)
     labels = cl.cluster_labels(members).persist(StorageLevel.MEMORY_AND_DISK)
-    lines = cl.cluster_report_lines(members, labels).persist(StorageLevel.MEMORY_AND_DISK)
-    write_text_file(lines, out_path)
+    cl.write_cluster_report(members, labels, out_path)
     assignments = members.join(labels.select("cluster_id", "majority_label"), "cluster_id").select(
         "point_id", "cluster_id", "majority_label"
     )
-    return ClusteringReport(assignments, lines, cl.misassigned_count(labels), out_path)
+    return ClusteringReport(assignments, members, labels, cl.misassigned_count(labels), out_path)
 
 
 def _job(spark: SparkSession, data_dir: str) -> ClusteringReport:
@@ -109,4 +112,4 @@ def run_specimen_clustering_job(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def run_write_cluster_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _job(spark, data_dir).lines
+    return _job(spark, data_dir).lines()

@@ -24,7 +24,7 @@ from orchard.operators import evaluate as ev
 from orchard.operators import ratings as rt
 from orchard.operators import recommend as rc
 from orchard.operators import similarity as sim
-from orchard.operators.reports import write_predictions
+from orchard.operators.reports import prediction_lines, write_predictions
 from orchard.session import job_folder
 from orchard.sources import tables
 
@@ -69,10 +69,9 @@ class RatingData:
 
     @cached_property
     def query_similarity(self) -> DataFrame:
-        """Pearson similarities of the pairs that touch a queried movie."""
-        return sim.item_similarity(self.train, self.queries.select("movie_id")).persist(
-            StorageLevel.MEMORY_AND_DISK
-        )
+        """Pearson similarities of the pairs a neighbour lookup can use."""
+        candidates = sim.neighbor_candidates(self.train, self.queries)
+        return sim.item_similarity(self.train, candidates).persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def neighbors(self) -> DataFrame:
@@ -181,14 +180,17 @@ def run_error_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @dataclass
 class PredictionReport:
-    """What a prediction job produces: predictions, its CSV lines and error summaries."""
+    """What a prediction job produces: predictions, the CSV file and error summaries."""
 
     predictions: DataFrame
-    lines: DataFrame
     histogram: DataFrame
     metrics: DataFrame
     path: str
 
+    def lines(self) -> DataFrame:
+        """The written file's lines, numbered from 0 (the header)."""
+        return prediction_lines(self.predictions)
+
 
 def item_cf_prediction_job(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
@@ -198,10 +200,8 @@ def item_cf_prediction_job(
     out_dir = out_dir or job_folder(spark, "item-cf")
     predictions = d.item_cf.select(*rt.KEYS, "prediction")
     path = f"{out_dir.rstrip('/')}/results.txt"
-    lines = write_predictions(predictions, path)
-    return PredictionReport(
-        predictions, lines, ev.error_histogram(d.item_cf_errors), ev.error_metrics(d.item_cf_errors), path
-    )
+    write_predictions(predictions, path)
+    return PredictionReport(predictions, ev.error_histogram(d.item_cf_errors), ev.error_metrics(d.item_cf_errors), path)
 
 
 def run_item_cf_prediction_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -209,7 +209,7 @@ def run_item_cf_prediction_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_write_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return item_cf_prediction_job(spark, data_dir).lines
+    return item_cf_prediction_job(spark, data_dir).lines()
 
 
 def run_recommender_comparison_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -304,9 +304,9 @@ def als_prediction_job(spark: SparkSession, data_dir: str, out_dir: str | None =
     out_dir = out_dir or job_folder(spark, "als")
     predictions = rc.als_predict(rc.als_fit(d.train), d.queries).persist(StorageLevel.MEMORY_AND_DISK)
     path = f"{out_dir.rstrip('/')}/results.txt"
-    lines = write_predictions(predictions, path)
+    write_predictions(predictions, path)
     errors = ev.prediction_errors(d.truth, predictions)
-    return PredictionReport(predictions, lines, ev.error_histogram(errors), ev.error_metrics(errors), path)
+    return PredictionReport(predictions, ev.error_histogram(errors), ev.error_metrics(errors), path)
 
 
 def run_als_prediction_job(spark: SparkSession, data_dir: str) -> DataFrame:
