@@ -7,10 +7,13 @@ core of agglomerative clustering; callers reduce points to at most a few
 thousand summaries on Spark and run this in one task per group.
 
 The pair to merge next has the least squared centroid distance, compared after
-rounding to 9 places, with ties to the smallest (smaller id, larger id).  Each
-cluster keeps its nearest neighbour; after a merge only clusters whose
-neighbour was one of the two merged ones are rescanned, so a run costs
-O(n^2) vector work in the typical case.
+rounding to 9 places, with ties to the smallest (smaller id, larger id).  For
+one cluster that means: nearest by rounded distance, ties to the smaller id.
+Each cluster keeps its nearest neighbour.  After merging ``a`` and ``b`` into
+``a`` (the smaller id), a cluster whose neighbour was ``a`` or ``b`` keeps the
+merged cluster unless its distance to it grew, since every other distance is
+unchanged and the merged id is no larger; only those clusters are rescanned,
+in chunks of matrix work.
 """
 
 from __future__ import annotations
@@ -18,20 +21,48 @@ from __future__ import annotations
 import numpy as np
 
 DIGITS = 9
+_CHUNK_CELLS = 2_000_000
 
 
-def _distances(centroids: np.ndarray, row: np.ndarray) -> np.ndarray:
-    diff = centroids - row
-    return np.round(np.einsum("ij,ij->i", diff, diff), DIGITS)
+def _square_sum(rows: np.ndarray, c: np.ndarray) -> np.ndarray:
+    """Rounded squared distances from each of ``rows`` (k x d) to every centroid (n x d).
 
-
-def _nearest(d: np.ndarray, ids: np.ndarray) -> tuple[int, float]:
-    """Index of the smallest distance, ties to the smallest id; -1 when none."""
-    best = d.min() if d.size else np.inf
-    if not np.isfinite(best):
-        return -1, np.inf
-    tied = np.flatnonzero(d == best)
-    return int(tied[np.argmin(ids[tied])]), float(best)
+    Dimensions are added one at a time in a fixed order, so the same pair
+    always gets the same rounded value wherever it is computed.
+    """
+    total = np.zeros((rows.shape[0], c.shape[0]))
+    for j in range(c.shape[1]):
+        delta = c[None, :, j] - rows[:, j, None]
+        total += delta * delta
+    return np.round(total, DIGITS)
+
+
+class _Nearest:
+    """Nearest active neighbour of each cluster, ties to the smallest id."""
+
+    def __init__(self, ids: np.ndarray):
+        self.ids = ids
+        self.order = np.argsort(ids)
+        self.sorted_ids = ids[self.order]
+        self.big = np.iinfo(np.int64).max
+
+    def pick(self, d: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Per row of distances: index of the nearest (ties to smallest id) and its distance."""
+        best = d.min(axis=1)
+        tied_ids = np.where(d == best[:, None], self.ids[None, :], self.big).min(axis=1)
+        found = np.isfinite(best)
+        where = self.order[np.searchsorted(self.sorted_ids, np.where(found, tied_ids, self.sorted_ids[0]))]
+        return np.where(found, where, -1), best
+
+    def scan(self, rows: np.ndarray, c: np.ndarray, active: np.ndarray, nn: np.ndarray, nnd: np.ndarray) -> None:
+        n = len(c)
+        step = max(1, _CHUNK_CELLS // max(n, 1))
+        for start in range(0, len(rows), step):
+            chunk = rows[start:start + step]
+            d = _square_sum(c[chunk], c)
+            d[:, ~active] = np.inf
+            d[np.arange(len(chunk)), chunk] = np.inf
+            nn[chunk], nnd[chunk] = self.pick(d)
 
 
 def centroid_linkage(
@@ -46,28 +77,23 @@ def centroid_linkage(
     ids = np.asarray(ids, dtype=np.int64).copy()
     w = np.asarray(weights, dtype=np.float64).copy()
     s = np.asarray(sums, dtype=np.float64).reshape(n, -1).copy()
-    c = s / w[:, None]
+    c = s / w[:, None] if n else s
     active = np.ones(n, dtype=bool)
     parent = np.arange(n)
     nn = np.full(n, -1, dtype=np.int64)
     nnd = np.full(n, np.inf)
-
-    def rescan(x: int) -> None:
-        d = _distances(c, c[x])
-        d[~active] = np.inf
-        d[x] = np.inf
-        nn[x], nnd[x] = _nearest(d, ids)
-
-    for x in range(n):
-        rescan(x)
+    nearest = _Nearest(ids)
+    if n:
+        nearest.scan(np.arange(n), c, active, nn, nnd)
 
     merges: list[tuple[int, int, float, int]] = []
     remaining = n
     target = max(int(k), 1)
     while remaining > target:
-        live = np.flatnonzero(active & (nn >= 0))
-        best = nnd[live].min()
-        cand = live[nnd[live] == best]
+        best = nnd.min()
+        if not np.isfinite(best):
+            break
+        cand = np.flatnonzero(nnd == best)
         lo = np.minimum(ids[cand], ids[nn[cand]])
         hi = np.maximum(ids[cand], ids[nn[cand]])
         pick = np.lexsort((hi, lo))[0]
@@ -78,26 +104,32 @@ def centroid_linkage(
         s[a] += s[b]
         c[a] = s[a] / w[a]
         active[b] = False
+        nnd[b] = np.inf
         parent[b] = a
         remaining -= 1
         if history:
             merges.append((int(ids[a]), int(ids[b]), float(best), int(round(w[a]))))
         if remaining <= 1:
             break
-        d = _distances(c, c[a])
+        d = _square_sum(c[a][None, :], c)[0]
         d[~active] = np.inf
         d[a] = np.inf
-        nn[a], nnd[a] = _nearest(d, ids)
-        stale = active & ((nn == a) | (nn == b))
-        stale[a] = False
-        for x in np.flatnonzero(stale):
-            rescan(int(x))
-        fresh = active & ~stale
-        fresh[a] = False
-        current = np.where(nn >= 0, ids[np.maximum(nn, 0)], np.iinfo(np.int64).max)
-        better = fresh & ((d < nnd) | ((d == nnd) & (ids[a] < current)))
-        nn[better] = a
-        nnd[better] = d[better]
+        found, dist = nearest.pick(d[None, :])
+        nn[a], nnd[a] = found[0], dist[0]
+        pointed = np.flatnonzero(((nn == a) | (nn == b)) & active)
+        pointed = pointed[pointed != a]
+        worse = pointed[d[pointed] > nnd[pointed]]
+        kept = pointed[d[pointed] <= nnd[pointed]]
+        nn[kept] = a
+        nnd[kept] = d[kept]
+        if len(worse):
+            nearest.scan(worse, c, active, nn, nnd)
+        close = np.flatnonzero(d <= nnd)
+        if len(close):
+            tie_wins = (d[close] < nnd[close]) | (ids[a] < ids[nn[close]])
+            moved = close[tie_wins & (nn[close] != a)]
+            nn[moved] = a
+            nnd[moved] = d[moved]
 
     roots = np.arange(n)
     for x in range(n):
