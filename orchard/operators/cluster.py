@@ -135,16 +135,30 @@ def closest_pair(points: DataFrame, grid_dims: int = 3) -> DataFrame:
     return spark.createDataFrame([(lo, hi, d)], schema)
 
 
-def merge_clusters(points: DataFrame) -> DataFrame:
-    """Points with identical features merged: id, size and member-mean centroid."""
-    dims = len(points.select("features").first()["features"]) if points.take(1) else 0
-    return points.groupBy("features").agg(
-        F.min("point_id").alias("cluster_id"),
+def cluster_centroids(points: DataFrame, assignments: DataFrame) -> DataFrame:
+    """Per cluster of ``assignments`` (point_id, cluster_id): size and the mean of its members."""
+    first = points.select("features").first()
+    dims = len(first["features"]) if first else 0
+    members = assignments.select("point_id", "cluster_id").join(points.select("point_id", "features"), "point_id")
+    return members.groupBy("cluster_id").agg(
         F.count(F.lit(1)).alias("size"),
         *[F.avg(F.col("features")[i]).alias(f"_m{i}") for i in range(dims)],
     ).select("cluster_id", "size", F.array(*[F.col(f"_m{i}") for i in range(dims)]).alias("centroid"))
 
 
+def merge_clusters(points: DataFrame, assignments: DataFrame | None = None) -> DataFrame:
+    """Clusters with their size and member-mean centroid (the true mean).
+
+    Without ``assignments``, points with identical features form one cluster
+    each, identified by their smallest point id.
+    """
+    if assignments is None:
+        assignments = points.groupBy("features").agg(F.min("point_id").alias("cluster_id")).join(
+            points.select("point_id", "features"), "features"
+        ).select("point_id", "cluster_id")
+    return cluster_centroids(points, assignments)
+
+
 # ---------------------------------------------------------------------------
 # Agglomeration
 # ---------------------------------------------------------------------------

@@ -313,6 +313,11 @@ def run_als_prediction_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return als_prediction_job(spark, data_dir).predictions
 
 
+def run_als_error_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """n, MSE and RMSE of the ALS predictions over the queried pairs that have truth."""
+    return als_prediction_job(spark, data_dir).metrics
+
+
 def run_als_top_n_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     d = RatingData(spark, data_dir)
     return rc.als_top_n(rc.als_fit(d.train), d.train, 10)

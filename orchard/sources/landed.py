@@ -113,6 +113,28 @@ POINTS = _PointRule("specimens.data", ",", False, 5)
 RULES = {r.file_name: r for r in (INTERACTIONS, USERS, RATINGS, PAIRS, POINTS)}
 
 
+def lines_from_text(spark, paths: str | list[str]) -> DataFrame:
+    """Raw text files as ``(file_name, line_no, line)``, the layout the readers take.
+
+    ``file_name`` is the file's base name and ``line_no`` counts lines from 1
+    in file order.  Large files are read as several splits in parallel; lines
+    are ordered by their split's byte offset (from the file metadata column)
+    and then by position within the split, which
+    ``monotonically_increasing_id`` preserves.
+    """
+    raw = spark.read.text(paths).select(
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_pos"),
+        F.col("value").alias("line"),
+    )
+    numbered = with_row_index(raw, ["file_name", "_block", "_pos"], "_i")
+    starts = numbered.groupBy("file_name").agg(F.min("_i").alias("_first"))
+    return numbered.join(starts, "file_name").select(
+        "file_name", (F.col("_i") - F.col("_first") + 1).alias("line_no"), "line"
+    )
+
+
 def _lines_of(lines: DataFrame, rule: LineRule) -> DataFrame:
     return lines.filter(F.col("file_name") == rule.file_name)
 

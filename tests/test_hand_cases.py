@@ -254,3 +254,42 @@ def test_row_index_is_dense_and_ordered(spark):
     assert [r["i"] for r in rows] == list(range(5000))
     assert [r["k"] for r in rows] == sorted(r["k"] for r in rows)
     assert math.isfinite(len(rows))
+
+
+def test_lines_from_text_files(spark, scratch):
+    import os
+
+    folder = os.path.join(scratch, "upload")
+    os.makedirs(folder)
+    # Made-up upload with a header, a junk line and a padded rating.
+    with open(os.path.join(folder, "ratings.csv"), "w") as fh:
+        fh.write("userId,movieId,rating,timestamp\n7,42,3.5,1\nNULL\n 8 ,43,4.0,2\n")
+    lines = landed.lines_from_text(spark, folder)
+    assert [tuple(r) for r in lines.orderBy("line_no").collect()][:2] == [
+        ("ratings.csv", 1, "userId,movieId,rating,timestamp"), ("ratings.csv", 2, "7,42,3.5,1")]
+    assert [tuple(r) for r in landed.read_ratings(lines).orderBy("line_no").collect()] == [(2, 7, 42, 3.5), (4, 8, 43, 4.0)]
+
+
+def test_centroids_of_given_clusters(spark):
+    pts = _points(spark, [(0, 0), (2, 0), (10, 10), (0, 2)], "aaab")
+    assign = spark.createDataFrame([(0, 0), (1, 0), (3, 0), (2, 2)], "point_id bigint, cluster_id bigint")
+    got = {r["cluster_id"]: (r["size"], list(r["centroid"])) for r in cl.merge_clusters(pts, assign).collect()}
+    assert got == {0: (3, [pytest.approx(2 / 3), pytest.approx(2 / 3)]), 2: (1, [10.0, 10.0])}
+
+
+def test_lines_from_text_keep_order_across_splits(spark, scratch):
+    import os
+
+    folder = os.path.join(scratch, "big")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "ratings.dat"), "w") as fh:
+        for i in range(20000):
+            fh.write(f"{i}::{i % 97}::3::0\n")
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", str(32 * 1024))
+    try:
+        lines = landed.lines_from_text(spark, folder)
+        rows = landed.read_interactions(lines).orderBy("line_no").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    assert [(r["line_no"], r["user_id"]) for r in rows] == [(i + 1, i) for i in range(20000)]
