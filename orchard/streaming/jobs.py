@@ -35,9 +35,12 @@ ON_TIME_MICROS = DAY_MICROS
 REPLAY_FILES = 8
 
 
-def _start(frame, checkpoint: str, mode: str, sink=None, path: str | None = None) -> StreamingQuery:
+def _start(
+    frame, checkpoint: str, mode: str, sink=None, path: str | None = None, trigger: dict | None = None
+) -> StreamingQuery:
+    """Start a query; ``trigger`` takes ``DataStreamWriter.trigger`` arguments (default: all available input)."""
     writer = frame.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True)
+    writer = writer.trigger(**(trigger or {"availableNow": True}))
     if sink is not None:
         return writer.foreachBatch(sink).start()
     return writer.format("parquet").start(path)
@@ -60,7 +63,9 @@ def read_keyed_log(spark: SparkSession, table: str, keys: Sequence[str]) -> Data
 # ---------------------------------------------------------------------------
 
 
-def keep_rating_tables(events: DataFrame, clean_table: str, movie_deltas: str, checkpoint: str) -> StreamingQuery:
+def keep_rating_tables(
+    events: DataFrame, clean_table: str, movie_deltas: str, checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
     """Maintain one averaged rating per key and per-movie statistic deltas.
 
     Distinct non-null rating rows are tagged with their micro-batch time and
@@ -94,7 +99,7 @@ def keep_rating_tables(events: DataFrame, clean_table: str, movie_deltas: str, c
         _write_batch(deltas, movie_deltas, batch_id)
         keyed.unpersist()
 
-    return _start(per_key, checkpoint, "update", upsert)
+    return _start(per_key, checkpoint, "update", upsert, trigger=trigger)
 
 
 def movie_rating_stats(spark: SparkSession, movie_deltas: str) -> DataFrame:
@@ -112,15 +117,15 @@ def movie_rating_stats(spark: SparkSession, movie_deltas: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
-def keep_viewer_baskets(events: DataFrame, table: str, checkpoint: str) -> StreamingQuery:
+def keep_viewer_baskets(events: DataFrame, table: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Maintain each viewer's ascending set of rated movies as a keyed table."""
     baskets = events.groupBy(F.col("user_id").alias("basket_id")).agg(
         F.array_sort(F.collect_set("movie_id")).alias("items")
     )
-    return _start(baskets, checkpoint, "update", lambda b, i: _write_batch(b, table, i))
+    return _start(baskets, checkpoint, "update", lambda b, i: _write_batch(b, table, i), trigger=trigger)
 
 
-def keep_movie_support(events: DataFrame, table: str, checkpoint: str) -> StreamingQuery:
+def keep_movie_support(events: DataFrame, table: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Maintain each movie's number of distinct viewers as a keyed table."""
     support = (
         events.select(*KEYS)
@@ -128,7 +133,7 @@ def keep_movie_support(events: DataFrame, table: str, checkpoint: str) -> Stream
         .groupBy(F.col("movie_id").alias("item"))
         .agg(F.count(F.lit(1)).alias("support"))
     )
-    return _start(support, checkpoint, "update", lambda b, i: _write_batch(b, table, i))
+    return _start(support, checkpoint, "update", lambda b, i: _write_batch(b, table, i), trigger=trigger)
 
 
 # ---------------------------------------------------------------------------
@@ -166,7 +171,9 @@ def daily_counts(rows: DataFrame) -> DataFrame:
     )
 
 
-def keep_daily_ratings(events: DataFrame, path: str, checkpoint: str, lateness: str = "24 hours") -> StreamingQuery:
+def keep_daily_ratings(
+    events: DataFrame, path: str, checkpoint: str, lateness: str = "24 hours", trigger: dict | None = None
+) -> StreamingQuery:
     """Emit each day's on-time counts once the watermark has passed the day.
 
     The watermark trails the largest rating time by ``lateness``; on-time rows
@@ -178,13 +185,15 @@ def keep_daily_ratings(events: DataFrame, path: str, checkpoint: str, lateness:
         F.count(F.lit(1)).alias("n_rows"), F.count("rating").alias("n_rated"), F.avg("rating").alias("mean_rating")
     )
     out = daily.select(_utc_day(F.col("window.start")).alias("day"), "n_rows", "n_rated", "mean_rating")
-    return _start(out, checkpoint, "append", path=path)
+    return _start(out, checkpoint, "append", path=path, trigger=trigger)
 
 
-def keep_late_rows(events: DataFrame, path: str, checkpoint: str, lateness: str = "1 day") -> StreamingQuery:
+def keep_late_rows(
+    events: DataFrame, path: str, checkpoint: str, lateness: str = "1 day", trigger: dict | None = None
+) -> StreamingQuery:
     """Append every distinct late or untimed row to a parquet table."""
     late = late_rows(events).withWatermark("loaded_at", lateness).dropDuplicates(EVENT_COLUMNS)
-    return _start(late, checkpoint, "append", path=path)
+    return _start(late, checkpoint, "append", path=path, trigger=trigger)
 
 
 # ---------------------------------------------------------------------------
