@@ -24,14 +24,12 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from orchard.operators.pairs import self_pairs
 from orchard.session import checkpoint_root
 from orchard.sources.text_sink import write_text_file
 
 ITEMSETS_SCHEMA = "itemset array<bigint>, size int, support bigint"
 
-# Above this many frequent items, singleton pairing is spread over several blocks.
-_PAIR_BLOCK_ITEMS = 2000
-
 
 def _check_support(min_support: int) -> None:
     if not isinstance(min_support, int) or isinstance(min_support, bool) or min_support < 1:
@@ -66,24 +64,6 @@ def _drop_one(itemset: str, size: int):
     )
 
 
-def _pair_singletons(level: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Every pair of distinct frequent items (within a group), each pair once.
-
-    All singletons share the empty sub-key, so a plain equi-join would put
-    them in one task.  Items are hashed into blocks instead and the right side
-    is replicated to every block, spreading the pairing over many tasks.
-    """
-    items = level.select(*group, F.col("itemset")[0].alias("_x"))
-    n_items = items.count()
-    blocks = max(1, min(256, math.ceil(n_items / _PAIR_BLOCK_ITEMS)))
-    left = items.withColumn("_blk", F.pmod(F.xxhash64("_x"), F.lit(blocks)))
-    right = items.select(
-        *group, F.col("_x").alias("_y"), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("_blk")
-    )
-    pairs = left.join(right, [*group, "_blk"]).filter(F.col("_x") < F.col("_y"))
-    return pairs.select(*group, F.array("_x", "_y").alias("itemset"))
-
-
 def extend_itemsets(
     itemsets: DataFrame, size: int | None = None, group: Sequence[str] = ()
 ) -> DataFrame:
@@ -91,8 +71,9 @@ def extend_itemsets(
 
     Input sets all have ``size`` items (read from the data when not given).
     Two sets whose union has one more item share all but one item, so they
-    meet in an equi-join on their common subset.  No further subset test is
-    applied here.
+    meet in an equi-join on their common subset (for singletons the empty
+    set, which all share); subsets shared by many sets are split into block
+    pairs so no task pairs them all.  No further subset test is applied here.
     """
     sets = itemsets.select(*group, "itemset")
     if size is None:
@@ -100,12 +81,8 @@ def extend_itemsets(
         if first is None:
             return sets.limit(0)
         size = first["s"]
-    if size == 1:
-        return _pair_singletons(sets, group).distinct()
     subsets = sets.select(*group, "itemset", F.explode(_drop_one("itemset", size)).alias("_sub"))
-    a = subsets.select(*group, "_sub", F.col("itemset").alias("_a"))
-    b = subsets.select(*group, "_sub", F.col("itemset").alias("_b"))
-    joined = a.join(b, [*group, "_sub"]).filter(F.col("_a") < F.col("_b"))
+    joined = self_pairs(subsets, [*group, "_sub"], "itemset", {"itemset": "_a"}, {"itemset": "_b"})
     union = F.array_sort(F.array_union("_a", "_b"))
     return (
         joined.select(*group, union.alias("itemset"))

@@ -3,12 +3,8 @@
 The similarity of movies ``i < j`` depends on the viewers who rated both.  We
 pair each viewer's ratings with a self equi-join on the viewer and reduce the
 pairs with one ``groupBy(i, j)`` of a handful of sums.  A viewer with ``h``
-ratings yields ``h^2 / 2`` pairs, so a heavy viewer would put millions of
-pairs into one task while its input rows are few (too few bytes for adaptive
-skew handling to notice).  Each viewer's ratings are therefore hashed into
-``ceil(h / PAIR_BLOCK)`` blocks and the join key is (viewer, left block,
-right block): every pair is still produced exactly once, but a heavy viewer's
-pairs spread over many tasks, and light viewers are not replicated at all.
+ratings yields ``h^2 / 2`` pairs, so heavy viewers are split into block pairs
+(:mod:`orchard.operators.pairs`) and their pairs spread over many tasks.
 
 Pearson similarity uses ratings centred by each movie's mean: correlation does
 not change under a shift, and centred values lose far less precision in the
@@ -21,36 +17,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from orchard.operators.pairs import self_pairs
 from orchard.operators.ratings import center_ratings, distinct_pairs
 
 
-PAIR_BLOCK = 256
-
-
-def co_rated_pairs(rows: DataFrame, left_cols: dict[str, str], right_cols: dict[str, str]) -> DataFrame:
-    """Pair each viewer's rating rows with each other, ``movie_id < neighbor_id``.
-
-    ``rows`` holds ``user_id``, ``movie_id`` and value columns; ``left_cols``
-    and ``right_cols`` rename value columns for the two sides.  Heavy viewers
-    are split into block pairs as described above.
-    """
-    sizes = rows.groupBy("user_id").agg(F.ceil(F.count(F.lit(1)) / F.lit(PAIR_BLOCK)).cast("int").alias("_nb"))
-    blocked = rows.join(sizes, "user_id").withColumn("_own", F.pmod(F.xxhash64("movie_id"), F.col("_nb")).cast("int"))
-    every = F.explode(F.sequence(F.lit(0), F.col("_nb") - 1))
-    a = blocked.select(
-        "user_id", "movie_id", *[F.col(k).alias(v) for k, v in left_cols.items()],
-        F.col("_own").alias("_bl"), every.alias("_br"),
-    )
-    b = blocked.select(
-        "user_id", F.col("movie_id").alias("neighbor_id"), *[F.col(k).alias(v) for k, v in right_cols.items()],
-        F.col("_own").alias("_br"), every.alias("_bl"),
-    )
-    joined = a.join(b, ["user_id", "_bl", "_br"]).filter(F.col("movie_id") < F.col("neighbor_id"))
-    return joined.drop("_bl", "_br")
-
-
 def _rating_pairs(rows: DataFrame, value: str) -> DataFrame:
-    return co_rated_pairs(rows.select("user_id", "movie_id", value), {value: "x"}, {value: "y"})
+    """Co-rated pairs of one viewer's ratings, heavy viewers split into block pairs."""
+    return self_pairs(
+        rows.select("user_id", "movie_id", value), ["user_id"], "movie_id",
+        {"movie_id": "movie_id", value: "x"}, {"movie_id": "neighbor_id", value: "y"},
+    )
 
 
 def cosine_similarity(train: DataFrame) -> DataFrame:

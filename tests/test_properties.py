@@ -132,3 +132,15 @@ def test_summarized_clustering_recovers_separated_blobs(spark):
     got = cl.agglomerate_summarized(pts, 3, max_summaries=50).collect()
     assert {r["cluster_id"] for r in got} == {0, 1, 2}
     assert all(r["cluster_id"] == r["point_id"] % 3 for r in got)
+
+
+def test_self_pairs_exactly_once_for_hot_keys(spark):
+    from orchard.operators.pairs import self_pairs
+
+    rows = [(1, i) for i in range(700)] + [(2, i) for i in range(5)] + [(3, 9)]
+    df = spark.createDataFrame(rows, "k bigint, v bigint")
+    got = [(r["k"], r["a"], r["b"]) for r in self_pairs(df, ["k"], "v", {"v": "a"}, {"v": "b"}).collect()]
+    expected = {(k, a, b) for k in (1, 2, 3) for a in range(700) for b in range(700)
+                if a < b and (k, a) in set(rows) and (k, b) in set(rows)}
+    assert len(got) == len(set(got)) == len(expected)
+    assert set(got) == expected
