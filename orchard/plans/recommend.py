@@ -284,6 +284,25 @@ def run_item_cf_in_sample_scores(spark: SparkSession, data_dir: str) -> DataFram
     return ev.error_metrics(ev.prediction_errors(d.truth, predictions))
 
 
+def run_item_cf_neighbor_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of queried pairs with at least one neighbour, by the viewer's history length.
+
+    History lengths are bucketed by powers of two (bucket b holds viewers with
+    2^(b-1) < h <= 2^b training ratings; 0 holds viewers with none), which
+    shows how k and the threshold serve light and heavy viewers.
+    """
+    d = RatingData(spark, data_dir)
+    history = d.train.groupBy("user_id").agg(F.count(F.lit(1)).alias("_h"))
+    bucket = F.when(F.col("_h").isNull(), 0).otherwise(
+        F.ceil(F.log2(F.col("_h").cast("double"))).cast("int") + 1
+    )
+    tagged = d.item_cf.join(history, "user_id", "left").withColumn("history_bucket", bucket)
+    return tagged.groupBy("history_bucket").agg(
+        F.count(F.lit(1)).alias("n_pairs"),
+        F.sum(F.when(F.col("n_neighbors") > 0, 1).otherwise(0)).cast("bigint").alias("n_with_neighbors"),
+    ).withColumn("share", F.col("n_with_neighbors") / F.col("n_pairs"))
+
+
 # ---------------------------------------------------------------------------
 # ALS
 # ---------------------------------------------------------------------------

@@ -237,3 +237,13 @@ ITEM_CF_IN_SAMPLE_SCORES_SQL = _with(_BASE, _pearson("R"), _item_cf("R", "CF"))
 SELECT count(*) AS n, avg(error * error) AS mse, sqrt(avg(error * error)) AS rmse
 FROM (SELECT t.rating - c.prediction AS error FROM TRUTH t JOIN CF c USING (user_id, movie_id))
 """
+
+ITEM_CF_NEIGHBOR_COVERAGE_SQL = _with(_BASE, _pearson("T"), _item_cf("T", "CF")) + """
+, H AS (SELECT user_id, count(*) AS h FROM T GROUP BY user_id)
+SELECT CASE WHEN H.h IS NULL THEN 0 ELSE CAST(ceil(log2(H.h)) AS INTEGER) + 1 END AS history_bucket,
+       count(*) AS n_pairs,
+       CAST(sum(CASE WHEN CF.n_neighbors > 0 THEN 1 ELSE 0 END) AS BIGINT) AS n_with_neighbors,
+       sum(CASE WHEN CF.n_neighbors > 0 THEN 1 ELSE 0 END) / count(*) AS share
+FROM CF LEFT JOIN H USING (user_id)
+GROUP BY 1
+"""

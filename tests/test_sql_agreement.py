@@ -25,7 +25,7 @@ PLANS = {
         "predict_baseline", "clamp_predictions", "predict_item_cf", "prediction_errors",
         "error_histogram", "error_metrics", "item_cf_prediction_job", "write_predictions",
         "recommender_comparison_job", "segment_error_report", "cold_start_coverage",
-        "item_cf_in_sample_scores",
+        "item_cf_in_sample_scores", "item_cf_neighbor_coverage",
     ],
     "cluster": ["pair_distances", "closest_pair", "merge_clusters"],
 }
