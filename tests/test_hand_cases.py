@@ -13,7 +13,8 @@ from orchard.operators import ratings as rt
 from orchard.operators import recommend as rc
 from orchard.operators import similarity as sim
 from orchard.sources import landed
-from orchard.sources.text_sink import read_text_file, write_text_file
+from files import read_text_file
+from orchard.sources.text_sink import write_text_file
 
 
 def _pairs(spark, rows):

@@ -2,7 +2,7 @@
 
 from orchard.plans import cluster, recommend
 from orchard.sources import tables
-from orchard.sources.text_sink import read_text_file
+from files import read_text_file
 
 
 def test_prediction_file_matches_lines(spark, sf0001, scratch):
