@@ -25,6 +25,7 @@ from orchard.operators import ratings as rt
 from orchard.operators import recommend as rc
 from orchard.operators import similarity as sim
 from orchard.operators.reports import prediction_lines, write_predictions
+from orchard.sources.text_sink import write_text_file
 from orchard.session import job_folder
 from orchard.sources import tables
 
@@ -192,16 +193,35 @@ class PredictionReport:
         return prediction_lines(self.predictions)
 
 
+def write_error_report(histogram: DataFrame, metrics: DataFrame, path: str) -> None:
+    """Write the error buckets as ``<label>: <n>`` lines, then n, MSE and RMSE, as one file."""
+    buckets = histogram.select(
+        F.col("bucket").alias("_order"), F.concat_ws(": ", "label", F.col("n").cast("string")).alias("line")
+    )
+    summary = metrics.select(
+        F.explode(
+            F.array(
+                F.struct(F.lit(10).alias("_order"), F.concat(F.lit("n: "), F.col("n").cast("string")).alias("line")),
+                F.struct(F.lit(11).alias("_order"), F.concat(F.lit("mse: "), F.coalesce(F.col("mse").cast("string"), F.lit("null"))).alias("line")),
+                F.struct(F.lit(12).alias("_order"), F.concat(F.lit("rmse: "), F.coalesce(F.col("rmse").cast("string"), F.lit("null"))).alias("line")),
+            )
+        ).alias("r")
+    ).select("r._order", "r.line")
+    write_text_file(buckets.unionByName(summary), path, "_order")
+
+
 def item_cf_prediction_job(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> PredictionReport:
-    """Predict every queried pair by item-CF, write ``results.txt`` and score the truth."""
+    """Predict every queried pair by item-CF, write ``results.txt`` and ``errors.txt``."""
     d = RatingData(spark, data_dir)
     out_dir = out_dir or job_folder(spark, "item-cf")
     predictions = d.item_cf.select(*rt.KEYS, "prediction")
     path = f"{out_dir.rstrip('/')}/results.txt"
     write_predictions(predictions, path)
-    return PredictionReport(predictions, ev.error_histogram(d.item_cf_errors), ev.error_metrics(d.item_cf_errors), path)
+    histogram, metrics = ev.error_histogram(d.item_cf_errors), ev.error_metrics(d.item_cf_errors)
+    write_error_report(histogram, metrics, f"{out_dir.rstrip('/')}/errors.txt")
+    return PredictionReport(predictions, histogram, metrics, path)
 
 
 def run_item_cf_prediction_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -318,14 +338,16 @@ def run_als_predict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def als_prediction_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> PredictionReport:
-    """Fit ALS on T, predict the queried pairs, write ``results.txt`` and score the truth."""
+    """Fit ALS on T, predict the queried pairs, write ``results.txt`` and ``errors.txt``."""
     d = RatingData(spark, data_dir)
     out_dir = out_dir or job_folder(spark, "als")
     predictions = rc.als_predict(rc.als_fit(d.train), d.queries).persist(StorageLevel.MEMORY_AND_DISK)
     path = f"{out_dir.rstrip('/')}/results.txt"
     write_predictions(predictions, path)
     errors = ev.prediction_errors(d.truth, predictions)
-    return PredictionReport(predictions, ev.error_histogram(errors), ev.error_metrics(errors), path)
+    histogram, metrics = ev.error_histogram(errors), ev.error_metrics(errors)
+    write_error_report(histogram, metrics, f"{out_dir.rstrip('/')}/errors.txt")
+    return PredictionReport(predictions, histogram, metrics, path)
 
 
 def run_als_prediction_job(spark: SparkSession, data_dir: str) -> DataFrame:

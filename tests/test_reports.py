@@ -20,3 +20,10 @@ def test_cluster_report_file_matches_lines(spark, sf0001, scratch):
     assert read_text_file(spark, path) == lines
     assert lines[-1].startswith("Number of points wrongly assigned:")
     assert sum(1 for line in lines if line.startswith("Cluster: ")) == 5
+
+
+def test_error_report_file(spark, sf0001, scratch):
+    report = recommend.item_cf_prediction_job(spark, sf0001, scratch)
+    lines = read_text_file(spark, f"{scratch}/errors.txt")
+    assert [line.split(":")[0] for line in lines] == [">=0 and <1", ">=1 and <2", ">=2 and <3", ">=3 and <4", ">=4", "n", "mse", "rmse"]
+    assert int(lines[5].split(": ")[1]) == report.metrics.first()["n"]
