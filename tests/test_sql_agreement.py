@@ -77,3 +77,11 @@ def test_streaming_final_tables(spark, sf0001, name):
 
     df = getattr(jobs, f"run_{name}")(spark, sf0001)
     assert_same_rows(df, getattr(jobs_sql, f"{name.upper()}_SQL"), sf0001)
+
+
+@pytest.mark.parametrize("name", ["streaming_movie_rating_stats", "streaming_daily_ratings", "streaming_late_rows"])
+def test_streaming_final_tables_on_odd_rows(spark, odd, name):
+    from orchard.streaming import jobs, jobs_sql
+
+    df = getattr(jobs, f"run_{name}")(spark, odd)
+    assert_same_rows(df, getattr(jobs_sql, f"{name.upper()}_SQL"), odd)
