@@ -144,3 +144,18 @@ def test_self_pairs_exactly_once_for_hot_keys(spark):
                 if a < b and (k, a) in set(rows) and (k, b) in set(rows)}
     assert len(got) == len(set(got)) == len(expected)
     assert set(got) == expected
+
+
+def test_co_rated_counts_equal_pair_support(spark, sf0001):
+    from pyspark.sql import functions as F
+
+    from orchard.operators import baskets as bk
+    from orchard.sources import tables
+
+    pairs = bk.interactions(tables.movie_ratings(spark, sf0001))
+    co = {r["movie_id"]: r["n_viewers"] for r in bk.co_rated_movies(pairs, 1).collect()}
+    candidates = spark.createDataFrame([([1, m],) for m in co if m > 1] + [([m, 1],) for m in co if m < 1], "itemset array<bigint>")
+    support = {tuple(r["itemset"]): r["support"] for r in its.itemset_support(bk.baskets_by_user(pairs), candidates).collect()}
+    assert co and all(support[tuple(sorted((1, m)))] == n for m, n in co.items())
+    assert bk.co_rated_movies(pairs, -5).count() == 0
+    assert all(0 < r["share"] <= 1 for r in bk.co_rated_movies(pairs, 1).select(F.col("share")).collect())
