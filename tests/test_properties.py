@@ -159,3 +159,15 @@ def test_co_rated_counts_equal_pair_support(spark, sf0001):
     assert co and all(support[tuple(sorted((1, m)))] == n for m, n in co.items())
     assert bk.co_rated_movies(pairs, -5).count() == 0
     assert all(0 < r["share"] <= 1 for r in bk.co_rated_movies(pairs, 1).select(F.col("share")).collect())
+
+
+def test_every_landed_line_is_accounted_for_once(spark, sf001):
+    from orchard.sources import landed, tables
+
+    lines = tables.landed_lines(spark, sf001)
+    summary = landed.ingest_summary(lines).collect()
+    assert all(r["n_lines"] == r["n_headers"] + r["n_valid"] + r["n_rejected"] for r in summary)
+    valid = sum(reader(lines).count() for reader in landed.READERS.values())
+    assert valid == sum(r["n_valid"] for r in summary)
+    assert landed.quarantine_landed_lines(lines).count() == sum(r["n_rejected"] for r in summary)
+    assert sum(r["n_lines"] for r in summary) == lines.count()
