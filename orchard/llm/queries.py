@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orchard.llm import credentials, packing, quality, repeats, simhash
+from orchard.llm import credentials, packing, pivots, quality, repeats, simhash
 from orchard.llm.store import corpus_table
 
 # A document with a lower quality score is rejected.
@@ -59,3 +59,8 @@ def document_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into training sequences of at most 4096 tokens."""
     packed = packing.pack_documents(corpus_table(spark, data_dir, "documents"), tokenizer_file("word_bpe_49k.json"))
     return packed.drop("ids")
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty largest inner products of every twentieth vector with all others."""
+    return pivots.top_inner_products(corpus_table(spark, data_dir, "embeddings"), "vec_id % 20 = 0")
