@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orchard.llm import credentials, packing, pivots, quality, repeats, simhash
+from orchard.llm import credentials, packing, pieces, pivots, quality, repeats, simhash
 from orchard.llm.store import corpus_table
 
 # A document with a lower quality score is rejected.
@@ -64,3 +64,12 @@ def document_packing(spark: SparkSession, data_dir: str) -> DataFrame:
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty largest inner products of every twentieth vector with all others."""
     return pivots.top_inner_products(corpus_table(spark, data_dir, "embeddings"), "vec_id % 20 = 0")
+
+
+def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode every document into SentencePiece ids, with a digest of the text that they decode to."""
+    model = tokenizer_file("piece_bpe_32k.model")
+    encoded = pieces.encode_pieces(corpus_table(spark, data_dir, "documents"), model)
+    return pieces.decode_pieces(encoded, model).select(
+        "doc_id", F.size("ids").alias("n_pieces"), "score", "ids", F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256")
+    )
