@@ -46,15 +46,18 @@ class WordTokenizer:
 
         self._tokenizer = Tokenizer.from_file(path)
         self._known: dict[bytes, bytes] = {}
+        self._older: dict[bytes, bytes] = {}
 
     def encode(self, texts: list[bytes]) -> list[np.ndarray]:
         """Ids of each UTF-8 text as unsigned 32-bit integers."""
         # Letter case doesn't matter, except in the special tokens' names.
         split = [(t if b"<|" in t else t.lower()).split() for t in texts]
-        known = self._known
-        if len(known) > _CACHED_WORDS:
-            known.clear()
-        new = list({w for words in split for w in words if w not in known})
+        if len(self._known) > _CACHED_WORDS:  # words in use come back from the older half
+            self._known, self._older = {}, self._known
+        known, older = self._known, self._older
+        new = set().union(*split).difference(known)
+        known.update({w: older[w] for w in new if w in older})
+        new = [w for w in new if w not in known]
         if new:
             whole = [w.decode() for w in new]
             found = self._tokenizer.encode(" ".join(whole), add_special_tokens=False)
