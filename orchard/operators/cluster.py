@@ -4,22 +4,22 @@ Points are ``(point_id, features array<double>, label)``.  A cluster's id is
 its smallest point id and its centroid the mean of its members.  Distances are
 squared Euclidean; ties go to the smallest id pair.
 
-Agglomeration needs ``n - k`` sequential merges, so the merge loop itself runs
-in one task per group (:mod:`orchard.functions.linkage`).  Everything that
-grows with the data stays on Spark: points are first reduced to weighted
-summaries by a ``groupBy`` (identical points for the exact operators, grid
-cells for :func:`agglomerate_summarized`), only the bounded summaries reach the
-merge task, and the result is joined back to the points.
+Merging is sequential, so it runs in one task (:mod:`orchard.functions.linkage`) over
+at most ``MAX_SUMMARIES`` weighted summaries, however many points there are.
+Equal points are one summary; if there are more distinct vectors than
+summaries, k-means groups close ones first.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark import StorageLevel
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orchard.functions.linkage import DIGITS, centroid_linkage
@@ -27,7 +27,9 @@ from orchard.functions.parsing import trimmed
 from orchard.operators.indexing import with_row_index
 from orchard.sources.tables import SPECIMEN_FEATURES
 
-DEFAULT_MAX_SUMMARIES = 20000
+# Most summaries that the merge task gets; up to as many distinct vectors are clustered exactly.
+MAX_SUMMARIES = 2000
+KMEANS_SEED = 7
 
 
 def specimen_points(specimens: DataFrame) -> DataFrame:
@@ -163,203 +165,78 @@ def merge_clusters(points: DataFrame, assignments: DataFrame | None = None) -> D
 # Agglomeration
 # ---------------------------------------------------------------------------
 
-_GROUP = "_group"
+def _merge(summaries: DataFrame, k: int) -> DataFrame:
+    """Merge weighted summaries down to ``k``; returns ``(summary_id, cluster_id)``.
 
-
-def _summaries_exact(points: DataFrame, group: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """Identical points as weighted summaries, and each point's summary id."""
-    keyed = points.select(*group, "point_id", "features")
-    summaries = keyed.groupBy(*group, "features").agg(
-        F.min("point_id").alias("summary_id"), F.count(F.lit(1)).alias("weight")
-    ).select(*group, "summary_id", "weight", F.transform("features", lambda x: x * F.col("weight")).alias("sums"))
-    assign = keyed.join(
-        keyed.groupBy(*group, "features").agg(F.min("point_id").alias("summary_id")), [*group, "features"]
-    ).select(*group, "point_id", "summary_id")
-    return summaries, assign
-
-
-def _merge_in_groups(summaries: DataFrame, group: Sequence[str], k: int) -> DataFrame:
-    """Run the merge loop once per group; returns ``(group..., summary_id, cluster_id)``."""
-    key_cols = list(group)
+    The caller bounds the number of summaries, so one task can hold them.
+    """
 
     def merge(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("summary_id")
         ids = pdf["summary_id"].to_numpy(np.int64)
-        sums = np.stack(pdf["sums"].to_numpy()) if len(pdf) else np.zeros((0, 1))
-        labels, _ = centroid_linkage(ids, pdf["weight"].to_numpy(np.float64), sums, k)
-        out = pdf[key_cols].copy()
-        out["summary_id"] = ids
-        out["cluster_id"] = labels
-        return out
-
-    schema = ", ".join([f"{c} {summaries.schema[c].dataType.simpleString()}" for c in key_cols] + ["summary_id bigint", "cluster_id bigint"])
-    return summaries.groupBy(*key_cols).applyInPandas(merge, schema)
-
-
-def _check_bounded(summaries: DataFrame, group: Sequence[str], max_summaries: int) -> None:
-    largest = summaries.groupBy(*group).count().agg(F.max("count").alias("m")).first()["m"] or 0
-    if largest > max_summaries:
-        raise ValueError(
-            f"a group has {largest} distinct points, more than max_summaries={max_summaries}; "
-            "exact centroid linkage is quadratic, use agglomerate_summarized for data this large"
-        )
+        labels, _ = centroid_linkage(ids, pdf["weight"].to_numpy(np.float64), np.stack(pdf["sums"].to_numpy()), k)
+        return pd.DataFrame({"summary_id": ids, "cluster_id": labels})
 
+    return summaries.withColumn("_all", F.lit(0)).groupBy("_all").applyInPandas(merge, "summary_id bigint, cluster_id bigint")
 
-def agglomerate(
-    points: DataFrame, k: int, by: str | None = None, max_summaries: int = DEFAULT_MAX_SUMMARIES
-) -> DataFrame:
-    """Exact centroid-linkage clustering down to ``min(k, n)`` clusters per group.
 
-    Returns ``(point_id, cluster_id)`` (plus ``by`` when given).  Identical
-    points are merged first as weighted summaries (they are at distance 0, so
-    they merge before anything else); a group may hold at most
-    ``max_summaries`` distinct points, since the exact merge loop runs in one
-    task per group.
-    """
-    if not isinstance(k, int) or k < 1:
-        raise ValueError(f"k must be an integer >= 1, got {k!r}")
-    group = [by] if by else [_GROUP]
-    base = points if by else points.withColumn(_GROUP, F.lit(0))
-    summaries, assign = _summaries_exact(base, group)
-    summaries = summaries.persist()
-    _check_bounded(summaries, group, max_summaries)
-    clusters = _merge_in_groups(summaries, group, k)
-    out = assign.join(clusters, [*group, "summary_id"]).select(*group, "point_id", "summary_id", "cluster_id")
-    sizes = assign.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"), F.countDistinct("summary_id").alias("_m"))
-    if sizes.filter(F.col("_m") <= k).take(1):
-        out = _partial_zero_merges(out, sizes, group, k)
-    return out.select(by, "point_id", "cluster_id") if by else out.select("point_id", "cluster_id")
-
-
-def _partial_zero_merges(out: DataFrame, sizes: DataFrame, group: Sequence[str], k: int) -> DataFrame:
-    """Undo the identical-point merges beyond the first ``n - k`` in groups that keep them.
-
-    When ``k`` is at least a group's number of distinct points, clustering
-    stops during the distance-0 merges, which go in order of (smallest id of
-    the identical group, member id).  Members whose merge comes later stay
-    singletons.
-    """
-    zero = out.filter(F.col("point_id") != F.col("summary_id")).select(*group, "summary_id", "point_id")
-    numbered = with_row_index(zero, [*group, "summary_id", "point_id"], "_pos")
-    starts = numbered.groupBy(*group).agg(F.min("_pos").alias("_first"))
-    steps = numbered.join(starts, list(group)).select(
-        *group, "point_id", (F.col("_pos") - F.col("_first") + 1).alias("_step")
-    )
-    keep = F.col("_m") > k
-    within = F.col("_step") <= (F.col("_n") - F.lit(k))
-    return (
-        out.join(sizes, list(group))
-        .join(steps, [*group, "point_id"], "left")
-        .withColumn(
-            "cluster_id",
-            F.when(keep | F.col("_step").isNull() | within, F.col("cluster_id")).otherwise(F.col("point_id")),
-        )
-    )
+def _summarized_vectors(points: DataFrame, max_summaries: int) -> DataFrame:
+    """Each distinct vector with its smallest point id, its weight and the id of its summary.
 
-
-def merge_history(points: DataFrame, max_summaries: int = DEFAULT_MAX_SUMMARIES) -> DataFrame:
-    """Every centroid-linkage merge from singletons to one cluster, in order.
-
-    Merges of identical points come first (distance 0, smallest id pairs
-    first) and are derived on Spark from the duplicate groups; the remaining
-    merges come from the merge loop over the distinct points.
+    Up to ``max_summaries`` vectors are their own summaries.  More are grouped around that
+    many centres by k-means, which gives crowded regions many small groups and
+    distant points groups of their own.
     """
-    keyed = points.select(F.lit(0).alias(_GROUP), "point_id", "features")
-    summaries, assign = _summaries_exact(keyed, [_GROUP])
-    summaries = summaries.persist()
-    _check_bounded(summaries, [_GROUP], max_summaries)
-    order = Window.partitionBy("summary_id").orderBy("point_id")
-    zero = (
-        assign.filter(F.col("point_id") != F.col("summary_id"))
-        .select(
-            F.col("summary_id").alias("left_id"),
-            F.col("point_id").alias("right_id"),
-            F.lit(0.0).alias("sq_dist"),
-            (F.row_number().over(order) + 1).cast("bigint").alias("size"),
-        )
-    )
-    zero = with_row_index(zero, ["left_id", "right_id"], "step", 1).persist()
-    n_zero = zero.count()
-
-    def merge(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("summary_id")
-        ids = pdf["summary_id"].to_numpy(np.int64)
-        sums = np.stack(pdf["sums"].to_numpy()) if len(pdf) else np.zeros((0, 1))
-        _, merges = centroid_linkage(ids, pdf["weight"].to_numpy(np.float64), sums, 1, history=True)
-        return pd.DataFrame(
-            {
-                "step": np.arange(1, len(merges) + 1, dtype=np.int64) + n_zero,
-                "left_id": [m[0] for m in merges],
-                "right_id": [m[1] for m in merges],
-                "sq_dist": [m[2] for m in merges],
-                "size": [m[3] for m in merges],
-            }
-        ).astype({"left_id": "int64", "right_id": "int64", "sq_dist": "float64", "size": "int64"})
-
-    steps = summaries.groupBy(_GROUP).applyInPandas(
-        merge, "step bigint, left_id bigint, right_id bigint, sq_dist double, size bigint"
-    )
-    return zero.select("step", "left_id", "right_id", "sq_dist", "size").unionByName(steps)
-
-
-def agglomerate_summarized(
-    points: DataFrame, k: int, max_summaries: int = 2000, by: str | None = None, max_refinements: int = 12
-) -> DataFrame:
-    """Scalable centroid linkage: grid summaries on Spark, merge to ``k``, assign back.
-
-    Points are bucketed into a regular grid over each group's bounding box;
-    each occupied cell becomes one weighted summary.  The grid is refined while
-    the busiest group still has at most ``max_summaries`` cells.  Summaries are
-    merged by weighted centroid linkage, which is exact on cell centroids, so
-    the result equals exact clustering whenever every cell holds identical
-    points, and approximates it otherwise.  Returns ``(point_id, summary_id,
-    cluster_id)`` where ids are smallest member point ids.
+    vectors = points.groupBy("features").agg(F.min("point_id").alias("first_id"), F.count(F.lit(1)).alias("weight"))
+    vectors = vectors.persist(StorageLevel.MEMORY_AND_DISK)
+    if vectors.count() <= max_summaries:
+        return vectors.withColumn("summary_id", F.col("first_id"))
+    rows = vectors.select("*", array_to_vector("features").alias("_vector"))
+    model = KMeans(
+        k=max_summaries, featuresCol="_vector", weightCol="weight", predictionCol="_near", seed=KMEANS_SEED, maxIter=10
+    ).fit(rows)
+    near = model.transform(rows).drop("_vector")
+    names = near.groupBy("_near").agg(F.min("first_id").alias("summary_id"))
+    return near.join(names, "_near").drop("_near")
+
+
+def agglomerate_summarized(points: DataFrame, k: int, max_summaries: int = MAX_SUMMARIES) -> DataFrame:
+    """Centroid linkage at any size, down to ``min(k, distinct vectors)`` clusters.
+
+    Points with equal features share a cluster.  With at most ``max_summaries`` distinct vectors the
+    result is exact; above that, close vectors are summarised first and the summaries are merged.
+    Returns ``(point_id, summary_id, cluster_id)``, where ids are smallest member point ids.
     """
     if not isinstance(k, int) or k < 1:
         raise ValueError(f"k must be an integer >= 1, got {k!r}")
     if max_summaries < k:
         raise ValueError("max_summaries must be at least k")
-    group = [by] if by else [_GROUP]
-    base = (points if by else points.withColumn(_GROUP, F.lit(0))).persist()
-    if not base.take(1):
+    first = points.select("features").first()
+    if first is None:
         return points.sparkSession.createDataFrame([], "point_id bigint, summary_id bigint, cluster_id bigint")
-    dims = len(base.select("features").first()["features"])
-    bounds = base.groupBy(*group).agg(
-        *[F.min(F.col("features")[i]).alias(f"_lo{i}") for i in range(dims)],
-        *[F.max(F.col("features")[i]).alias(f"_hi{i}") for i in range(dims)],
+    vectors = _summarized_vectors(points, max_summaries)
+    sums = [F.sum(F.col("features")[i] * F.col("weight")) for i in range(len(first["features"]))]
+    summaries = vectors.groupBy("summary_id").agg(F.sum("weight").alias("weight"), F.array(*sums).alias("sums"))
+    clusters = vectors.select("features", "summary_id").join(_merge(summaries, k), "summary_id")
+    return points.select("point_id", "features").join(clusters, "features").select("point_id", "summary_id", "cluster_id")
+
+
+def agglomerate(points: DataFrame, k: int, max_summaries: int = MAX_SUMMARIES) -> DataFrame:
+    """Centroid linkage from single points down to ``min(k, points)`` clusters: ``(point_id, cluster_id)``.
+
+    As :func:`agglomerate_summarized`, but if ``k`` exceeds the number of distinct vectors, merging stops
+    while equal points are still apart.
+    """
+    out = agglomerate_summarized(points, k, max_summaries)
+    sizes = points.agg(F.count(F.lit(1)).alias("n"), F.countDistinct("features").alias("m")).first()
+    if sizes["m"] > k:
+        return out.select("point_id", "cluster_id")
+    # Equal points merge at distance 0, in order of their smallest id and their own.
+    equal = out.filter(F.col("point_id") != F.col("summary_id")).select("summary_id", "point_id")
+    late = with_row_index(equal, ["summary_id", "point_id"], "_step", 1).filter(F.col("_step") > sizes["n"] - k)
+    return out.join(late.select("point_id", "_step"), "point_id", "left").select(
+        "point_id", F.when(F.col("_step").isNull(), F.col("cluster_id")).otherwise(F.col("point_id")).alias("cluster_id")
     )
-    framed = base.join(bounds, group)
-
-    def cells_at(res: int) -> DataFrame:
-        idx = []
-        for i in range(dims):
-            span = F.col(f"_hi{i}") - F.col(f"_lo{i}")
-            scaled = F.when(span > 0, (F.col("features")[i] - F.col(f"_lo{i}")) / span * res).otherwise(F.lit(0.0))
-            idx.append(F.least(F.floor(scaled), F.lit(res - 1)).cast("long"))
-        return framed.withColumn("_cell", F.array(*idx))
-
-    res = max(1, int(math.floor(max_summaries ** (1.0 / dims))))
-    chosen = res
-    for _ in range(max_refinements):
-        trial = res * 2
-        busiest = cells_at(trial).groupBy(*group, "_cell").count().groupBy(*group).count().agg(
-            F.max("count").alias("m")
-        ).first()["m"]
-        if busiest > max_summaries:
-            break
-        chosen = res = trial
-    celled = cells_at(chosen).persist()
-    summaries = celled.groupBy(*group, "_cell").agg(
-        F.min("point_id").alias("summary_id"),
-        F.count(F.lit(1)).alias("weight"),
-        *[F.sum(F.col("features")[i]).alias(f"_s{i}") for i in range(dims)],
-    ).select(*group, "_cell", "summary_id", "weight", F.array(*[F.col(f"_s{i}") for i in range(dims)]).alias("sums"))
-    summaries = summaries.persist()
-    clusters = _merge_in_groups(summaries.drop("_cell"), group, k)
-    cell_cluster = summaries.select(*group, "_cell", "summary_id").join(clusters, [*group, "summary_id"])
-    out = celled.select(*group, "point_id", "_cell").join(cell_cluster, [*group, "_cell"])
-    cols = ([by] if by else []) + ["point_id", "summary_id", "cluster_id"]
-    return out.select(*cols)
 
 
 # ---------------------------------------------------------------------------

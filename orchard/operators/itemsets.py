@@ -126,7 +126,7 @@ def itemset_support(
         .agg(F.min_by("item", F.struct("_isup", "item")).alias("item"))
     )
     hits = keyed.join(members, [*group, "item"]).select(*group, "itemset", "basket_id")
-    contained = hits.join(baskets.select("basket_id", "items"), "basket_id").filter(
+    contained = hits.join(baskets.select(*group, "basket_id", "items"), [*group, "basket_id"]).filter(
         F.forall("itemset", lambda x: F.array_contains(F.col("items"), x))
     )
     return contained.groupBy(*group, "itemset").agg(F.count(F.lit(1)).alias("support"))

@@ -154,16 +154,9 @@ class FactorModel:
         )
 
 
-_INT_MAX = 2**31 - 1
-
-
 def _int_ids(values: DataFrame, column: str, alias: str) -> DataFrame:
-    """Map ids to the int range ALS needs: unchanged when they fit, else dense ranks."""
-    distinct = values.select(column).distinct()
-    bounds = distinct.agg(F.min(column).alias("lo"), F.max(column).alias("hi")).first()
-    if bounds["lo"] is None or (bounds["lo"] >= 0 and bounds["hi"] <= _INT_MAX):
-        return distinct.select(column, F.col(column).cast("int").alias(alias))
-    return with_row_index(distinct, [column], alias).withColumn(alias, F.col(alias).cast("int"))
+    """Map ids to the int range that ALS needs: dense ranks in id order."""
+    return with_row_index(values.select(column).distinct(), [column], alias).withColumn(alias, F.col(alias).cast("int"))
 
 
 def als_fit(
@@ -175,15 +168,18 @@ def als_fit(
 ) -> FactorModel:
     """Explicit-feedback ALS on the training ratings.
 
-    Table ids may exceed 32 bits; then viewers and movies are first mapped to
+    Table ids may exceed 32 bits, so viewers and movies are first mapped to
     dense ints (in id order, without gathering them into one task) and mapped
-    back on output.  Ids that already fit are used as they are.
+    back on output.  The work is split into as many blocks as the session has cores.
     """
     rated = train.filter(F.col("rating").isNotNull())
     users = _int_ids(rated, "user_id", "_u").persist()
     movies = _int_ids(rated, "movie_id", "_m").persist()
     data = rated.join(users, "user_id").join(movies, "movie_id").select("_u", "_m", "rating")
+    blocks = max(10, train.sparkSession.sparkContext.defaultParallelism)
     als = ALS(
+        numUserBlocks=blocks,
+        numItemBlocks=blocks,
         rank=rank,
         maxIter=iterations,
         regParam=reg,
@@ -215,7 +211,7 @@ def als_top_n(model: FactorModel, train: DataFrame, n: int = 10) -> DataFrame:
 
     ALS's blocked top-k returns the best movies regardless of history, so a
     viewer with ``h`` rated movies needs ``n + h`` of them to be sure of ``n``
-    unrated ones.  Viewers are grouped into bands of similar history length
+    unrated ones, and as many more as movies can tie.  Viewers are grouped into bands of similar history length
     (powers of two), and each band is scored with the top ``n + band cap``,
     which is exact and keeps the candidate rows linear in the history sizes.
     """
@@ -225,10 +221,12 @@ def als_top_n(model: FactorModel, train: DataFrame, n: int = 10) -> DataFrame:
     banded = sizes.join(model.users, "user_id").withColumn("_band", band).persist()
     band_ids = sorted(r["_band"] for r in banded.select("_band").distinct().collect())
     n_movies = model.movies.count()
+    # Movies with equal factors tie, and the cut may fall among them.
+    ties = model.model.itemFactors.groupBy("features").count().agg(F.max("count")).first()[0] or 0
     parts = []
     for b in band_ids:
         subset = banded.filter(F.col("_band") == b).select("_u")
-        want = min(n + (1 << b), n_movies)
+        want = min(n + (1 << b) + ties, n_movies)
         recs = model.model.recommendForUserSubset(subset, want)
         parts.append(recs)
     if not parts:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orchard.operators import cluster as cl
 from orchard.session import job_folder
-from orchard.sources import tables
+from orchard.sources import landed, tables
 
 CLUSTERS_K = 5
 SUMMARIES_FOR_SCALE = 200
@@ -39,14 +39,6 @@ def run_agglomerate(spark: SparkSession, data_dir: str) -> DataFrame:
     return cl.agglomerate(points(spark, data_dir), CLUSTERS_K)
 
 
-def run_merge_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cl.merge_history(points(spark, data_dir))
-
-
-def run_agglomerate_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cl.agglomerate(points(spark, data_dir), CLUSTERS_K, by="label").select("label", "point_id", "cluster_id")
-
-
 def run_agglomerate_summarized(spark: SparkSession, data_dir: str) -> DataFrame:
     return cl.agglomerate_summarized(points(spark, data_dir), CLUSTERS_K, SUMMARIES_FOR_SCALE)
 
@@ -83,32 +75,30 @@ class ClusteringReport:
         return cl.cluster_report_lines(self.members, self.labels)
 
 
-def specimen_clustering_job(
-    spark: SparkSession, specimens_path: str, k: int, out_path: str
-) -> ClusteringReport:
-    """Cluster the specimens into ``k`` clusters, write the report and count misassignments."""
-    specimens = spark.read.schema(tables.SPECIMENS).parquet(specimens_path)
-    pts = cl.specimen_points(specimens).persist(StorageLevel.MEMORY_AND_DISK)
-    members = cl.cluster_members(pts, cl.agglomerate(pts, k)).persist(StorageLevel.MEMORY_AND_DISK)
+def clustering_job(points: DataFrame, k: int, out_path: str) -> ClusteringReport:
+    """Cluster labelled points into ``k`` clusters, write the report and count misassignments."""
+    pts = points.select("point_id", "features", "label").persist(StorageLevel.MEMORY_AND_DISK)
+    members = cl.cluster_members(pts, cl.agglomerate_summarized(pts, k)).persist(StorageLevel.MEMORY_AND_DISK)
     labels = cl.cluster_labels(members).persist(StorageLevel.MEMORY_AND_DISK)
     cl.write_cluster_report(members, labels, out_path)
     assignments = members.join(labels.select("cluster_id", "majority_label"), "cluster_id").select(
-        "point_id", "cluster_id", "majority_label"
+        "point_id", "label", "cluster_id", "majority_label"
     )
     return ClusteringReport(assignments, members, labels, cl.misassigned_count(labels), out_path)
 
 
 def _job(spark: SparkSession, data_dir: str) -> ClusteringReport:
-    return specimen_clustering_job(
-        spark,
-        tables.table_path(data_dir, "specimens"),
-        CLUSTERS_K,
-        f"{job_folder(spark, 'clustering')}/results.txt",
-    )
+    return clustering_job(points(spark, data_dir), CLUSTERS_K, f"{job_folder(spark, 'clustering')}/results.txt")
+
+
+def run_uploaded_clustering_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clustering job over the uploaded measurement file."""
+    uploaded = landed.read_points(tables.landed_lines(spark, data_dir))
+    return clustering_job(uploaded, CLUSTERS_K, f"{job_folder(spark, 'uploaded-clustering')}/results.txt").assignments
 
 
 def run_specimen_clustering_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _job(spark, data_dir).assignments
+    return _job(spark, data_dir).assignments.drop("label")
 
 
 def run_write_cluster_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -164,35 +164,37 @@ def _utc_day(ts: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / DAY_MICROS).cast("int"))
 
 
-def daily_counts(rows: DataFrame) -> DataFrame:
-    """Per UTC day of rating time: rows, rated rows and their mean rating (batch form)."""
-    return rows.groupBy(_utc_day(F.col("rated_at")).alias("day")).agg(
-        F.count(F.lit(1)).alias("n_rows"), F.count("rating").alias("n_rated"), F.avg("rating").alias("mean_rating")
+def keep_daily_ratings(events: DataFrame, table: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Maintain each day's on-time counts as a keyed table.
+
+    Rows count by their own times, so a file may arrive long after newer ones: its days are
+    updated like any other.  :func:`daily_ratings` tells which days are closed.
+    """
+    kept = on_time(events).dropDuplicates(EVENT_COLUMNS)
+    daily = kept.groupBy(_utc_day(F.col("rated_at")).alias("day")).agg(
+        F.count(F.lit(1)).alias("n_rows"), F.count("rating").alias("n_rated"), F.avg("rating").alias("mean_rating"),
+        F.max("loaded_at").alias("last_loaded"),
     )
+    return _start(daily, checkpoint, "update", lambda b, i: _write_batch(b, table, i), trigger=trigger)
 
 
-def keep_daily_ratings(
-    events: DataFrame, path: str, checkpoint: str, lateness: str = "24 hours", trigger: dict | None = None
-) -> StreamingQuery:
-    """Emit each day's on-time counts once the watermark has passed the day.
+def daily_ratings(spark: SparkSession, table: str) -> DataFrame:
+    """The current daily counts, and whether each day is ``closed``.
 
-    The watermark trails the largest rating time by ``lateness``; on-time rows
-    are at most a day behind their arrival, so with arrival in load order none
-    of them is dropped as late.
+    A day closes when rows loaded a day after its end have been seen: with arrival in load order
+    nothing can change it then.  Rows of an older file still update it.
     """
-    kept = on_time(events).withWatermark("rated_at", lateness).dropDuplicates(EVENT_COLUMNS)
-    daily = kept.groupBy(F.window("rated_at", "1 day")).agg(
-        F.count(F.lit(1)).alias("n_rows"), F.count("rating").alias("n_rated"), F.avg("rating").alias("mean_rating")
+    days = read_keyed_log(spark, table, ["day"])
+    clock = days.agg(F.max("last_loaded").alias("now"))
+    ends = F.unix_micros(F.col("day").cast("timestamp")) + DAY_MICROS + ON_TIME_MICROS
+    return days.crossJoin(F.broadcast(clock)).select(
+        "day", "n_rows", "n_rated", "mean_rating", (F.unix_micros("now") >= ends).alias("closed")
     )
-    out = daily.select(_utc_day(F.col("window.start")).alias("day"), "n_rows", "n_rated", "mean_rating")
-    return _start(out, checkpoint, "append", path=path, trigger=trigger)
 
 
-def keep_late_rows(
-    events: DataFrame, path: str, checkpoint: str, lateness: str = "1 day", trigger: dict | None = None
-) -> StreamingQuery:
-    """Append every distinct late or untimed row to a parquet table."""
-    late = late_rows(events).withWatermark("loaded_at", lateness).dropDuplicates(EVENT_COLUMNS)
+def keep_late_rows(events: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Append every distinct late or untimed row to a parquet table, in whatever order files arrive."""
+    late = late_rows(events).dropDuplicates(EVENT_COLUMNS)
     return _start(late, checkpoint, "append", path=path, trigger=trigger)
 
 
@@ -249,18 +251,10 @@ def run_streaming_frequent_movies(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def run_streaming_daily_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Days emitted by the stream, plus the days still open when the input ended.
-
-    At the end of a finite replay the last days are still waiting for the
-    watermark; they are closed by the same aggregation over the on-time rows.
-    """
     folder = job_folder(spark, "daily-stream")
     events = _replayed_events(spark, data_dir, folder)
     _run(keep_daily_ratings(events, f"{folder}/daily", f"{folder}/checkpoint"))
-    emitted = spark.read.schema("day date, n_rows bigint, n_rated bigint, mean_rating double").parquet(f"{folder}/daily")
-    source = on_time(tables.movie_ratings(spark, data_dir)).dropDuplicates(EVENT_COLUMNS)
-    still_open = daily_counts(source).join(emitted.select("day"), "day", "left_anti")
-    return emitted.unionByName(still_open)
+    return daily_ratings(spark, f"{folder}/daily").drop("closed")
 
 
 def run_streaming_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -58,3 +58,21 @@ def test_top_n_skips_rated_movies(spark, planted):
     want = unrated.groupBy("user_id").count().select("user_id", F.least(F.col("count"), F.lit(5)).alias("k"))
     have = top.groupBy("user_id").count()
     assert want.join(have, "user_id", "left").filter(F.col("k") != F.coalesce("count", F.lit(0))).count() == 0
+
+
+def test_top_lists_match_brute_force_with_ties(spark):
+    # Movies 100 to 139 have one viewer each with equal ratings, so their factors are equal.
+    rows = [(u, m, float(1 + (u * m) % 5)) for u in range(12) for m in range(30) if (u + m) % 3]
+    rows += [(3, m, 5.0) for m in range(100, 140)]
+    train = spark.createDataFrame(rows, "user_id bigint, movie_id bigint, rating double")
+    model = rc.als_fit(train, rank=4, iterations=3)
+    factors = model.factors().collect()
+    users = {r["id"]: r["features"] for r in factors if r["side"] == "user"}
+    movies = {r["id"]: r["features"] for r in factors if r["side"] == "movie"}
+    rated = {(u, m) for u, m, _ in rows}
+    got = {}
+    for r in rc.als_top_n(model, train, 10).collect():
+        got.setdefault(r["user_id"], {})[r["rank"]] = r["movie_id"]
+    for u, f in users.items():
+        scored = sorted((-sum(float(a) * float(b) for a, b in zip(f, g)), m) for m, g in movies.items() if (u, m) not in rated)
+        assert [got[u][i + 1] for i in range(10)] == [m for _, m in scored[:10]]

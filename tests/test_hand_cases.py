@@ -193,22 +193,21 @@ def test_same_majority_label_clusters_both_listed(spark):
     assert sum(1 for line in lines if line == "Cluster: a") == 2
 
 
-def test_merge_distances_need_not_increase(spark):
-    pts = _points(spark, [(0, 0), (2, 0), (1, 1.8)], "abc")
-    steps = [(r["left_id"], r["right_id"], r["sq_dist"], r["size"]) for r in cl.merge_history(pts).orderBy("step").collect()]
-    assert steps == [(0, 1, 4.0, 2), (0, 2, pytest.approx(3.24), 3)]
-
-
 def test_identical_points_merge_first_and_k_above_n(spark):
     pts = _points(spark, [(1, 1), (5, 5), (1, 1), (9, 9), (1, 1)], "xxxxx")
-    steps = [(r["step"], r["left_id"], r["right_id"], r["sq_dist"], r["size"]) for r in cl.merge_history(pts).orderBy("step").collect()]
-    assert steps[:2] == [(1, 0, 2, 0.0, 2), (2, 0, 4, 0.0, 3)]
-    assert len(steps) == 4
     assert {r["cluster_id"] for r in cl.agglomerate(pts, 10).collect()} == {0, 1, 2, 3, 4}
     best = cl.closest_pair(pts).first()
     assert (best["left_id"], best["right_id"], best["sq_dist"]) == (0, 2, 0.0)
 
 
+def test_close_points_and_an_outlier_give_k_clusters(spark):
+    pts = _points(spark, [(i * 1e-9, 0.0) for i in range(50)] + [(1e6, 0.0)], "a" * 51)
+    for most in (5, 20, 2000):
+        got = cl.agglomerate_summarized(pts, 5, max_summaries=most).collect()
+        assert len({r["cluster_id"] for r in got}) == 5
+        assert [r["cluster_id"] for r in got if r["point_id"] == 50] == [50]
+
+
 # --- landed files ---------------------------------------------------------------
 
 def test_landed_readers_on_dirty_lines(spark):

@@ -96,14 +96,6 @@ def test_spark_agglomeration_matches_naive(spark):
         expected, _ = naive_linkage(ids[order], X[order], k)
         got = {r["point_id"]: r["cluster_id"] for r in cl.agglomerate(pts, k).collect()}
         assert got == expected, k
-    _, merges = naive_linkage(ids[order], X[order], 1)
-    history = [(r["left_id"], r["right_id"], r["sq_dist"], r["size"]) for r in cl.merge_history(pts).orderBy("step").collect()]
-    assert [h[:2] for h in history] == [m[:2] for m in merges]
-    by_label = cl.agglomerate(pts, 3, by="label").collect()
-    for lab in "ab":
-        sel = [j for j in order if "ab"[int(ids[j]) % 2] == lab]
-        expected, _ = naive_linkage(ids[sel], X[sel], 3)
-        assert {r["point_id"]: r["cluster_id"] for r in by_label if r["label"] == lab} == expected
 
 
 def test_closest_pair_matches_brute_force(spark):
@@ -171,3 +163,24 @@ def test_every_landed_line_is_accounted_for_once(spark, sf001):
     assert valid == sum(r["n_valid"] for r in summary)
     assert landed.quarantine_landed_lines(lines).count() == sum(r["n_rejected"] for r in summary)
     assert sum(r["n_lines"] for r in summary) == lines.count()
+
+
+def test_grouped_support_keeps_groups_apart(spark):
+    from orchard.operators.itemsets import itemset_support
+
+    # The same basket id stands in two groups.
+    rows = [("a", 1, [1, 2]), ("a", 2, [1, 2]), ("b", 1, [1, 2, 3])]
+    baskets = spark.createDataFrame(rows, "g string, basket_id bigint, items array<bigint>")
+    wanted = spark.createDataFrame([("a", [1, 2]), ("b", [1, 2])], "g string, itemset array<bigint>")
+    got = {r["g"]: r["support"] for r in itemset_support(baskets, wanted, ["g"]).collect()}
+    assert got == {"a": 2, "b": 1}
+
+
+def test_distinct_viewer_estimates_are_close_for_every_movie(spark, sf001):
+    from orchard.operators.sketches import approx_distinct_raters
+    from orchard.sources.tables import movie_ratings
+
+    pairs = movie_ratings(spark, sf001).select("user_id", "movie_id")
+    true = {r[0]: r[1] for r in pairs.distinct().groupBy("movie_id").count().collect()}
+    for r in approx_distinct_raters(pairs).collect():
+        assert abs(r["approx_viewers"] - true[r["movie_id"]]) <= 0.05 * true[r["movie_id"]]

@@ -1,7 +1,6 @@
 """Written report files hold exactly the numbered lines the jobs return."""
 
 from orchard.plans import cluster, recommend
-from orchard.sources import tables
 from files import read_text_file
 
 
@@ -15,7 +14,7 @@ def test_prediction_file_matches_lines(spark, sf0001, scratch):
 
 def test_cluster_report_file_matches_lines(spark, sf0001, scratch):
     path = f"{scratch}/results.txt"
-    report = cluster.specimen_clustering_job(spark, tables.table_path(sf0001, "specimens"), 5, path)
+    report = cluster.clustering_job(cluster.points(spark, sf0001), 5, path)
     lines = [r["line"] for r in report.lines().orderBy("line_no").collect()]
     assert read_text_file(spark, path) == lines
     assert lines[-1].startswith("Number of points wrongly assigned:")

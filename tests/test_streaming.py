@@ -57,3 +57,22 @@ def test_restart_keeps_tables_exact(spark, scratch):
 
     late = _rows(spark.read.parquet(f"{scratch}/late"), ["user_id", "reason", "delay_seconds"])
     assert late == [(3, "no_event_time", None), (4, "late", 5 * 86400)]
+
+
+def test_an_old_file_after_newer_ones_counts_in_full(spark, scratch):
+    t0 = dt.datetime(2021, 3, 1, 12, 0, 0)
+    day = dt.timedelta(days=1)
+    # Made-up rating events: three newer files, then one from before them all.
+    files = [[(1, i, 4.0, t0 + i * 20 * day, t0 + i * 20 * day), (2, i, 2.0, None, t0 + i * 20 * day)] for i in (2, 3, 4)]
+    files.append([(3, 1, 5.0, t0, t0), (4, 1, 1.0, t0 - 3 * day, t0), (5, 1, 1.0, t0 + 40 * day, t0 + 40 * day)])
+    landing = f"{scratch}/landing"
+    stream = lambda: spark.readStream.schema(MOVIE_RATINGS).parquet(landing)
+    for rows in files:
+        _events(spark, rows).coalesce(1).write.mode("append").parquet(landing)
+        jobs._run(jobs.keep_daily_ratings(stream(), f"{scratch}/daily", f"{scratch}/ck_d"))
+        jobs._run(jobs.keep_late_rows(stream(), f"{scratch}/late", f"{scratch}/ck_l"))
+    got = _rows(jobs.daily_ratings(spark, f"{scratch}/daily"), ["day", "n_rows", "mean_rating", "closed"])
+    at = lambda n: (t0 + n * day).date()
+    assert got == [(at(0), 1, 5.0, True), (at(40), 2, 2.5, True), (at(60), 1, 4.0, True), (at(80), 1, 4.0, False)]
+    late = _rows(spark.read.parquet(f"{scratch}/late"), ["user_id", "reason"])
+    assert late == [(2, "no_event_time")] * 3 + [(4, "late")]
