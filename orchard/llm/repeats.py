@@ -25,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orchard.llm.store import stored
 from orchard.llm.words import SequenceHasher, leftmost_minimum, slices, span_hashes, text_bytes, word_spans
 
 
@@ -80,7 +81,8 @@ def _windows_of(texts: DataFrame, spans: DataFrame, window: int) -> DataFrame:
     wanted = spans.groupBy("id").agg(F.collect_list(F.struct("anchor", "span", "copies", "start", "windows")).alias("spans"))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (part for whole in batches for part in slices(whole, "text")):
+        asking = (batch.filter(batch.column("spans").is_valid()) for batch in batches)
+        for batch in (part for whole in asking for part in slices(whole, "text")):
             hasher, bounds = _hashed_words(batch.column("text"))
             lists = batch.column("spans")
             asked = lists.flatten()
@@ -95,7 +97,8 @@ def _windows_of(texts: DataFrame, spans: DataFrame, window: int) -> DataFrame:
                 names=["anchor", "span", "copies", "place", "hash"],
             )
 
-    return texts.join(wanted, "id").select("text", "spans").mapInArrow(
+    # A left join lets the removal that follows use the same shuffle of the texts.
+    return texts.join(wanted, "id", "left").select("text", "spans").mapInArrow(
         read, "anchor long, span long, copies long, place int, hash long"
     )
 
@@ -112,16 +115,19 @@ def repeated_windows(docs: DataFrame, window: int = 35, seed_words: int = 5) ->
         spans.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), F.min("span").alias("low"), F.max("span").alias("high"))
         .where("n > 1").select("anchor", (F.col("low") != F.col("high")).alias("varies"))
     )
-    seeded = spans.join(seeds, "anchor")
-    whole = seeded.where("not varies").select("id", "start", F.expr("shiftleft(1L, windows) - 1").alias("mask"))
-    varied = seeded.where("varies")
-    each = varied.groupBy("anchor", "span").agg(
+    seeded = stored(spans.join(seeds, "anchor"), "repeated-seeds")
+    each = seeded.groupBy("anchor", "span", "varies").agg(
         F.count(F.lit(1)).alias("copies"), F.min(F.struct("id", "start", "windows")).alias("at")
-    ).select("anchor", "span", "copies", "at.*")
-    windows = _windows_of(docs, each, window)
+    ).select("anchor", "span", "varies", "copies", "at.*")
+    # All windows of a span that occurs again repeat; a span of its own may share some with its anchor's other spans.
+    whole = each.where("copies > 1").select("anchor", "span", F.expr("shiftleft(1L, windows) - 1").alias("mask"))
+    windows = _windows_of(docs, each.where("varies"), window)
     again = windows.groupBy("anchor", "hash").agg(F.sum("copies").alias("n")).where("n > 1").select("anchor", "hash")
-    masks = windows.join(again, ["anchor", "hash"]).groupBy("anchor", "span").agg(F.expr("bit_or(shiftleft(1L, place))").alias("mask"))
-    return whole.union(varied.join(masks, ["anchor", "span"]).select("id", "start", "mask"))
+    partly = (
+        windows.where("copies = 1").join(again, ["anchor", "hash"])
+        .groupBy("anchor", "span").agg(F.expr("bit_or(shiftleft(1L, place))").alias("mask"))
+    )
+    return seeded.join(whole.union(partly), ["anchor", "span"]).select("id", "start", "mask")
 
 
 def remove_repeats(
@@ -168,10 +174,10 @@ def remove_repeats(
             )
 
     others = [c for c in docs.columns if c not in (text, "n_words", "n_removed")]
-    rest = [f"c{i}" for i in range(len(others))]
+    rest = ["id" if c == id_column else f"c{i}" for i, c in enumerate(others)]
     types = ", ".join(f"{alias} {docs.schema[c].dataType.simpleString()}" for c, alias in zip(others, rest))
-    keyed = docs.select(F.col(id_column).alias("id"), F.col(text).alias("text"), *[F.col(c).alias(a) for c, a in zip(others, rest)])
-    out = keyed.join(cuts, "id", "left").drop("id").mapInArrow(cut, f"{types}, kept string, n_words long, n_removed long")
+    keyed = docs.select(F.col(id_column).alias("id"), F.col(text).alias("text"), *[F.col(c).alias(a) for c, a in zip(others, rest) if c != id_column])
+    out = keyed.join(cuts, "id", "left").mapInArrow(cut, f"{types}, kept string, n_words long, n_removed long")
     columns = {**dict(zip(others, rest)), text: "kept", "n_words": "n_words", "n_removed": "n_removed"}
     order = [c for c in docs.columns if c in columns] + [c for c in ("n_words", "n_removed") if c not in docs.columns]
     return out.select(*[F.col(columns[c]).alias(c) for c in order])
