@@ -38,7 +38,8 @@ def with_order_minhash(docs: DataFrame, text: str = "text", name: str = "signatu
 
     Words are runs without ASCII white space.  A text with fewer than ``k`` words is one k-mer, and
     a null, empty or blank text has an empty signature.  Equal word sequences have equal signatures.
-    A column called ``name`` is replaced; the others stay, whatever their names.
+    A column called ``name`` is replaced; the others stay, whatever their names.  Write the result to a table
+    before filtering or joining on it: the optimizer would repeat the signature's expressions in the condition.
     """
     own = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != name]).alias("row")
     words = F.array_remove(F.split(F.coalesce(F.col(text), F.lit("")), r"[\x20\x09-\x0D]+"), "")
