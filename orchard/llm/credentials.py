@@ -74,10 +74,14 @@ def guess_cost(value: str, ranks: dict[str, int], enough: float = math.inf) -> f
     plain = lower.translate(_PLAIN)
     n = len(value)
     best = [0.0] + [math.inf] * n
+    repeats_to = [0] * (_LONGEST // 2 + 1)  # by period: where the repeats that were met last end
+    check = _LONGEST
     for i in range(n):
         here = best[i] + (math.log10(2) if i else 0)
-        if i % _LONGEST == 0 and min(best[i:]) >= enough:
-            return enough
+        if i == check:  # each check reads the whole rest, so they get rarer
+            if min(best[i:]) >= enough:
+                return enough
+            check *= 2
 
         def offer(end: int, cost: float) -> None:
             best[end] = min(best[end], here + cost)
@@ -92,13 +96,14 @@ def guess_cost(value: str, ranks: dict[str, int], enough: float = math.inf) -> f
         if date := _DATE.match(value, i):
             offer(date.end(), math.log10(120 if date.end() - i == 4 else 120 * 365))
         for size in range(1, min(_LONGEST, n - i) // 2 + 1):
-            end = i + size
+            end = max(repeats_to[size], i + size)
             while end < n and value[end] == value[end - size]:
                 end += 1
+            repeats_to[size] = end
             if (times := (end - i) // size) > 1:
                 offer(i + times * size, sum(map(_character_cost, value[i : i + size])) + math.log10(times))
         end = i + 1
-        while end < n and lower[end] in _NEAR.get(lower[end - 1], ()):
+        while end < min(n, i + _LONGEST) and lower[end] in _NEAR.get(lower[end - 1], ()):
             end += 1
             if end - i >= 3:
                 offer(end, math.log10(len(_NEAR) * (end - i)) + 0.3 * (end - i - 2))
