@@ -19,9 +19,11 @@ from orchard.operators import baskets as bk
 from orchard.operators import itemsets as its
 from orchard.operators.sketches import approx_distinct_raters
 from orchard.session import job_folder
-from orchard.sources import tables
+from orchard.sources import landed, tables
 
 SUPPORT_FRACTION = 0.02
+# Uploaded files rate few movies in common, so a smaller share of their viewers is enough.
+UPLOADED_SUPPORT_FRACTION = 0.001
 SON_CHUNKS = 2
 EXTEND_SIZE = 3
 MAX_SIZE = 3
@@ -144,24 +146,13 @@ def case_baskets(case: int, ratings: DataFrame, users: DataFrame) -> DataFrame:
     return bk.baskets_by_user(kept) if case == 1 else bk.baskets_by_item(kept)
 
 
-def basket_itemsets_job(
-    spark: SparkSession,
-    case: int,
-    ratings_path: str,
-    users_path: str,
-    min_support: int,
-    out_dir: str,
-) -> ItemsetReport:
+def basket_itemsets_job(case: int, ratings: DataFrame, users: DataFrame, min_support: int, out_dir: str) -> ItemsetReport:
     """Mine all frequent itemsets of a case and write ``case<N>_<s>.txt``.
 
-    Inputs are parquet tables read with their declared schemas; the file has
+    ``ratings`` has ``user_id`` and ``movie_id``, ``users`` has ``user_id`` and ``gender``.  The file has
     one line per itemset size and is empty when nothing is frequent.
     """
-    if case not in CASE_SEGMENTS:
-        raise ValueError(f"case must be 1 or 2, got {case!r}")
     its._check_support(min_support)
-    ratings = spark.read.schema(tables.MOVIE_RATINGS).parquet(ratings_path)
-    users = spark.read.schema(tables.VIEWERS).parquet(users_path)
     baskets = case_baskets(case, ratings, users).persist(StorageLevel.MEMORY_AND_DISK)
     found = its.frequent_itemsets(baskets, min_support).persist(StorageLevel.MEMORY_AND_DISK)
     path = f"{out_dir.rstrip('/')}/case{case}_{min_support}.txt"
@@ -170,18 +161,26 @@ def basket_itemsets_job(
 
 
 def _case_job(spark: SparkSession, data_dir: str, case: int) -> DataFrame:
-    ratings = tables.movie_ratings(spark, data_dir)
-    users = tables.viewers(spark, data_dir)
+    ratings, users = tables.movie_ratings(spark, data_dir), tables.viewers(spark, data_dir)
     s = support_for(case_baskets(case, ratings, users).count())
-    report = basket_itemsets_job(
-        spark,
-        case,
-        tables.table_path(data_dir, "movie_ratings"),
-        tables.table_path(data_dir, "viewers"),
-        s,
-        job_folder(spark, f"case{case}"),
+    return basket_itemsets_job(case, ratings, users, s, job_folder(spark, f"case{case}")).by_size
+
+
+def uploaded_itemsets_job(ratings: DataFrame, users: DataFrame, min_support: int, out_dir: str) -> dict[int, ItemsetReport]:
+    """Mine both cases from the uploaded lines of ``ratings.dat`` and ``users.dat``."""
+    rated = landed.read_interactions(ratings)
+    profiles = landed.read_users(users).select("user_id", F.col("attribute").alias("gender")).distinct()
+    return {case: basket_itemsets_job(case, rated, profiles, min_support, out_dir) for case in CASE_SEGMENTS}
+
+
+def run_uploaded_itemsets_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    lines = tables.landed_lines(spark, data_dir)
+    s = support_for(landed.read_interactions(lines).select("user_id").distinct().count(), UPLOADED_SUPPORT_FRACTION)
+    first, second = (
+        report.by_size.select(F.lit(case).alias("case_no"), "size", "n_itemsets", "line")
+        for case, report in uploaded_itemsets_job(lines, lines, s, job_folder(spark, "uploaded-itemsets")).items()
     )
-    return report.by_size
+    return first.union(second)
 
 
 def run_viewer_basket_itemsets_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,7 +27,7 @@ from orchard.operators import similarity as sim
 from orchard.operators.reports import prediction_lines, write_predictions
 from orchard.sources.text_sink import write_text_file
 from orchard.session import job_folder
-from orchard.sources import tables
+from orchard.sources import landed, tables
 
 NEIGHBORS_K = 10
 SIMILARITY_THRESHOLD = 0.85
@@ -35,26 +35,18 @@ SIMILARITY_THRESHOLD = 0.85
 
 @dataclass
 class RatingData:
-    """Lazily built and cached R, Q, T and truth for one data folder."""
+    """T, truth and predictions, lazily built and cached, from R and a table of queried pairs."""
 
-    spark: SparkSession
-    data_dir: str
-
-    @cached_property
-    def events(self) -> DataFrame:
-        return tables.movie_ratings(self.spark, self.data_dir)
-
-    @cached_property
-    def raw_queries(self) -> DataFrame:
-        return tables.rating_queries(self.spark, self.data_dir)
+    cleaned: DataFrame
+    queried: DataFrame
 
     @cached_property
     def ratings(self) -> DataFrame:
-        return rt.clean_ratings(self.events).persist(StorageLevel.MEMORY_AND_DISK)
+        return self.cleaned.persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def queries(self) -> DataFrame:
-        return rt.distinct_pairs(self.raw_queries).persist(StorageLevel.MEMORY_AND_DISK)
+        return rt.distinct_pairs(self.queried).persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def train(self) -> DataFrame:
@@ -96,66 +88,76 @@ class RatingData:
         return ev.prediction_errors(self.truth, self.item_cf)
 
 
+def stored_ratings(spark: SparkSession, data_dir: str) -> RatingData:
+    """The rating data of a folder's tables."""
+    return RatingData(rt.clean_ratings(tables.movie_ratings(spark, data_dir)), tables.rating_queries(spark, data_dir))
+
+
+def uploaded_ratings(lines: DataFrame) -> RatingData:
+    """The rating data of uploaded lines: every valid line of a key counts in its mean rating."""
+    rated = landed.read_ratings(lines).groupBy(*rt.KEYS).agg(F.avg("rating").alias("rating"))
+    return RatingData(rated, landed.read_pairs(lines))
+
+
 def run_clean_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return RatingData(spark, data_dir).ratings
+    return stored_ratings(spark, data_dir).ratings
 
 
 def run_holdout_train(spark: SparkSession, data_dir: str) -> DataFrame:
-    return RatingData(spark, data_dir).train
+    return stored_ratings(spark, data_dir).train
 
 
 def run_holdout_truth(spark: SparkSession, data_dir: str) -> DataFrame:
-    return RatingData(spark, data_dir).truth
+    return stored_ratings(spark, data_dir).truth
 
 
 def run_distinct_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    d = RatingData(spark, data_dir)
-    return rt.distinct_ids(d.events, d.raw_queries)
+    return rt.distinct_ids(tables.movie_ratings(spark, data_dir), tables.rating_queries(spark, data_dir))
 
 
 def run_global_mean(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rt.global_mean(RatingData(spark, data_dir).train)
+    return rt.global_mean(stored_ratings(spark, data_dir).train)
 
 
 def run_user_bias(spark: SparkSession, data_dir: str) -> DataFrame:
-    return RatingData(spark, data_dir).baseline.user_bias
+    return stored_ratings(spark, data_dir).baseline.user_bias
 
 
 def run_item_bias(spark: SparkSession, data_dir: str) -> DataFrame:
-    return RatingData(spark, data_dir).baseline.item_bias
+    return stored_ratings(spark, data_dir).baseline.item_bias
 
 
 def run_item_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rt.item_vectors(RatingData(spark, data_dir).train)
+    return rt.item_vectors(stored_ratings(spark, data_dir).train)
 
 
 def run_user_histories(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rt.user_histories(RatingData(spark, data_dir).train)
+    return rt.user_histories(stored_ratings(spark, data_dir).train)
 
 
 def run_center_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rt.center_ratings(RatingData(spark, data_dir).train)
+    return rt.center_ratings(stored_ratings(spark, data_dir).train)
 
 
 def run_cosine_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sim.cosine_similarity(RatingData(spark, data_dir).train)
+    return sim.cosine_similarity(stored_ratings(spark, data_dir).train)
 
 
 def run_item_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sim.item_similarity(RatingData(spark, data_dir).train)
+    return sim.item_similarity(stored_ratings(spark, data_dir).train)
 
 
 def run_item_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
-    return RatingData(spark, data_dir).neighbors
+    return stored_ratings(spark, data_dir).neighbors
 
 
 def run_similar_movies_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
-    train = RatingData(spark, data_dir).train
+    train = stored_ratings(spark, data_dir).train
     return sim.similar_movies_top_k(sim.item_similarity(train), NEIGHBORS_K, SIMILARITY_THRESHOLD)
 
 
 def run_predict_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
-    d = RatingData(spark, data_dir)
+    d = stored_ratings(spark, data_dir)
     return d.baseline.predict(d.queries).select(*rt.KEYS, "prediction")
 
 
@@ -164,19 +166,19 @@ def run_clamp_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_predict_item_cf(spark: SparkSession, data_dir: str) -> DataFrame:
-    return RatingData(spark, data_dir).item_cf
+    return stored_ratings(spark, data_dir).item_cf
 
 
 def run_prediction_errors(spark: SparkSession, data_dir: str) -> DataFrame:
-    return RatingData(spark, data_dir).item_cf_errors
+    return stored_ratings(spark, data_dir).item_cf_errors
 
 
 def run_error_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ev.error_histogram(RatingData(spark, data_dir).item_cf_errors)
+    return ev.error_histogram(stored_ratings(spark, data_dir).item_cf_errors)
 
 
 def run_error_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ev.error_metrics(RatingData(spark, data_dir).item_cf_errors)
+    return ev.error_metrics(stored_ratings(spark, data_dir).item_cf_errors)
 
 
 @dataclass
@@ -210,31 +212,31 @@ def write_error_report(histogram: DataFrame, metrics: DataFrame, path: str) -> N
     write_text_file(buckets.unionByName(summary), path, "_order")
 
 
-def item_cf_prediction_job(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
-) -> PredictionReport:
-    """Predict every queried pair by item-CF, write ``results.txt`` and ``errors.txt``."""
-    d = RatingData(spark, data_dir)
-    out_dir = out_dir or job_folder(spark, "item-cf")
-    predictions = d.item_cf.select(*rt.KEYS, "prediction")
+def _prediction_report(predictions: DataFrame, errors: DataFrame, out_dir: str) -> PredictionReport:
+    """Write ``results.txt`` and ``errors.txt`` of a job's predictions."""
     path = f"{out_dir.rstrip('/')}/results.txt"
     write_predictions(predictions, path)
-    histogram, metrics = ev.error_histogram(d.item_cf_errors), ev.error_metrics(d.item_cf_errors)
+    histogram, metrics = ev.error_histogram(errors), ev.error_metrics(errors)
     write_error_report(histogram, metrics, f"{out_dir.rstrip('/')}/errors.txt")
     return PredictionReport(predictions, histogram, metrics, path)
 
 
+def item_cf_prediction_job(data: RatingData, out_dir: str) -> PredictionReport:
+    """Predict every queried pair by item-CF, write ``results.txt`` and ``errors.txt``."""
+    return _prediction_report(data.item_cf.select(*rt.KEYS, "prediction"), data.item_cf_errors, out_dir)
+
+
 def run_item_cf_prediction_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return item_cf_prediction_job(spark, data_dir).predictions
+    return item_cf_prediction_job(stored_ratings(spark, data_dir), job_folder(spark, "item-cf")).predictions
 
 
 def run_write_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return item_cf_prediction_job(spark, data_dir).lines()
+    return item_cf_prediction_job(stored_ratings(spark, data_dir), job_folder(spark, "item-cf")).lines()
 
 
 def run_recommender_comparison_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """MSE and RMSE of the mean, baseline and item-CF predictors on the same scored pairs."""
-    d = RatingData(spark, data_dir)
+    d = stored_ratings(spark, data_dir)
     mu = F.lit(d.baseline.mu).cast("double")
     truth = d.truth
     base = d.baseline.predict(d.queries).select(*rt.KEYS, F.col("prediction").alias("_base"))
@@ -259,7 +261,7 @@ def run_recommender_comparison_job(spark: SparkSession, data_dir: str) -> DataFr
 
 def run_segment_error_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Item-CF error per stored viewer gender; no profile or null gender form one group."""
-    d = RatingData(spark, data_dir)
+    d = stored_ratings(spark, data_dir)
     genders = tables.viewers(spark, data_dir).select("user_id", "gender")
     tagged = d.item_cf_errors.join(genders, "user_id", "left")
     return ev.grouped_error_metrics(tagged, "gender")
@@ -267,7 +269,7 @@ def run_segment_error_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_cold_start_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Queried pairs by whether their viewer and movie occur in training."""
-    d = RatingData(spark, data_dir)
+    d = stored_ratings(spark, data_dir)
     users = d.train.select("user_id").distinct().withColumn("_us", F.lit(True))
     movies = d.train.select("movie_id").distinct().withColumn("_ms", F.lit(True))
     has_truth = d.truth.select(*rt.KEYS).withColumn("_t", F.lit(1))
@@ -299,7 +301,7 @@ def run_cold_start_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_item_cf_in_sample_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Item-CF trained on all of R, queried keys included, scored on the queried truth."""
-    d = RatingData(spark, data_dir)
+    d = stored_ratings(spark, data_dir)
     predictions = rc.predict_item_cf(d.ratings, d.queries, NEIGHBORS_K, SIMILARITY_THRESHOLD)
     return ev.error_metrics(ev.prediction_errors(d.truth, predictions))
 
@@ -311,7 +313,7 @@ def run_item_cf_neighbor_coverage(spark: SparkSession, data_dir: str) -> DataFra
     2^(b-1) < h <= 2^b training ratings; 0 holds viewers with none), which
     shows how k and the threshold serve light and heavy viewers.
     """
-    d = RatingData(spark, data_dir)
+    d = stored_ratings(spark, data_dir)
     history = d.train.groupBy("user_id").agg(F.count(F.lit(1)).alias("_h"))
     bucket = F.when(F.col("_h").isNull(), 0).otherwise(
         F.ceil(F.log2(F.col("_h").cast("double"))).cast("int") + 1
@@ -329,36 +331,57 @@ def run_item_cf_neighbor_coverage(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def run_als_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rc.als_fit(RatingData(spark, data_dir).train).factors()
+    return rc.als_fit(stored_ratings(spark, data_dir).train).factors()
 
 
 def run_als_predict(spark: SparkSession, data_dir: str) -> DataFrame:
-    d = RatingData(spark, data_dir)
+    d = stored_ratings(spark, data_dir)
     return rc.als_predict(rc.als_fit(d.train), d.queries)
 
 
-def als_prediction_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> PredictionReport:
-    """Fit ALS on T, predict the queried pairs, write ``results.txt`` and ``errors.txt``."""
-    d = RatingData(spark, data_dir)
-    out_dir = out_dir or job_folder(spark, "als")
-    predictions = rc.als_predict(rc.als_fit(d.train), d.queries).persist(StorageLevel.MEMORY_AND_DISK)
-    path = f"{out_dir.rstrip('/')}/results.txt"
-    write_predictions(predictions, path)
-    errors = ev.prediction_errors(d.truth, predictions)
-    histogram, metrics = ev.error_histogram(errors), ev.error_metrics(errors)
-    write_error_report(histogram, metrics, f"{out_dir.rstrip('/')}/errors.txt")
-    return PredictionReport(predictions, histogram, metrics, path)
+def als_prediction_job(data: RatingData, out_dir: str) -> PredictionReport:
+    """Fit ALS on T, predict the queried pairs, write ``results.txt`` and ``errors.txt``.
+
+    Pairs with an unseen viewer or movie have no prediction, so an empty T gives none.
+    """
+    if data.train.isEmpty():
+        predictions = data.queries.where(F.lit(False)).withColumn("prediction", F.lit(None).cast("double"))
+    else:
+        predictions = rc.als_predict(rc.als_fit(data.train), data.queries).persist(StorageLevel.MEMORY_AND_DISK)
+    return _prediction_report(predictions, ev.prediction_errors(data.truth, predictions), out_dir)
 
 
 def run_als_prediction_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return als_prediction_job(spark, data_dir).predictions
+    return als_prediction_job(stored_ratings(spark, data_dir), job_folder(spark, "als")).predictions
 
 
 def run_als_error_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """n, MSE and RMSE of the ALS predictions over the queried pairs that have truth."""
-    return als_prediction_job(spark, data_dir).metrics
+    return als_prediction_job(stored_ratings(spark, data_dir), job_folder(spark, "als")).metrics
 
 
 def run_als_top_n_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    d = RatingData(spark, data_dir)
+    d = stored_ratings(spark, data_dir)
     return rc.als_top_n(rc.als_fit(d.train), d.train, 10)
+
+
+# ---------------------------------------------------------------------------
+# Jobs over uploaded files
+# ---------------------------------------------------------------------------
+
+
+def _with_truth(data: RatingData, report: PredictionReport) -> DataFrame:
+    """A job's predictions beside the known rating of each pair, null if it has none."""
+    return report.predictions.join(data.truth, rt.KEYS, "left").select(*rt.KEYS, "rating", "prediction")
+
+
+def run_uploaded_item_cf_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The item-CF job over the uploaded ``ratings.csv`` and ``testing.csv``."""
+    data = uploaded_ratings(tables.landed_lines(spark, data_dir))
+    return _with_truth(data, item_cf_prediction_job(data, job_folder(spark, "uploaded-item-cf")))
+
+
+def run_uploaded_als_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ALS job over the uploaded ``ratings.csv`` and ``testing.csv``."""
+    data = uploaded_ratings(tables.landed_lines(spark, data_dir))
+    return _with_truth(data, als_prediction_job(data, job_folder(spark, "uploaded-als")))

@@ -5,7 +5,7 @@ from files import read_text_file
 
 
 def test_prediction_file_matches_lines(spark, sf0001, scratch):
-    report = recommend.item_cf_prediction_job(spark, sf0001, scratch)
+    report = recommend.item_cf_prediction_job(recommend.stored_ratings(spark, sf0001), scratch)
     lines = [r["line"] for r in report.lines().orderBy("line_no").collect()]
     assert lines[0] == "UserID,MovieID,Pred_rating"
     assert read_text_file(spark, report.path) == lines
@@ -22,7 +22,7 @@ def test_cluster_report_file_matches_lines(spark, sf0001, scratch):
 
 
 def test_error_report_file(spark, sf0001, scratch):
-    report = recommend.item_cf_prediction_job(spark, sf0001, scratch)
+    report = recommend.item_cf_prediction_job(recommend.stored_ratings(spark, sf0001), scratch)
     lines = read_text_file(spark, f"{scratch}/errors.txt")
     assert [line.split(":")[0] for line in lines] == [">=0 and <1", ">=1 and <2", ">=2 and <3", ">=3 and <4", ">=4", "n", "mse", "rmse"]
     assert int(lines[5].split(": ")[1]) == report.metrics.first()["n"]
