@@ -3,8 +3,9 @@
 The distance of every vector to a set of pivots is computed once.  By the
 triangle inequality the largest difference between a query's and a candidate's
 pivot distances is a lower bound on their own distance, and so gives an upper bound on their
-inner product.  Candidates are evaluated in the order of that bound, and a query stops
-when no later candidate can enter its k best.
+inner product.  Candidates with similar pivot distances share one bound.  They are
+evaluated in the order of their bounds, many queries at a time, and a query stops when no
+later candidate can enter its k best.
 
 Queries and candidates are dealt to blocks of bounded size.  A task compares one
 block of queries with one of candidates and returns the k best of each query
@@ -18,7 +19,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-_EVALUATED_AT_ONCE = 64
+# Rows that share a bound, runs evaluated in one step, and queries that go through them together.
+_RUN, _RUNS_AT_ONCE, _QUERIES = 64, 32, 256
 
 
 def _distances(rows: np.ndarray, pivots: np.ndarray) -> np.ndarray:
@@ -42,45 +44,66 @@ def top_of_block(
 
     Vectors hold integers.  Returns query ids, candidate ids and scores.
     """
-    order = np.argsort(ids, kind="stable")
-    ids, rows = ids[order], rows[order]
     largest = max(np.abs(queries).max(initial=0), np.abs(rows).max(initial=0))
     # Products are exact as doubles up to 2^53, and as 64-bit integers beyond.
     exact = np.float64 if float(largest) ** 2 * queries.shape[1] < 2**53 else np.int64
-    queries, rows = queries.astype(exact), rows.astype(exact)
     real_queries, real_rows = queries.astype(np.float64), rows.astype(np.float64)
     table = _pivots(real_rows, pivots)
     to_rows, to_queries = _distances(real_rows, table), _distances(real_queries, table)
-    row_norms = (real_rows**2).sum(axis=1)
+    # Rows near the same pivot, and as far from it, share a run.
+    order = np.lexsort((to_rows.min(axis=1), to_rows.argmin(axis=1)))
+    ids, rows, to_rows = ids[order], rows[order].astype(exact), to_rows[order]
+    runs = np.arange(0, len(rows), _RUN)
+    nearest, farthest = np.minimum.reduceat(to_rows, runs), np.maximum.reduceat(to_rows, runs)
+    norms = np.maximum.reduceat((real_rows[order] ** 2).sum(axis=1), runs)
     out = []
-    for query_id, query, own, own_norm in zip(query_ids, queries, to_queries, (real_queries**2).sum(axis=1)):
-        nearest = np.zeros(len(rows))
-        for p in range(len(table)):
-            np.maximum(nearest, np.abs(to_rows[:, p] - own[p]), out=nearest)
+    for i in range(0, len(queries), _QUERIES):
+        part = slice(i, i + _QUERIES)
+        apart = np.zeros((len(query_ids[part]), len(runs)))
+        for p, own in enumerate(to_queries[part].T[:, :, None]):
+            np.maximum(apart, np.maximum(nearest[:, p] - own, own - farthest[:, p]), out=apart)
+        both = (real_queries[part] ** 2).sum(axis=1)[:, None] + norms
         # Rounding may not rule out a candidate that ties with the last place.
-        bound = (own_norm + row_norms - nearest**2) / 2
-        bound += 1e-6 * (1 + own_norm + row_norms)
-        bound[ids == query_id] = -np.inf
-        waiting = np.arange(len(rows))[bound > -np.inf]
-        best_ids, best = np.zeros(0, ids.dtype), np.zeros(0, exact)
-        size = max(_EVALUATED_AT_ONCE, k)
-        while len(waiting):
-            if len(waiting) > size:
-                split = np.argpartition(-bound[waiting], size)
-                now, waiting = waiting[split[:size]], waiting[split[size:]]
-            else:
-                now, waiting = waiting, waiting[:0]
-            scores = np.concatenate([best, rows[now] @ query])
-            both = np.concatenate([best_ids, ids[now]])
-            keep = np.lexsort((both, -scores))[:k]
-            best_ids, best = both[keep], scores[keep]
-            if len(best) == k:
-                waiting = waiting[bound[waiting] >= best[-1]]
-            size *= 4
-        out.append((np.full(len(best), query_id), best_ids, best.astype(np.int64)))
+        bound = (both - apart**2) / 2 + 1e-6 * (1 + both)
+        who, found, scores = _best_by_bound(query_ids[part], queries[part].astype(exact), ids, rows, runs, bound, k)
+        out.append((query_ids[part][who], ids[found], scores.astype(np.int64)))
     return tuple(np.concatenate(c) for c in zip(*out)) if out else (ids[:0], ids[:0], np.zeros(0, np.int64))
 
 
+def _best_by_bound(
+    query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, rows: np.ndarray, runs: np.ndarray, bound: np.ndarray, k: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Evaluate runs of rows, those with the highest bounds first, until no query can gain from the rest.
+
+    Returns the positions of queries and rows, and their scores.
+    """
+    by_bound = np.argsort(-bound.max(axis=0), kind="stable")
+    still_possible = np.maximum.accumulate(bound[:, by_bound[::-1]], axis=1)[:, ::-1]
+    none = -np.inf if rows.dtype == np.float64 else np.iinfo(np.int64).min
+    last_place = np.full(len(queries), none, rows.dtype)
+    who, found, best = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, rows.dtype)
+    for j in range(0, len(runs), _RUNS_AT_ONCE):
+        asking = np.flatnonzero(still_possible[:, j] >= last_place)
+        if not len(asking):
+            break
+        at = (runs[by_bound[j : j + _RUNS_AT_ONCE], None] + np.arange(_RUN)).ravel()
+        at = at[at < len(rows)]
+        scores = queries[asking] @ rows[at].T
+        scores[query_ids[asking, None] == ids[at]] = none
+        least = last_place[asking]
+        if len(at) > k:
+            least = np.maximum(least, np.partition(scores, len(at) - k, axis=1)[:, len(at) - k])
+        q, r = np.nonzero((scores >= least[:, None]) & (scores > none))
+        who, found, best = np.append(who, asking[q]), np.append(found, at[r]), np.append(best, scores[q, r])
+        ranked = np.lexsort((ids[found], -best, who))
+        ranked = ranked[np.arange(len(ranked)) - np.searchsorted(who[ranked], who[ranked]) < k]
+        who, found, best = who[ranked], found[ranked], best[ranked]
+        many = np.bincount(who, minlength=len(queries))
+        full = many == k
+        last_place[full] = best[np.cumsum(many)[full] - 1]
+    return who, found, best
+
+
 def top_inner_products(
     vectors: DataFrame, is_query: str, k: int = 20, id_column: str = "vec_id", vector: str = "embedding", scale: float = 64.0, block_rows: int = 8192
 ) -> DataFrame:
@@ -89,7 +112,8 @@ def top_inner_products(
     Components become ``floor(scale * x)``.  ``is_query`` is an SQL condition on the rows; every
     row is a candidate for all queries but itself.  Returns ``query_id``, ``rank`` from 1, the candidate's id and
     ``score``; ties go to the smaller id.  Null and empty vectors and those that hold a null or a non-finite component
-    take no part, nor do null ids.  Vectors of other lengths aren't compared with each other.
+    take no part, nor do null ids.  Vectors of other lengths aren't compared with each other.  Each row that repeats an
+    id is a candidate, but an id asks once for each length, with its smallest vector.
     """
     finite = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
     rows = (
@@ -104,7 +128,8 @@ def top_inner_products(
     row_blocks, query_blocks = blocks(counts["rows"]), blocks(counts["queries"])
     deal = lambda n, seed: F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    asked = rows.where("asks").select("id", "size", "vector", deal(query_blocks, "query").alias("q"), every(row_blocks).alias("r"))
+    asking = rows.where("asks").groupBy("id", "size").agg(F.min("vector").alias("vector"))
+    asked = asking.select("id", "size", "vector", deal(query_blocks, "query").alias("q"), every(row_blocks).alias("r"))
     held = rows.select("id", "size", "vector", every(query_blocks).alias("q"), deal(row_blocks, "row").alias("r"))
 
     def compare(queries: pd.DataFrame, candidates: pd.DataFrame) -> pd.DataFrame:
