@@ -102,9 +102,7 @@ def item_similarity(train: DataFrame, candidates: DataFrame | None = None, digit
     centered = center_ratings(train.filter(F.col("rating").isNotNull()))
     pairs = _rating_pairs(centered, "centered")
     if candidates is not None:
-        # Hash the (smaller) candidate side per partition instead of sorting every pair row.
-        wanted = candidates.select("movie_id", "neighbor_id").hint("shuffle_hash")
-        pairs = pairs.join(wanted, ["movie_id", "neighbor_id"], "left_semi")
+        pairs = pairs.join(candidates.select("movie_id", "neighbor_id"), ["movie_id", "neighbor_id"], "left_semi")
     return _pearson_from_pairs(pairs, digits)
 
 
