@@ -90,15 +90,16 @@ def call_levels(calls: DataFrame) -> DataFrame:
     behind a circle have none.  Each round doubles the distance that a call has looked back, so a chain
     of n calls takes log2(n) joins, and no conversation is gathered into one task.
     """
+    # Calls that look back at none skip the joins: their null keys would meet in one task.
     known = calls.select(F.col("call_id").alias("uses"), F.lit(True).alias("there"))
-    state = calls.join(known, "uses", "left").select("call_id", F.when(F.col("there"), F.col("uses")).alias("back"), F.when(F.col("there"), 1).otherwise(0).cast("long").alias("level"))
+    state = calls.where("uses is not null").join(known, "uses", "left").select(
+        "call_id", F.when(F.col("there"), F.col("uses")).alias("back"), F.when(F.col("there"), 1).otherwise(0).cast("long").alias("level")
+    ).union(calls.where("uses is null").select("call_id", "uses", F.lit(0).cast("long")))
     state, steps, total = stored(state, "call-levels"), 1, calls.count()
     while steps < 2 * total and state.where("back is not null").limit(1).count():
         behind = state.select(F.col("call_id").alias("back"), F.col("back").alias("further"), F.col("level").alias("more"))
-        state = stored(
-            state.join(behind, "back", "left").select("call_id", F.col("further").alias("back"), (F.col("level") + F.coalesce("more", F.lit(0))).alias("level")),
-            "call-levels",
-        )
+        further = state.where("back is not null").join(behind, "back").select("call_id", F.col("further").alias("back"), (F.col("level") + F.col("more")).alias("level"))
+        state = stored(further.union(state.where("back is null").select("call_id", "back", "level")), "call-levels")
         steps *= 2
     return state.select("call_id", F.when(F.col("back").isNull(), F.col("level")).alias("level"))
 
