@@ -28,6 +28,29 @@ def test_top_products_match_brute_force(spark, block_rows):
     assert not got
 
 
+@pytest.mark.parametrize(("largest", "size"), [(2, 3), (60, 24), (2**31, 4)])
+def test_block_search_over_many_runs(largest, size):
+    rng = np.random.default_rng(largest)
+    centres = rng.integers(-largest, largest + 1, (12, size))
+    rows = centres[rng.integers(0, 12, 5000)] + rng.integers(-1, 2, (5000, size))
+    ids = rng.permutation(5000)
+    asks = ids % 16 == 0
+    got = sorted(zip(*[c.tolist() for c in pivots.top_of_block(ids[asks], rows[asks], ids, rows, 9)]))
+    want = []
+    for q, vector in zip(ids[asks].tolist(), rows[asks]):
+        scores = rows @ vector
+        best = [i for i in np.lexsort((ids, -scores)) if ids[i] != q][:9]
+        want += [(q, int(ids[i]), int(scores[i])) for i in best]
+    assert got == sorted(want)
+
+
+def test_repeated_vectors_are_candidates_but_ask_once(spark):
+    rows = [(0, [2.0]), (0, [1.0]), (1, [3.0]), (1, [3.0]), (2, [1.0])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    found = pivots.top_inner_products(table, "vec_id = 0", k=3, scale=1.0).orderBy("rank").collect()
+    assert [(r["query_id"], r["vec_id"], r["score"]) for r in found] == [(0, 1, 3), (0, 1, 3), (0, 2, 1)]
+
+
 def test_signatures_follow_order_and_edits(spark):
     words = [f"w{i}" for i in range(300)]
     moved = words[150:] + words[:150]
