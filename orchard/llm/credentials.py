@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_right
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -29,8 +30,12 @@ _HEX = re.compile(rb"[0-9a-f]+")
 _ASSIGN_LEAST, _ACCESS_LEAST, _HEX_LEAST = 6, 20, 24
 # Looser phrases that introduce a credential.
 _PHRASE = re.compile(
-    rb"""\b(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|credentials?|api[ _-]?key|bearer)["']?\s*(?:=>|->|[:=]|\bis\b)\s*["']?([^\s"'<>]{6,})""", re.I
+    rb"""\b(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|credentials?|api[ _-]?key|bearer)["']?\s*(?:=>|->|[:=]|\bis\b)\s*["']?(?=[^\s"'<>])""", re.I
 )
+# A quoted value may hold the other quote and angle brackets.
+_QUOTED = {b'"': re.compile(rb'[^\s"]*'), b"'": re.compile(rb"[^\s']*")}
+_BARE = re.compile(rb"""[^\s"'<>]*""")
+_VALUE_LEAST = 6
 _NAMES = (b"pass", b"pwd", b"secret", b"token", b"api", b"credential", b"bearer")
 _HEX_MARK = bytes(0x68 if chr(b) in "0123456789abcdef" else 0x20 for b in range(256))
 
@@ -120,22 +125,39 @@ class Secret:
     value_start: int
 
 
+def _value_end(text: bytes, start: int) -> int:
+    """Where the whole value that starts at ``start`` ends; closing punctuation belongs to it only within quotes."""
+    quote = text[start - 1 : start]
+    end = _QUOTED.get(quote, _BARE).match(text, start).end()
+    if quote in _QUOTED and text[end : end + 1] == quote:
+        return end
+    return start + len(text[start:end].rstrip(b".,;:!?)]}`"))
+
+
 def find_secrets(text: bytes, ranks: dict[str, int], least_cost: float) -> list[Secret]:
-    """All secrets of a UTF-8 text by start, then kind."""
+    """All secrets of a UTF-8 text by start, then kind.
+
+    An assignment's span ends at the first character that keys and tokens don't have.  If the value goes on
+    there and is hard to guess, a guess span covers all of it.
+    """
     found: list[Secret] = []
     lower = text.lower()
     if any(name in lower for name in _NAMES):
-        found += [Secret("assign", *m.span(), m.start(2)) for m in _ASSIGN.finditer(text) if len(m[2]) >= _ASSIGN_LEAST]
-        known = [(s.start, s.end) for s in found]
-        for m in _PHRASE.finditer(text):
-            value = m[1].rstrip(b".,;:!?)")
-            end = m.start(1) + len(value)
-            plain = value.decode()
+        assigned = list(_ASSIGN.finditer(text))
+        found += [Secret("assign", *m.span(), m.start(2)) for m in assigned if len(m[2]) >= _ASSIGN_LEAST]
+        known, seen = [s.value_start for s in found], 0
+        values = {m.start(2): m.start() for m in assigned} | {m.end(): m.start() for m in _PHRASE.finditer(text)}
+        for start, name in sorted(values.items()):
+            if start < seen:  # within the value before
+                continue
+            seen = end = _value_end(text, start)
+            at = bisect_right(known, start) - 1
+            plain = text[start:end].decode()
             # A value of letters alone is an ordinary word more often than a secret.
-            if len(plain) < 6 or plain.isalpha() or any(a < end and m.start() < b for a, b in known):
+            if len(plain) < _VALUE_LEAST or plain.isalpha() or (at >= 0 and end <= found[at].end):
                 continue
             if any(c.isalnum() for c in plain) and guess_cost(plain, ranks, least_cost) >= least_cost:
-                found.append(Secret("guess", m.start(), end, m.start(1)))
+                found.append(Secret("guess", name, end, start))
     if b"AKIA" in text:
         found += [Secret("access", *m.span(), m.start()) for m in _ACCESS.finditer(text) if len(m[0]) >= _ACCESS_LEAST]
     if b"h" * _HEX_LEAST in text.translate(_HEX_MARK):
