@@ -28,9 +28,12 @@ _ASSIGN = re.compile(rb"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\
 _ACCESS = re.compile(rb"AKIA[A-Z0-9]+")
 _HEX = re.compile(rb"[0-9a-f]+")
 _ASSIGN_LEAST, _ACCESS_LEAST, _HEX_LEAST = 6, 20, 24
-# Looser phrases that introduce a credential.
+# Looser phrases that introduce a credential.  Its name may have more parts, as in aws_secret_access_key; the search
+# goes on from the last part that names a credential, so that long names are read once.
+_WORD = rb"(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|credentials?|api[ _-]?key|bearer)(?![A-Za-z0-9])"
 _PHRASE = re.compile(
-    rb"""\b(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|credentials?|api[ _-]?key|bearer)["']?\s*(?:=>|->|[:=]|\bis\b)\s*["']?(?=[^\s"'<>])""", re.I
+    rb"(?<![A-Za-z0-9])" + _WORD + rb"(?:[_-]+(?!" + _WORD + rb")[A-Za-z0-9]+)*+"
+    rb"""(?:["']?\s*(?:=>|->|[:=]=?|\bis\b)\s*|(?<=bearer)\s+)["']?(?=[^\s"'<>])""", re.I
 )
 # A quoted value may hold the other quote and angle brackets.
 _QUOTED = {b'"': re.compile(rb'[^\s"]*'), b"'": re.compile(rb"[^\s']*")}
