@@ -14,6 +14,8 @@ import re
 from bisect import bisect_right
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import cache
+from importlib.resources import files
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -42,13 +44,6 @@ _VALUE_LEAST = 6
 _NAMES = (b"pass", b"pwd", b"secret", b"token", b"api", b"credential", b"bearer")
 _HEX_MARK = bytes(0x68 if chr(b) in "0123456789abcdef" else 0x20 for b in range(256))
 
-# Words that people use in passwords, most common first.
-COMMON_WORDS = (
-    "password", "admin", "welcome", "qwerty", "letmein", "login", "master", "hello", "monkey", "dragon",
-    "secret", "love", "sunshine", "princess", "football", "baseball", "shadow", "superman", "batman", "trustno",
-    "iloveyou", "starwars", "summer", "winter", "spring", "autumn", "user", "test", "guest", "root",
-    "pass", "changeme", "default", "server", "system", "access", "computer", "internet", "freedom", "whatever",
-)
 _ROWS = ("1234567890", "qwertyuiop", "asdfghjkl", "zxcvbnm")
 _DATE = re.compile(r"(?:19|20)\d\d(?:([-/._]?)(?:0[1-9]|1[0-2])\1(?:0[1-9]|[12]\d|3[01]))?|(?:0[1-9]|[12]\d|3[01])([-/._]?)(?:0[1-9]|1[0-2])\2(?:19|20)\d\d")
 _PLAIN = str.maketrans("013457@$!", "oieastasi")
@@ -156,8 +151,7 @@ def find_secrets(text: bytes, ranks: dict[str, int], least_cost: float) -> list[
             seen = end = _value_end(text, start)
             at = bisect_right(known, start) - 1
             plain = text[start:end].decode()
-            # A value of letters alone is an ordinary word more often than a secret.
-            if len(plain) < _VALUE_LEAST or plain.isalpha() or (at >= 0 and end <= found[at].end):
+            if len(plain) < _VALUE_LEAST or (at >= 0 and end <= found[at].end):
                 continue
             if any(c.isalnum() for c in plain) and guess_cost(plain, ranks, least_cost) >= least_cost:
                 found.append(Secret("guess", name, end, start))
@@ -176,18 +170,25 @@ def _code_points(text: bytes, places: set[int]) -> dict[int, int]:
     return out
 
 
-def _ranks(words: Sequence[str]) -> dict[str, int]:
-    return {w: i for i, w in reversed(list(enumerate(words, 1)))}
+@cache
+def common_words() -> tuple[str, ...]:
+    """Words from common to rare, so many that ordinary words in a text are cheap to guess."""
+    lines = files("orchard.llm").joinpath("common_words.txt").read_text("utf-8").splitlines()
+    return tuple(w for line in lines if not line.startswith("#") for w in line.split())
+
+
+def _ranks(words: Sequence[str] | None) -> dict[str, int]:
+    return {w: i for i, w in reversed(list(enumerate(common_words() if words is None else words, 1)))}
 
 
 def scan_secrets(
-    docs: DataFrame, id_column: str = "doc_id", text: str = "text", common_words: Sequence[str] = COMMON_WORDS, least_cost: float = 8.0
+    docs: DataFrame, id_column: str = "doc_id", text: str = "text", common_words: Sequence[str] | None = None, least_cost: float = 8.0
 ) -> DataFrame:
     """List each text's secrets: ``id_column`` and ``secrets``, an array of (kind, start, end).
 
     Offsets count code points; ``end`` is exclusive.  ``least_cost`` is the decimal logarithm of the guesses
-    from which a value in a loose phrase counts.  Null and empty texts have none, repeated rows
-    stay, and other columns are ignored.
+    from which a value in a loose phrase counts, and ``common_words`` replaces the library's own list.
+    Null and empty texts have none, repeated rows stay, and other columns are ignored.
     """
     ranks = _ranks(common_words)
 
@@ -210,7 +211,7 @@ def scan_secrets(
 
 
 def redact_secrets(
-    docs: DataFrame, text: str = "text", common_words: Sequence[str] = COMMON_WORDS, least_cost: float = 8.0, mark: str = "[SECRET]"
+    docs: DataFrame, text: str = "text", common_words: Sequence[str] | None = None, least_cost: float = 8.0, mark: str = "[SECRET]"
 ) -> DataFrame:
     """Replace every secret value by ``mark``; a credential's name stays.
 
