@@ -5,9 +5,10 @@ its smallest point id and its centroid the mean of its members.  Distances are
 squared Euclidean; ties go to the smallest id pair.
 
 Merging is sequential, so it runs in one task (:mod:`orchard.functions.linkage`) over
-at most ``MAX_SUMMARIES`` weighted summaries, however many points there are.
-Equal points are one summary; if there are more distinct vectors than
-summaries, k-means groups close ones first.
+weighted summaries of points.  ``agglomerate`` is exact at any size: only equal
+points share a summary, and its time grows with the square of the distinct
+vectors.  ``agglomerate_summarized`` merges at most ``MAX_SUMMARIES`` summaries,
+however many points there are; k-means groups close vectors first.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ from orchard.functions.parsing import trimmed
 from orchard.operators.indexing import with_row_index
 from orchard.sources.tables import SPECIMEN_FEATURES
 
-# Most summaries that the merge task gets; up to as many distinct vectors are clustered exactly.
+# Most summaries that the merge task gets in summarised clustering.
 MAX_SUMMARIES = 2000
 KMEANS_SEED = 7
 
@@ -168,7 +169,7 @@ def merge_clusters(points: DataFrame, assignments: DataFrame | None = None) -> D
 def _merge(summaries: DataFrame, k: int) -> DataFrame:
     """Merge weighted summaries down to ``k``; returns ``(summary_id, cluster_id)``.
 
-    The caller bounds the number of summaries, so one task can hold them.
+    One task holds all summaries; its memory grows with their number, not with their pairs.
     """
 
     def merge(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -180,16 +181,16 @@ def _merge(summaries: DataFrame, k: int) -> DataFrame:
     return summaries.withColumn("_all", F.lit(0)).groupBy("_all").applyInPandas(merge, "summary_id bigint, cluster_id bigint")
 
 
-def _summarized_vectors(points: DataFrame, max_summaries: int) -> DataFrame:
+def _summarized_vectors(points: DataFrame, max_summaries: int | None) -> DataFrame:
     """Each distinct vector with its smallest point id, its weight and the id of its summary.
 
-    Up to ``max_summaries`` vectors are their own summaries.  More are grouped around that
+    Up to ``max_summaries`` vectors, or all if it is None, are their own summaries.  More are grouped around that
     many centres by k-means, which gives crowded regions many small groups and
     distant points groups of their own.
     """
     vectors = points.groupBy("features").agg(F.min("point_id").alias("first_id"), F.count(F.lit(1)).alias("weight"))
     vectors = vectors.persist(StorageLevel.MEMORY_AND_DISK)
-    if vectors.count() <= max_summaries:
+    if max_summaries is None or vectors.count() <= max_summaries:
         return vectors.withColumn("summary_id", F.col("first_id"))
     rows = vectors.select("*", array_to_vector("features").alias("_vector"))
     model = KMeans(
@@ -200,17 +201,9 @@ def _summarized_vectors(points: DataFrame, max_summaries: int) -> DataFrame:
     return near.join(names, "_near").drop("_near")
 
 
-def agglomerate_summarized(points: DataFrame, k: int, max_summaries: int = MAX_SUMMARIES) -> DataFrame:
-    """Centroid linkage at any size, down to ``min(k, distinct vectors)`` clusters.
-
-    Points with equal features share a cluster.  With at most ``max_summaries`` distinct vectors the
-    result is exact; above that, close vectors are summarised first and the summaries are merged.
-    Returns ``(point_id, summary_id, cluster_id)``, where ids are smallest member point ids.
-    """
+def _clustered(points: DataFrame, k: int, max_summaries: int | None) -> DataFrame:
     if not isinstance(k, int) or k < 1:
         raise ValueError(f"k must be an integer >= 1, got {k!r}")
-    if max_summaries < k:
-        raise ValueError("max_summaries must be at least k")
     first = points.select("features").first()
     if first is None:
         return points.sparkSession.createDataFrame([], "point_id bigint, summary_id bigint, cluster_id bigint")
@@ -221,13 +214,24 @@ def agglomerate_summarized(points: DataFrame, k: int, max_summaries: int = MAX_S
     return points.select("point_id", "features").join(clusters, "features").select("point_id", "summary_id", "cluster_id")
 
 
-def agglomerate(points: DataFrame, k: int, max_summaries: int = MAX_SUMMARIES) -> DataFrame:
-    """Centroid linkage from single points down to ``min(k, points)`` clusters: ``(point_id, cluster_id)``.
+def agglomerate_summarized(points: DataFrame, k: int, max_summaries: int = MAX_SUMMARIES) -> DataFrame:
+    """Approximate centroid linkage for any size, down to ``min(k, distinct vectors)`` clusters.
+
+    Points with equal features share a cluster.  If there are more than ``max_summaries`` distinct vectors,
+    close ones are summarised first and the summaries are merged, so clusters can differ from :func:`agglomerate`.
+    Returns ``(point_id, summary_id, cluster_id)``, where ids are smallest member point ids.
+    """
+    if isinstance(k, int) and max_summaries < k:
+        raise ValueError("max_summaries must be at least k")
+    return _clustered(points, k, max_summaries)
+
+
+def agglomerate(points: DataFrame, k: int) -> DataFrame:
+    """Exact centroid linkage from single points down to ``min(k, points)`` clusters: ``(point_id, cluster_id)``.
 
-    As :func:`agglomerate_summarized`, but if ``k`` exceeds the number of distinct vectors, merging stops
-    while equal points are still apart.
+    If ``k`` exceeds the number of distinct vectors, merging stops while equal points are still apart.
     """
-    out = agglomerate_summarized(points, k, max_summaries)
+    out = _clustered(points, k, None)
     sizes = points.agg(F.count(F.lit(1)).alias("n"), F.countDistinct("features").alias("m")).first()
     if sizes["m"] > k:
         return out.select("point_id", "cluster_id")

@@ -6,6 +6,7 @@ id is its specimen id and its label the trimmed species name.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -18,6 +19,9 @@ from orchard.sources import landed, tables
 CLUSTERS_K = 5
 SUMMARIES_FOR_SCALE = 200
 
+# Takes points and a number of clusters: cl.agglomerate is exact, cl.agglomerate_summarized scales.
+Clustering = Callable[[DataFrame, int], DataFrame]
+
 
 def points(spark: SparkSession, data_dir: str) -> DataFrame:
     return cl.specimen_points(tables.specimens(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
@@ -43,9 +47,9 @@ def run_agglomerate_summarized(spark: SparkSession, data_dir: str) -> DataFrame:
     return cl.agglomerate_summarized(points(spark, data_dir), CLUSTERS_K, SUMMARIES_FOR_SCALE)
 
 
-def _members(spark: SparkSession, data_dir: str) -> DataFrame:
+def _members(spark: SparkSession, data_dir: str, clustering: Clustering = cl.agglomerate) -> DataFrame:
     pts = points(spark, data_dir)
-    return cl.cluster_members(pts, cl.agglomerate(pts, CLUSTERS_K)).persist(StorageLevel.MEMORY_AND_DISK)
+    return cl.cluster_members(pts, clustering(pts, CLUSTERS_K)).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def run_cluster_members(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,6 +64,18 @@ def run_misassigned_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return cl.misassigned_count(cl.cluster_labels(_members(spark, data_dir)))
 
 
+def run_summarized_cluster_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _members(spark, data_dir, cl.agglomerate_summarized)
+
+
+def run_summarized_cluster_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cl.cluster_labels(_members(spark, data_dir, cl.agglomerate_summarized))
+
+
+def run_summarized_misassigned_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cl.misassigned_count(cl.cluster_labels(_members(spark, data_dir, cl.agglomerate_summarized)))
+
+
 @dataclass
 class ClusteringReport:
     """Clustered points with their cluster's majority label, the report file and misassignment."""
@@ -75,10 +91,10 @@ class ClusteringReport:
         return cl.cluster_report_lines(self.members, self.labels)
 
 
-def clustering_job(points: DataFrame, k: int, out_path: str) -> ClusteringReport:
+def clustering_job(points: DataFrame, k: int, out_path: str, clustering: Clustering = cl.agglomerate) -> ClusteringReport:
     """Cluster labelled points into ``k`` clusters, write the report and count misassignments."""
     pts = points.select("point_id", "features", "label").persist(StorageLevel.MEMORY_AND_DISK)
-    members = cl.cluster_members(pts, cl.agglomerate_summarized(pts, k)).persist(StorageLevel.MEMORY_AND_DISK)
+    members = cl.cluster_members(pts, clustering(pts, k)).persist(StorageLevel.MEMORY_AND_DISK)
     labels = cl.cluster_labels(members).persist(StorageLevel.MEMORY_AND_DISK)
     cl.write_cluster_report(members, labels, out_path)
     assignments = members.join(labels.select("cluster_id", "majority_label"), "cluster_id").select(
@@ -87,14 +103,14 @@ def clustering_job(points: DataFrame, k: int, out_path: str) -> ClusteringReport
     return ClusteringReport(assignments, members, labels, cl.misassigned_count(labels), out_path)
 
 
-def _job(spark: SparkSession, data_dir: str) -> ClusteringReport:
-    return clustering_job(points(spark, data_dir), CLUSTERS_K, f"{job_folder(spark, 'clustering')}/results.txt")
+def _job(spark: SparkSession, data_dir: str, clustering: Clustering = cl.agglomerate) -> ClusteringReport:
+    return clustering_job(points(spark, data_dir), CLUSTERS_K, f"{job_folder(spark, 'clustering')}/results.txt", clustering)
 
 
 def run_uploaded_clustering_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clustering job over the uploaded measurement file."""
     uploaded = landed.read_points(tables.landed_lines(spark, data_dir))
-    return clustering_job(uploaded, CLUSTERS_K, f"{job_folder(spark, 'uploaded-clustering')}/results.txt").assignments
+    return clustering_job(uploaded, CLUSTERS_K, f"{job_folder(spark, 'uploaded-clustering')}/results.txt", cl.agglomerate_summarized).assignments
 
 
 def run_specimen_clustering_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,3 +119,11 @@ def run_specimen_clustering_job(spark: SparkSession, data_dir: str) -> DataFrame
 
 def run_write_cluster_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return _job(spark, data_dir).lines()
+
+
+def run_summarized_clustering_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _job(spark, data_dir, cl.agglomerate_summarized).assignments.drop("label")
+
+
+def run_summarized_cluster_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _job(spark, data_dir, cl.agglomerate_summarized).lines()

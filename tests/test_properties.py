@@ -98,6 +98,15 @@ def test_spark_agglomeration_matches_naive(spark):
         assert got == expected, k
 
 
+def test_agglomeration_of_many_vectors_is_exact(spark):
+    X = np.random.default_rng(3).normal(size=(2300, 2))
+    rows = [(i, [float(v) for v in x], "x") for i, x in enumerate(X)]
+    pts = spark.createDataFrame(rows, "point_id bigint, features array<double>, label string")
+    expected, _ = centroid_linkage(np.arange(len(X)), np.ones(len(X)), X, 400)
+    got = {r["point_id"]: r["cluster_id"] for r in cl.agglomerate(pts, 400).collect()}
+    assert got == dict(enumerate(expected.tolist()))
+
+
 def test_closest_pair_matches_brute_force(spark):
     for seed in (7, 8):
         rng = np.random.default_rng(seed)
