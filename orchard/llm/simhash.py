@@ -198,6 +198,20 @@ def fingerprint_links(prints: DataFrame, max_bits: int = 3, shard_size: int = 20
     return cells.repartition("cell").sortWithinPartitions("cell").mapInArrow(search, "a long, b long")
 
 
+def _grouped(docs: DataFrame, id_column: str, text: str, shingle_words: int, max_bits: int) -> DataFrame:
+    """Per document ``id``, ``simhash``, its group's fingerprint ``component`` and smallest id ``component_id``."""
+    prints = with_fingerprint(docs.select(F.col(id_column).alias("id"), F.col(text).alias("text")), shingle_words)
+    prints = stored(prints.select("id", "simhash"), "fingerprints")
+    lowest = prints.groupBy("simhash").agg(F.min("id").alias("low"))
+    components = connected_components(fingerprint_links(lowest.select("simhash"), max_bits))
+    grouped = lowest.join(components.withColumnRenamed("node", "simhash"), "simhash", "left").select(
+        "simhash", "low", F.coalesce("component", "simhash").alias("component")
+    )
+    smallest = grouped.groupBy("component").agg(F.min("low").alias("component_id"))
+    named = grouped.join(smallest, "component").select("simhash", "component", "component_id")
+    return prints.join(named, "simhash").select("id", "simhash", "component", "component_id")
+
+
 def near_duplicate_groups(
     docs: DataFrame, id_column: str = "doc_id", text: str = "text", shingle_words: int = 3, max_bits: int = 3
 ) -> DataFrame:
@@ -208,23 +222,28 @@ def near_duplicate_groups(
     blank texts have fingerprint 0 and are linked like any other; repeated ids
     keep their rows; an empty table gives no rows.  Other columns are ignored.
     """
-    prints = with_fingerprint(docs.select(F.col(id_column).alias("id"), F.col(text).alias("text")), shingle_words)
-    prints = stored(prints.select("id", "simhash"), "fingerprints")
-    lowest = prints.groupBy("simhash").agg(F.min("id").alias("low"))
-    components = connected_components(fingerprint_links(lowest.select("simhash"), max_bits))
-    grouped = lowest.join(components.withColumnRenamed("node", "simhash"), "simhash", "left").select(
-        "simhash", "low", F.coalesce("component", "simhash").alias("component")
-    )
-    smallest = grouped.groupBy("component").agg(F.min("low").alias("component_id"))
-    named = grouped.join(smallest, "component").select("simhash", "component_id")
-    return prints.join(named, "simhash").select(F.col("id").alias(id_column), "simhash", "component_id")
+    groups = _grouped(docs, id_column, text, shingle_words, max_bits)
+    return groups.select(F.col("id").alias(id_column), "simhash", "component_id")
 
 
 def keep_one_of_each_group(docs: DataFrame, id_column: str = "doc_id", text: str = "text", shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
     """Keep the document with the smallest id of each near-duplicate group, all columns unchanged.
 
-    Rows with a repeated id are kept or dropped together; rows with a null id are kept.
+    If several rows of a group have that id, one of them is kept.  Rows that share an id but aren't near
+    duplicates belong to different groups.  Rows with a null id are kept.
     """
-    groups = near_duplicate_groups(docs, id_column, text, shingle_words, max_bits)
-    extra = groups.where(F.col("component_id") != F.col(id_column)).select(id_column).distinct()
-    return docs.join(extra, id_column, "left_anti")
+    groups = stored(_grouped(docs, id_column, text, shingle_words, max_bits), "near-duplicate-groups")
+    repeated = groups.where("id is not null").groupBy("id").count().where("count > 1").select(F.col("id").alias(id_column))
+    extra = groups.where("component_id != id").select(F.col("id").alias(id_column))
+    if not repeated.limit(1).count():
+        return docs.join(extra, id_column, "left_anti")
+    # An id doesn't tell its rows apart, so these are matched by fingerprint too.
+    rows = docs.join(repeated, id_column, "left_semi").select(
+        F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col(id_column).alias("id"), F.col(text).alias("text")
+    )
+    first = (
+        with_fingerprint(rows, shingle_words)
+        .join(groups.where("component_id = id").distinct(), ["id", "simhash"])
+        .groupBy("component").agg(F.min_by("row", F.coalesce("text", F.lit(""))).alias("row"))
+    )
+    return docs.join(extra.union(repeated).distinct(), id_column, "left_anti").select(docs.columns).union(first.select("row.*"))
