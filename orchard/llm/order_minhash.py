@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 _PLACE_BITS = 24
 _PLACE = (1 << _PLACE_BITS) - 1
 _SLOT_BITS = 5
+_BETWEEN_WORDS = r"[\x20\x09-\x0D]+|(?<=[^\x20\x09-\x0D]{20})"
 
 
 def _hash_part(x: Column) -> Column:
@@ -33,20 +34,21 @@ def _slot(x: Column) -> Column:
     return F.shiftrightunsigned(x, 64 - _SLOT_BITS)
 
 
-def with_order_minhash(docs: DataFrame, text: str = "text", name: str = "signature", k: int = 5) -> DataFrame:
+def with_order_minhash(docs: DataFrame, text: str = "text", name: str = "signature", k: int = 2) -> DataFrame:
     """Add each whole text's signature: an array with one integer for each slot in use.
 
-    Words are runs without ASCII white space.  A text with fewer than ``k`` words is one k-mer, and
-    a null, empty or blank text has an empty signature.  Equal word sequences have equal signatures.
+    Words are runs without ASCII white space; behind its twentieth character each character of a run is a word, so texts
+    in scripts without spaces have k-mers too.  A k-mer ends at every word, and the first ones are shorter, so short texts
+    share some with their edits.  A null, empty or blank text has an empty signature.  Equal word sequences have equal signatures.
     A column called ``name`` is replaced; the others stay, whatever their names.  Write the result to a table
     before filtering or joining on it: the optimizer would repeat the signature's expressions in the condition.
     """
     own = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != name]).alias("row")
-    words = F.array_remove(F.split(F.coalesce(F.col(text), F.lit("")), r"[\x20\x09-\x0D]+"), "")
-    kmer = lambda i: F.xxhash64(*[F.get("words", i + j) for j in range(k)])
+    words = F.array_remove(F.split(F.coalesce(F.col(text), F.lit("")), _BETWEEN_WORDS), "")
+    kmer = lambda i: F.xxhash64(*[F.get("words", i - j) for j in reversed(range(k))])
     # Sorting packed k-mers brings equal ones together, in text order.
     kmers = F.sort_array(
-        F.transform(F.sequence(F.lit(0), F.greatest(F.size("words") - k, F.lit(0))), lambda i: _packed(kmer(i), i.cast("long")))
+        F.transform(F.sequence(F.lit(0), F.greatest(F.size("words") - 1, F.lit(0))), lambda i: _packed(kmer(i), i.cast("long")))
     )
     is_new = lambda i: (i == 0) | (_hash_part(F.get("kmers", i)) != _hash_part(F.get("kmers", i - 1)))
     runs = F.filter(F.sequence(F.lit(0), F.size("kmers") - 1), is_new)

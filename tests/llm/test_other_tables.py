@@ -66,6 +66,14 @@ def test_signatures_follow_order_and_edits(spark):
     assert {i for i, signature in rows if not signature} == {5, 6}
 
 
+def test_short_and_unspaced_texts_are_like_their_edits(spark):
+    unspaced = "".join(chr(0x4E00 + i * 37 % 5000) for i in range(600))
+    pairs = [("one two three four", "one two three else"), ("one two three", "one two x"), (unspaced, unspaced[:400] + "x" * 200), (unspaced, "y" + unspaced)]
+    sign = lambda c: order_minhash.with_order_minhash(spark.createDataFrame([(i, p[c]) for i, p in enumerate(pairs)], "i long, text string"), name=f"s{c}").drop("text")
+    like = [r[0] for r in sign(0).join(sign(1), "i").orderBy("i").select(order_minhash.likeness(F.col("s0"), F.col("s1"))).collect()]
+    assert min(like) > 0.2 and like[3] > 0.8
+
+
 def test_pieces_match_a_unigram_model_and_decode_back(spark, scratch):
     proto = sentencepiece_model_pb2.ModelProto()
     with open(queries.tokenizer_file("piece_bpe_32k.model"), "rb") as file:
