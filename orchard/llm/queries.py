@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orchard.llm import credentials, packing, pieces, pivots, quality, repeats, simhash
+from orchard.llm import credentials, lexical, lines, packing, pieces, pivots, quality, repeats, simhash
 from orchard.llm.store import corpus_table
 
 # A document with a lower quality score is rejected.
@@ -73,3 +73,15 @@ def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return pieces.decode_pieces(encoded, model).select(
         "doc_id", F.size("ids").alias("n_pieces"), "score", "ids", F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256")
     )
+
+
+def document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drop lines of ten or more characters that an earlier document already holds, and report what each document keeps."""
+    cut = lines.drop_repeated_lines(corpus_table(spark, data_dir, "documents").select("doc_id", "text"))
+    kept = F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256)
+    return cut.select("doc_id", "n_lines", "n_dropped", kept.alias("kept_sha256"))
+
+
+def benchmark_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty documents that match each benchmark item's terms best, to look for benchmark text in the corpus."""
+    return lexical.rank_documents(corpus_table(spark, data_dir, "documents"), corpus_table(spark, data_dir, "benchmark"))
