@@ -1,7 +1,7 @@
 """Removing lines that many documents share, such as menus, notices and licence lines.
 
 Lines are compared by a key: the line without ASCII white space at its ends and
-with A-Z in lower case.  Only 128-bit hashes of the keys are shuffled and
+with A-Z in lower case.  Only 128-bit hashes of the keys are stored, shuffled and
 counted.  What comes back to a document is the list of places whose lines go, so
 the texts themselves move once, and not at all where Spark can send those lists
 to the texts.
@@ -80,7 +80,7 @@ def drop_repeated_lines(
     lines don't repeat each other; rows without an id are one document behind all others.  Columns of ``docs``
     called ``n_lines`` or ``n_dropped`` are replaced.
     """
-    lines = _hashed_lines(docs, min_chars, text, doc_id)
+    lines = stored(_hashed_lines(docs, min_chars, text, doc_id), "line-hashes")
     gone = _dropped_places(lines, _repeated_keys(lines, min_docs))
     others = [c for c in docs.columns if c not in ("n_lines", "n_dropped")]
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in others]).alias("_row"), *_document(doc_id, text))
