@@ -10,7 +10,8 @@ prefixes.
 
 An unbroken pivot also fixes where it can stand in the other word, and the text on
 one of its sides must be the same there.  The lookup key holds that side and the
-length, so words that merely share a common bigram don't meet.
+length, so words that merely share a common bigram don't meet.  Every edit lies
+behind the first pivot or before the second, so each is looked up with one side.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ from orchard.llm.store import stored
 # One edit can break two bigrams, so a prefix has one more and holds two that don't overlap.
 _PREFIX = 3
 _NEVER = 1 << 60
+# Bigrams whose counts are sent to all tasks; an alphabet of 700 letters has fewer.  More are joined by shuffling.
+_BROADCAST_GRAMS = 500_000
 # The shortest words that have two bigrams which do not overlap.
 _LEAST_CHARS = 4
 
@@ -73,7 +76,9 @@ def _with_grams(words: DataFrame) -> DataFrame:
     """``word, prefix, pivots`` of every word: prefix bigrams with place and occurrences, and the places of the pivots."""
     places = F.sequence(F.lit(0), F.char_length("word") - 2)
     grams = words.select("word", F.explode(places).alias("place")).withColumn("gram", F.col("word").substr(F.col("place") + 1, F.lit(2)))
-    counts = grams.groupBy("gram").agg(F.count(F.lit(1)).alias("count"))
+    counts = stored(grams.groupBy("gram").agg(F.count(F.lit(1)).alias("count")), "gram-counts")
+    if counts.count() <= _BROADCAST_GRAMS:
+        counts = F.broadcast(counts)
     ranked = grams.join(counts, "gram").groupBy("word").agg(F.sort_array(F.collect_list(F.struct("count", "gram", "place"))).alias("grams"))
     last = F.get("grams", F.lit(_PREFIX - 1))
     # Further occurrences of the last bigram belong to the prefix too: an edit may leave any of them.
@@ -82,11 +87,14 @@ def _with_grams(words: DataFrame) -> DataFrame:
     return ranked.select("word", by_place.alias("prefix")).select("word", "prefix", _pivots(F.col("prefix")).alias("pivots"))
 
 
-def _keys(place: Column, length: Column) -> Column:
-    """Lookup keys of the bigram at ``place``: the text up to its end, and the text from its start, each with a length."""
-    until = F.col("word").substr(F.lit(1), place + 2)
-    since = F.col("word").substr(place + 1, F.char_length("word"))
-    return F.array(F.xxhash64(F.lit("until"), until, length), F.xxhash64(F.lit("since"), since, length))
+def _until(place: Column, length: Column) -> Column:
+    """Lookup key of the text up to the end of the bigram at ``place``, in a word of ``length``."""
+    return F.xxhash64(F.lit("until"), F.col("word").substr(F.lit(1), place + 2), length)
+
+
+def _since(place: Column, length: Column) -> Column:
+    """Lookup key of the text from the start of the bigram at ``place``, in a word of ``length``."""
+    return F.xxhash64(F.lit("since"), F.col("word").substr(place + 1, F.char_length("word")), length)
 
 
 def near_words(words: DataFrame) -> DataFrame:
@@ -96,9 +104,10 @@ def near_words(words: DataFrame) -> DataFrame:
     """
     grams = stored(_with_grams(words.where(F.char_length("word") >= _LEAST_CHARS).select("word").distinct()), "word-grams")
     length = F.char_length("word")
-    index = grams.select(F.col("word").alias("near"), F.explode(F.flatten(F.transform("prefix", lambda g: _keys(g["place"], length)))).alias("key"))
-    lengths = F.array(length - 1, length, length + 1)
-    asked = F.flatten(F.flatten(F.transform("pivots", lambda p: F.transform(lengths, lambda n: _keys(p, n)))))
+    keys = F.flatten(F.transform("prefix", lambda g: F.array(_until(g["place"], length), _since(g["place"], length))))
+    index = grams.select(F.col("word").alias("near"), F.explode(keys).alias("key"))
+    first, second = F.col("pivots")[0], F.col("pivots")[1]
+    asked = F.array(*[key for n in (length - 1, length, length + 1) for key in (_until(first, n), _since(second, n))])
     met = grams.select("word", F.explode(asked).alias("key")).join(index, "key").where("word <> near")
     pairs = met.where(F.levenshtein("word", "near", 1) == 1)
     return pairs.select("word", "near").union(pairs.select("near", "word")).distinct()
