@@ -8,10 +8,11 @@ words the one whose prefix ends earlier in that order has its unbroken pivot in
 the other's prefix.  So it is enough to look up every word's pivots among the
 prefixes.
 
-An unbroken pivot also fixes where it can stand in the other word, and the text on
-one of its sides must be the same there.  The lookup key holds that side and the
-length, so words that merely share a common bigram don't meet.  Every edit lies
-behind the first pivot or before the second, so each is looked up with one side.
+An unbroken pivot also fixes where it can stand in the other word: the text on one
+of its sides must be the same there, and so must half of the text on the other
+side.  The lookup key holds both and the lengths, so words that merely share a
+common bigram don't meet.  Every edit lies behind the first pivot or before the
+second, so each pivot is looked up with one side.
 """
 
 from __future__ import annotations
@@ -87,14 +88,26 @@ def _with_grams(words: DataFrame) -> DataFrame:
     return ranked.select("word", by_place.alias("prefix")).select("word", "prefix", _pivots(F.col("prefix")).alias("pivots"))
 
 
-def _until(place: Column, length: Column) -> Column:
-    """Lookup key of the text up to the end of the bigram at ``place``, in a word of ``length``."""
-    return F.xxhash64(F.lit("until"), F.col("word").substr(F.lit(1), place + 2), length)
+def _ends(first: Column, last: Column, asked: Column, indexed: Column) -> Column:
+    """Lookup key of a word's ``first`` and ``last`` characters, for a word of length ``asked`` that meets one of length ``indexed``."""
+    word = F.col("word")
+    return F.xxhash64(word.substr(F.lit(1), first), word.substr(F.char_length("word") - last + 1, last), asked, indexed)
 
 
-def _since(place: Column, length: Column) -> Column:
-    """Lookup key of the text from the start of the bigram at ``place``, in a word of ``length``."""
-    return F.xxhash64(F.lit("since"), F.col("word").substr(place + 1, F.char_length("word")), length)
+def _keys_behind(place: Column, asked: Column, indexed: Column) -> list[Column]:
+    """Keys for an edit behind the bigram at ``place``: in the latter half of what follows it, or in the former."""
+    fixed = place + 2
+    rest = F.greatest(F.least(asked, indexed) - fixed, F.lit(0))
+    half = F.shiftright(rest, 1)
+    return [_ends(fixed + half, F.lit(0), asked, indexed), _ends(fixed, rest - half, asked, indexed)]
+
+
+def _keys_before(place: Column, asked: Column, indexed: Column) -> list[Column]:
+    """Keys for an edit before the bigram at ``place``: in the latter half of what comes before it, or in the former."""
+    fixed = F.char_length("word") - place
+    rest = F.greatest(F.least(asked, indexed) - fixed, F.lit(0))
+    half = F.shiftright(rest, 1)
+    return [_ends(half, fixed, asked, indexed), _ends(F.lit(0), fixed + rest - half, asked, indexed)]
 
 
 def near_words(words: DataFrame) -> DataFrame:
@@ -104,10 +117,11 @@ def near_words(words: DataFrame) -> DataFrame:
     """
     grams = stored(_with_grams(words.where(F.char_length("word") >= _LEAST_CHARS).select("word").distinct()), "word-grams")
     length = F.char_length("word")
-    keys = F.flatten(F.transform("prefix", lambda g: F.array(_until(g["place"], length), _since(g["place"], length))))
-    index = grams.select(F.col("word").alias("near"), F.explode(keys).alias("key"))
+    lengths = (length - 1, length, length + 1)
+    kept = lambda g: F.array(*[key for n in lengths for keys in (_keys_behind, _keys_before) for key in keys(g["place"], n, length)])
+    index = grams.select(F.col("word").alias("near"), F.explode(F.flatten(F.transform("prefix", kept))).alias("key"))
     first, second = F.col("pivots")[0], F.col("pivots")[1]
-    asked = F.array(*[key for n in (length - 1, length, length + 1) for key in (_until(first, n), _since(second, n))])
+    asked = F.array(*[key for n in lengths for key in (*_keys_behind(first, length, n), *_keys_before(second, length, n))])
     met = grams.select("word", F.explode(asked).alias("key")).join(index, "key").where("word <> near")
     pairs = met.where(F.levenshtein("word", "near", 1) == 1)
     return pairs.select("word", "near").union(pairs.select("near", "word")).distinct()
