@@ -43,8 +43,8 @@ def baskets_by_item(pairs: DataFrame) -> DataFrame:
 
 
 def basket_members(pairs: DataFrame, basket: str, item: str) -> DataFrame:
-    """Long form of baskets, ``(basket_id, item)``, straight from the pairs."""
-    return pairs.select(F.col(basket).alias("basket_id"), F.col(item).alias("item")).distinct()
+    """Long form of baskets, ``(basket_id, item)``, from distinct pairs; no basket is built."""
+    return pairs.select(F.col(basket).alias("basket_id"), F.col(item).alias("item"))
 
 
 def co_rated_movies(pairs: DataFrame, movie_id: int) -> DataFrame:

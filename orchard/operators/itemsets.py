@@ -9,10 +9,14 @@ Two miners give the same rows:
 * :func:`levelwise_itemsets` - Apriori levels as DataFrame joins: candidates
   one size up (:func:`extend_itemsets`), an all-subsets prune, and a
   containment count (:func:`itemset_support`).  It supports a size limit and
-  a grouping column, so one run mines many segments or chunks side by side.
+  a grouping column, so one run mines many segments side by side.
 
 :func:`son_itemsets` is the two-pass partitioned method: mine every chunk of
 baskets at a scaled support, then count the union of local results globally.
+
+Supports are counted in blocks of baskets (:mod:`orchard.functions.bitmaps`): a
+task intersects the bitmaps of a candidate's items and returns one number per
+candidate, so no row is made for a candidate and a basket.
 """
 
 from __future__ import annotations
@@ -20,15 +24,22 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
+from orchard.functions.bitmaps import count_sets, frequent_sets, item_bitmaps
 from orchard.operators.pairs import self_pairs
 from orchard.session import checkpoint_root
 from orchard.sources.text_sink import write_text_file
 
 ITEMSETS_SCHEMA = "itemset array<bigint>, size int, support bigint"
+# Most basket entries in a block, and candidates counted in one task.
+BLOCK_ENTRIES = 4_000_000
+CANDIDATES_AT_ONCE = 500_000
 
 
 def _check_support(min_support: int) -> None:
@@ -56,6 +67,18 @@ def frequent_items(baskets: DataFrame, min_support: int, group: Sequence[str] =
     return counts.filter(F.col("support") >= min_support)
 
 
+def frequent_baskets(members: DataFrame, min_support: int) -> DataFrame:
+    """Baskets of the frequent items alone, from distinct ``(basket_id, item)`` rows.
+
+    Infrequent items are in no frequent itemset, so they go before any basket is built.
+    """
+    _check_support(min_support)
+    kept = members.groupBy("item").agg(F.count(F.lit(1)).alias("support")).filter(F.col("support") >= min_support)
+    return members.join(kept.select("item"), "item", "left_semi").groupBy("basket_id").agg(
+        F.array_sort(F.collect_list("item")).alias("items")
+    )
+
+
 def _drop_one(itemset: str, size: int):
     """All subsets of ``itemset`` (of known ``size``) that leave out one position."""
     return F.transform(
@@ -104,32 +127,51 @@ def _prune(candidates: DataFrame, frequent: DataFrame, size: int, group: Sequenc
     )
 
 
+def _count_in_block(entries: pa.Table, candidates: pa.Table, group: Sequence[str]) -> pa.Table:
+    """How many of one block's baskets hold each candidate."""
+    names, maps = item_bitmaps(entries.column("basket_id").to_numpy(), entries.column("item").to_numpy())
+    sets = candidates.column("itemset").combine_chunks()
+    items, ends = sets.flatten().to_numpy(zero_copy_only=False), sets.offsets.to_numpy()
+    ends = ends - ends[0]
+    row = np.searchsorted(names, items)
+    known = row < len(names)
+    known[known] = names[row[known]] == items[known]
+    sizes = np.diff(ends)
+    counts = np.zeros(len(sets), np.int64)
+    # A candidate with an item that the block lacks is in none of its baskets.
+    lacking = np.append(0, np.cumsum(~known))
+    whole = lacking[ends[1:]] == lacking[ends[:-1]]
+    for size in np.unique(sizes[whole & (sizes > 0)]):
+        at = np.flatnonzero(whole & (sizes == size))
+        counts[at] = count_sets(maps, row[ends[at][:, None] + np.arange(size)])
+    found = candidates.select([*group, "itemset"]).append_column("support", pa.array(counts))
+    return found.filter(pa.array(counts > 0))
+
+
 def itemset_support(
-    baskets: DataFrame,
-    candidates: DataFrame,
-    group: Sequence[str] = (),
-    members: DataFrame | None = None,
-    item_counts: DataFrame | None = None,
+    baskets: DataFrame, candidates: DataFrame, group: Sequence[str] = (), members: DataFrame | None = None
 ) -> DataFrame:
     """How many baskets contain each candidate; candidates in no basket give no row.
 
-    Each candidate is joined to the baskets holding its rarest item (the least
-    fan-out), and full containment is then checked against the basket's items.
+    Baskets are dealt to blocks, and items that no candidate names are left out first.  A task counts all candidates
+    of a block with bitmaps; only its sums are shuffled.  ``members`` is the long form of the baskets, if it is at hand.
     """
+    group = list(group)
+    checkpoint_root(baskets.sparkSession)
     members = members if members is not None else basket_items(baskets, group)
-    if item_counts is None:
-        item_counts = members.groupBy(*group, "item").agg(F.count(F.lit(1)).alias("support"))
-    keyed = (
-        candidates.select(*group, "itemset", F.explode("itemset").alias("item"))
-        .join(item_counts.select(*group, "item", F.col("support").alias("_isup")), [*group, "item"])
-        .groupBy(*group, "itemset")
-        .agg(F.min_by("item", F.struct("_isup", "item")).alias("item"))
-    )
-    hits = keyed.join(members, [*group, "item"]).select(*group, "itemset", "basket_id")
-    contained = hits.join(baskets.select(*group, "basket_id", "items"), [*group, "basket_id"]).filter(
-        F.forall("itemset", lambda x: F.array_contains(F.col("items"), x))
-    )
-    return contained.groupBy(*group, "itemset").agg(F.count(F.lit(1)).alias("support"))
+    candidates = candidates.select(*group, "itemset").distinct().checkpoint()
+    named = candidates.select(*group, F.explode("itemset").alias("item")).distinct()
+    entries = members.join(named, [*group, "item"], "left_semi")
+    n_blocks = -(-members.count() // BLOCK_ENTRIES) or 1
+    n_parts = -(-candidates.count() // CANDIDATES_AT_ONCE) or 1
+    each = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    dealt = lambda column, n: F.pmod(F.xxhash64(column), F.lit(n)).cast("int")
+    keys = [*group, "_block", "_part"]
+    blocks = entries.select(*group, "basket_id", "item", dealt("basket_id", n_blocks).alias("_block")).withColumn("_part", each(n_parts))
+    asked = candidates.withColumn("_part", dealt("itemset", n_parts)).withColumn("_block", each(n_blocks))
+    schema = StructType([*[candidates.schema[c] for c in group], candidates.schema["itemset"], StructField("support", LongType())])
+    counted = blocks.groupBy(*keys).cogroup(asked.groupBy(*keys)).applyInArrow(lambda b, c: _count_in_block(b, c, group), schema)
+    return counted.groupBy(*group, "itemset").agg(F.sum("support").alias("support"))
 
 
 def levelwise_itemsets(
@@ -161,7 +203,7 @@ def levelwise_itemsets(
         candidates = extend_itemsets(level, size, group)
         if size + 1 > 2:
             candidates = _prune(candidates, level, size + 1, group)
-        supported = itemset_support(baskets, candidates, group, members, counts)
+        supported = itemset_support(baskets, candidates, group, members)
         level = (
             supported.filter(F.col("support") >= min_support)
             .select(*group, "itemset", F.lit(size + 1).alias("size"), "support")
@@ -201,21 +243,30 @@ def frequent_itemsets(
     ).filter(F.col("support") >= min_support)
 
 
+def _mine_chunk(entries: pa.Table, least: int) -> pa.Table:
+    names, maps = item_bitmaps(entries.column("basket_id").to_numpy(), entries.column("item").to_numpy())
+    found = [names[list(rows)].tolist() for rows in frequent_sets(maps, least)]
+    return pa.table({"itemset": pa.array(found, pa.list_(pa.int64()))})
+
+
 def son_itemsets(baskets: DataFrame, min_support: int, chunks: int) -> DataFrame:
     """Two-pass partitioned mining with the same result as :func:`frequent_itemsets`.
 
-    Pass 1 mines each of ``chunks`` basket chunks at ``ceil(s / chunks)``; an
-    itemset frequent overall reaches that in at least one chunk, so none is
-    lost.  Pass 2 counts the distinct local results over all baskets.
+    Pass 1 mines each chunk of baskets in one task, at the support divided by the number of chunks; an itemset
+    frequent overall reaches that in at least one chunk, so none is lost.  Pass 2 counts the distinct local
+    results over all baskets.  There are at least ``chunks`` chunks, and more if one would exceed ``BLOCK_ENTRIES``
+    entries.  Items that are infrequent by themselves are left out before anything else.
     """
     _check_support(min_support)
     if not isinstance(chunks, int) or isinstance(chunks, bool) or chunks < 1:
         raise ValueError(f"chunks must be an integer >= 1, got {chunks!r}")
-    local_support = math.ceil(min_support / chunks)
-    chunked = baskets.withColumn("_chunk", F.pmod(F.xxhash64("basket_id"), F.lit(chunks)))
-    local = levelwise_itemsets(chunked, local_support, group=["_chunk"])
-    candidates = local.select("itemset").distinct()
-    counted = itemset_support(baskets, candidates)
+    members = basket_items(baskets)
+    kept = members.join(frequent_items(baskets, min_support).select("item"), "item", "left_semi").persist()
+    n_chunks = max(chunks, -(-kept.count() // BLOCK_ENTRIES))
+    least = math.ceil(min_support / n_chunks)
+    chunked = kept.withColumn("_chunk", F.pmod(F.xxhash64("basket_id"), F.lit(n_chunks)))
+    local = chunked.groupBy("_chunk").applyInArrow(lambda entries: _mine_chunk(entries, least), "itemset array<bigint>")
+    counted = itemset_support(baskets, local, members=kept)
     return counted.filter(F.col("support") >= min_support).select(
         "itemset", F.size("itemset").cast("int").alias("size"), F.col("support").cast("bigint")
     )

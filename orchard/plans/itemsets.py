@@ -138,12 +138,12 @@ class ItemsetReport:
     path: str
 
 
-def case_baskets(case: int, ratings: DataFrame, users: DataFrame) -> DataFrame:
-    """Baskets of case 1 (movies of male viewers) or case 2 (female viewers of a movie)."""
+def case_members(case: int, ratings: DataFrame, users: DataFrame) -> DataFrame:
+    """Basket entries of case 1 (movies of male viewers) or case 2 (female viewers of a movie)."""
     if case not in CASE_SEGMENTS:
         raise ValueError(f"case must be 1 or 2, got {case!r}")
     kept = bk.segment_interactions(bk.interactions(ratings), users, CASE_SEGMENTS[case])
-    return bk.baskets_by_user(kept) if case == 1 else bk.baskets_by_item(kept)
+    return bk.basket_members(kept, *(("user_id", "movie_id") if case == 1 else ("movie_id", "user_id")))
 
 
 def basket_itemsets_job(case: int, ratings: DataFrame, users: DataFrame, min_support: int, out_dir: str) -> ItemsetReport:
@@ -153,7 +153,8 @@ def basket_itemsets_job(case: int, ratings: DataFrame, users: DataFrame, min_sup
     one line per itemset size and is empty when nothing is frequent.
     """
     its._check_support(min_support)
-    baskets = case_baskets(case, ratings, users).persist(StorageLevel.MEMORY_AND_DISK)
+    members = case_members(case, ratings, users).persist(StorageLevel.MEMORY_AND_DISK)
+    baskets = its.frequent_baskets(members, min_support).persist(StorageLevel.MEMORY_AND_DISK)
     found = its.frequent_itemsets(baskets, min_support).persist(StorageLevel.MEMORY_AND_DISK)
     path = f"{out_dir.rstrip('/')}/case{case}_{min_support}.txt"
     lines = its.write_itemsets(found, path)
@@ -162,7 +163,7 @@ def basket_itemsets_job(case: int, ratings: DataFrame, users: DataFrame, min_sup
 
 def _case_job(spark: SparkSession, data_dir: str, case: int) -> DataFrame:
     ratings, users = tables.movie_ratings(spark, data_dir), tables.viewers(spark, data_dir)
-    s = support_for(case_baskets(case, ratings, users).count())
+    s = support_for(case_members(case, ratings, users).select("basket_id").distinct().count())
     return basket_itemsets_job(case, ratings, users, s, job_folder(spark, f"case{case}")).by_size
 
 
@@ -216,11 +217,12 @@ def itemset_counts_by_support(baskets: DataFrame, supports: list[int]) -> DataFr
 
 
 def run_itemset_counts_by_support(spark: SparkSession, data_dir: str) -> DataFrame:
-    baskets = case_baskets(1, tables.movie_ratings(spark, data_dir), tables.viewers(spark, data_dir)).persist(
+    members = case_members(1, tables.movie_ratings(spark, data_dir), tables.viewers(spark, data_dir)).persist(
         StorageLevel.MEMORY_AND_DISK
     )
-    n = baskets.count()
-    return itemset_counts_by_support(baskets, [support_for(n, f) for f in SUPPORT_LADDER])
+    n = members.select("basket_id").distinct().count()
+    supports = [support_for(n, f) for f in SUPPORT_LADDER]
+    return itemset_counts_by_support(its.frequent_baskets(members, min(supports)), supports)
 
 
 def run_approx_distinct_raters_per_movie(spark: SparkSession, data_dir: str) -> DataFrame:
