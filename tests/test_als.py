@@ -64,6 +64,8 @@ def test_top_lists_match_brute_force_with_ties(spark):
     # Movies 100 to 139 have one viewer each with equal ratings, so their factors are equal.
     rows = [(u, m, float(1 + (u * m) % 5)) for u in range(12) for m in range(30) if (u + m) % 3]
     rows += [(3, m, 5.0) for m in range(100, 140)]
+    # Viewer 20 only rated 0, so all movies tie, and viewer 21 rated everything.
+    rows += [(20, 4, 0.0)] + [(21, m, 3.0) for m in [*range(30), *range(100, 140)]]
     train = spark.createDataFrame(rows, "user_id bigint, movie_id bigint, rating double")
     model = rc.als_fit(train, rank=4, iterations=3)
     factors = model.factors().collect()
@@ -73,6 +75,7 @@ def test_top_lists_match_brute_force_with_ties(spark):
     got = {}
     for r in rc.als_top_n(model, train, 10).collect():
         got.setdefault(r["user_id"], {})[r["rank"]] = r["movie_id"]
+    assert 21 not in got and list(got[20].values()) == [0, 1, 2, 3, 5, 6, 7, 8, 9, 10]
     for u, f in users.items():
         scored = sorted((-sum(float(a) * float(b) for a, b in zip(f, g)), m) for m, g in movies.items() if (u, m) not in rated)
-        assert [got[u][i + 1] for i in range(10)] == [m for _, m in scored[:10]]
+        assert [m for _, m in sorted(got.get(u, {}).items())] == [m for _, m in scored[:10]]
