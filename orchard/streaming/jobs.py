@@ -8,23 +8,24 @@ counting:
 * keyed tables are logs of per-batch upserts under ``<table>/batch_id=N``;
   a replayed batch overwrites its own partition, and the current table is the
   latest row per key (:func:`read_keyed_log`);
+* additive tables are logs of per-batch changes, written the same way;
 * append-only outputs use the exactly-once parquet file sink.
 
-Re-sent identical rows are removed by stream de-duplication on all columns,
-whose state (like the keyed state) lives in the state store; for large
-streams use the RocksDB state store provider.
+Every job has one state store.  Re-sent identical rows are recognised by it: as
+equal members of a key's set, or by stream de-duplication on all columns.  For
+large streams use the RocksDB state store provider.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from orchard.operators import baskets as bk
 from orchard.operators.ratings import KEYS
+from orchard.plans.itemsets import support_for
 from orchard.session import job_folder
 from orchard.sources import tables
 from orchard.sources.replay import replay_files
@@ -32,7 +33,11 @@ from orchard.sources.replay import replay_files
 EVENT_COLUMNS = ["user_id", "movie_id", "rating", "rated_at", "loaded_at"]
 DAY_MICROS = 86_400_000_000
 ON_TIME_MICROS = DAY_MICROS
-REPLAY_FILES = 8
+# A stored table is replayed in about this many batches, from files of about this many rows.
+REPLAY_BATCHES = 4
+REPLAY_FILE_ROWS = 1_000_000
+# Base-2 logarithm of the buckets in a movie's distinct-viewer sketch: at most one megabyte a movie.
+SUPPORT_SKETCH_BITS = 21
 
 
 def _start(
@@ -63,52 +68,22 @@ def read_keyed_log(spark: SparkSession, table: str, keys: Sequence[str]) -> Data
 # ---------------------------------------------------------------------------
 
 
-def keep_rating_tables(
-    events: DataFrame, clean_table: str, movie_deltas: str, checkpoint: str, trigger: dict | None = None
-) -> StreamingQuery:
-    """Maintain one averaged rating per key and per-movie statistic deltas.
+def keep_clean_ratings(events: DataFrame, table: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Maintain one averaged rating per key as a keyed table.
 
-    Distinct non-null rating rows are tagged with their micro-batch time and
-    kept per key in the aggregation state.  For each key updated in a batch,
-    the rows of earlier batches give its previous average and all rows its new
-    one: the key is upserted into ``clean_table`` and the movie's change in
-    key count and in the sum of key averages is appended to ``movie_deltas``.
+    The state holds each key's distinct rating rows, so re-sent copies change nothing, whenever they come.
     """
-    rated = events.filter(F.col("rating").isNotNull()).dropDuplicates(EVENT_COLUMNS)
-    per_key = rated.withColumn("_bt", F.current_timestamp()).groupBy(*KEYS).agg(
-        F.collect_list(F.struct("_bt", "rating")).alias("_rows")
-    )
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        latest = F.array_max(F.transform("_rows", lambda r: r["_bt"]))
-        before = F.filter("_rows", lambda r: r["_bt"] < latest)
-        total = F.aggregate("_rows", F.lit(0.0), lambda acc, r: acc + r["rating"])
-        earlier = F.aggregate(before, F.lit(0.0), lambda acc, r: acc + r["rating"])
-        n_new, n_old = F.size("_rows"), F.size(before)
-        keyed = batch.select(
-            *KEYS,
-            (total / n_new).alias("rating"),
-            n_new.cast("bigint").alias("n_events"),
-            F.when(n_old > 0, earlier / n_old).alias("_old"),
-        ).persist()
-        _write_batch(keyed.select(*KEYS, "rating", "n_events"), clean_table, batch_id)
-        deltas = keyed.groupBy("movie_id").agg(
-            F.sum(F.when(F.col("_old").isNull(), 1).otherwise(0)).cast("bigint").alias("d_viewers"),
-            F.sum(F.col("rating") - F.coalesce("_old", F.lit(0.0))).alias("d_rating_sum"),
-        )
-        _write_batch(deltas, movie_deltas, batch_id)
-        keyed.unpersist()
-
-    return _start(per_key, checkpoint, "update", upsert, trigger=trigger)
+    rows = F.collect_set(F.struct("rating", "rated_at", "loaded_at"))
+    per_key = events.filter(F.col("rating").isNotNull()).groupBy(*KEYS).agg(rows.alias("_rows"))
+    total = F.aggregate("_rows", F.lit(0.0), lambda acc, r: acc + r["rating"])
+    rated = per_key.select(*KEYS, (total / F.size("_rows")).alias("rating"), F.size("_rows").cast("bigint").alias("n_events"))
+    return _start(rated, checkpoint, "update", lambda b, i: _write_batch(b, table, i), trigger=trigger)
 
 
-def movie_rating_stats(spark: SparkSession, movie_deltas: str) -> DataFrame:
-    """Current per-movie key count and mean of key averages, from the delta log."""
-    totals = spark.read.parquet(movie_deltas).groupBy("movie_id").agg(
-        F.sum("d_viewers").alias("n_viewers"), F.sum("d_rating_sum").alias("_s")
-    )
-    return totals.filter(F.col("n_viewers") > 0).select(
-        "movie_id", F.col("n_viewers").cast("bigint"), (F.col("_s") / F.col("n_viewers")).alias("mean_rating")
+def movie_rating_stats(spark: SparkSession, clean_table: str) -> DataFrame:
+    """Current per-movie key count and mean of key averages, from the table of clean ratings."""
+    return read_keyed_log(spark, clean_table, KEYS).groupBy("movie_id").agg(
+        F.count(F.lit(1)).alias("n_viewers"), F.avg("rating").alias("mean_rating")
     )
 
 
@@ -136,6 +111,34 @@ def keep_movie_support(events: DataFrame, table: str, checkpoint: str, trigger:
     return _start(support, checkpoint, "update", lambda b, i: _write_batch(b, table, i), trigger=trigger)
 
 
+def keep_estimated_support(
+    events: DataFrame, table: str, checkpoint: str, bits: int = SUPPORT_SKETCH_BITS, trigger: dict | None = None
+) -> StreamingQuery:
+    """Maintain an estimate of each movie's distinct viewers as a keyed table, in bounded memory per movie.
+
+    The state holds one mergeable sketch per movie, whose size doesn't depend on how many viewers it has seen; repeated
+    ratings leave it as it is.  The row without an item estimates all distinct viewers.
+    """
+    seen = events.filter(F.col("movie_id").isNotNull()).select(F.explode(F.array("movie_id", F.lit(None))).alias("item"), "user_id")
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg("user_id", bits)).cast("double")
+    support = seen.groupBy("item").agg(estimate.alias("est_support"))
+    return _start(support, checkpoint, "update", lambda b, i: _write_batch(b, table, i), trigger=trigger)
+
+
+def estimated_frequent_movies(spark: SparkSession, table: str, min_support: int, error: float = 0.001) -> DataFrame:
+    """Movies whose estimated support reaches ``min_support``, less half the allowed error.
+
+    ``error`` is a share of all distinct viewers.  While estimates are within half of it, every movie that reaches the
+    support is reported and none that misses it by more than the error.
+    """
+    if not isinstance(min_support, int) or min_support < 1:
+        raise ValueError(f"min_support must be an integer >= 1, got {min_support!r}")
+    current = read_keyed_log(spark, table, ["item"])
+    viewers = current.where("item is null").select("est_support").first()
+    slack = error / 2 * (viewers["est_support"] if viewers else 0)
+    return current.where(F.col("item").isNotNull() & (F.col("est_support") >= min_support - slack))
+
+
 # ---------------------------------------------------------------------------
 # Daily counts by rating time, and the late-row side output
 # ---------------------------------------------------------------------------
@@ -164,32 +167,75 @@ def _utc_day(ts: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / DAY_MICROS).cast("int"))
 
 
-def keep_daily_ratings(events: DataFrame, table: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Maintain each day's on-time counts as a keyed table.
+def _day_end(day: Column) -> Column:
+    """When nothing can change a UTC day any more, if rows arrive in load order, in microseconds since 1970."""
+    return F.unix_date(day).cast("long") * DAY_MICROS + DAY_MICROS + ON_TIME_MICROS
+
+
+def _summed_days(changes: DataFrame) -> DataFrame:
+    days = changes.groupBy("day").agg(F.sum("n_rows").alias("n_rows"), F.sum("n_rated").alias("n_rated"), F.sum("rating_sum").alias("_sum"))
+    return days.select("day", "n_rows", "n_rated", F.try_divide("_sum", "n_rated").alias("mean_rating"))
+
+
+def keep_daily_ratings(events: DataFrame, folder: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Maintain the daily counts of on-time rows, and send all other rows to a side output.
+
+    One stream writes four tables below ``folder``:
 
-    Rows count by their own times, so a file may arrive long after newer ones: its days are
-    updated like any other.  :func:`daily_ratings` tells which days are closed.
+    * ``changes``: what each batch adds to each day;
+    * ``late``: the rows that arrived more than a day late or carry no rating time (:func:`late_rows`);
+    * ``clock``: the latest load time of each batch;
+    * ``closed``: each day once it can no longer change, which is when rows loaded a day after its end have been seen.
+
+    Rows count by their own times, so a file may arrive long after newer ones.  A closed day that it changes is written
+    to ``closed`` again, and :func:`closed_days` returns the latest row.
     """
-    kept = on_time(events).dropDuplicates(EVENT_COLUMNS)
-    daily = kept.groupBy(_utc_day(F.col("rated_at")).alias("day")).agg(
-        F.count(F.lit(1)).alias("n_rows"), F.count("rating").alias("n_rated"), F.avg("rating").alias("mean_rating"),
-        F.max("loaded_at").alias("last_loaded"),
-    )
-    return _start(daily, checkpoint, "update", lambda b, i: _write_batch(b, table, i), trigger=trigger)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        batch.persist()
+        _write_batch(late_rows(batch), f"{folder}/late", batch_id)
+        added = on_time(batch).groupBy(_utc_day(F.col("rated_at")).alias("day")).agg(
+            F.count(F.lit(1)).alias("n_rows"), F.count("rating").alias("n_rated"), F.sum("rating").alias("rating_sum")
+        )
+        _write_batch(added, f"{folder}/changes", batch_id)
+        _write_batch(batch.agg(F.max(F.unix_micros("loaded_at")).alias("now")), f"{folder}/clock", batch_id)
+        batch.unpersist()
+
+        clocks = spark.read.parquet(f"{folder}/clock").where(F.col("batch_id") <= batch_id)
+        latest = clocks.agg(F.max(F.when(F.col("batch_id") < batch_id, F.col("now"))), F.max("now")).first()
+        before, now = (t if t is not None else -(1 << 63) for t in latest)
+        changes = spark.read.parquet(f"{folder}/changes").where(F.col("batch_id") <= batch_id)
+        touched = F.max(F.col("batch_id") == batch_id).over(Window.partitionBy("day"))
+        end = _day_end(F.col("day"))
+        closing = changes.withColumn("_touched", touched).where((end <= now) & ((end > before) | F.col("_touched")))
+        _write_batch(_summed_days(closing), f"{folder}/closed", batch_id)
+
+    return _start(events.dropDuplicates(EVENT_COLUMNS), checkpoint, "append", write, trigger=trigger)
 
 
-def daily_ratings(spark: SparkSession, table: str) -> DataFrame:
-    """The current daily counts, and whether each day is ``closed``.
+def daily_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """The current counts of all days, open ones included."""
+    return _summed_days(spark.read.parquet(f"{folder}/changes"))
 
-    A day closes when rows loaded a day after its end have been seen: with arrival in load order
-    nothing can change it then.  Rows of an older file still update it.
+
+def closed_days(spark: SparkSession, folder: str) -> DataFrame:
+    """The counts of the days that can no longer change."""
+    return read_keyed_log(spark, f"{folder}/closed", ["day"])
+
+
+def late_rows_by_window(events: DataFrame) -> DataFrame:
+    """Late rows per UTC load day and the shortest window that would have admitted them: ``load_day, window_days, n_rows``.
+
+    Windows are 2, 4, 8, ... days.  Rows equal in all columns count once, and rows without a rating time have no delay.
     """
-    days = read_keyed_log(spark, table, ["day"])
-    clock = days.agg(F.max("last_loaded").alias("now"))
-    ends = F.unix_micros(F.col("day").cast("timestamp")) + DAY_MICROS + ON_TIME_MICROS
-    return days.crossJoin(F.broadcast(clock)).select(
-        "day", "n_rows", "n_rated", "mean_rating", (F.unix_micros("now") >= ends).alias("closed")
-    )
+    late = late_rows(events.select(*EVENT_COLUMNS).distinct()).where("reason = 'late'")
+    # Whole days that cover the delay, at least 2; the next power of two has as many zeros as one less has binary digits.
+    days = F.expr(f"(unix_micros(loaded_at) - unix_micros(rated_at) + {DAY_MICROS - 1}) div {DAY_MICROS}")
+    window = F.expr("shiftleft(1L, length(bin(_days - 1)))")
+    return late.select(_utc_day(F.col("loaded_at")).alias("load_day"), days.alias("_days")).groupBy(
+        "load_day", window.alias("window_days")
+    ).agg(F.count(F.lit(1)).alias("n_rows"))
 
 
 def keep_late_rows(events: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
@@ -204,8 +250,10 @@ def keep_late_rows(events: DataFrame, path: str, checkpoint: str, trigger: dict
 
 
 def _replayed_events(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
-    source = replay_files(tables.movie_ratings(spark, data_dir), f"{folder}/landing", "loaded_at", REPLAY_FILES)
-    return spark.readStream.schema(tables.MOVIE_RATINGS).option("maxFilesPerTrigger", 1).parquet(source)
+    events = tables.movie_ratings(spark, data_dir)
+    files = max(REPLAY_BATCHES, -(-events.count() // REPLAY_FILE_ROWS))
+    source = replay_files(events, f"{folder}/landing", "loaded_at", files)
+    return spark.readStream.schema(tables.MOVIE_RATINGS).option("maxFilesPerTrigger", -(-files // REPLAY_BATCHES)).parquet(source)
 
 
 def _run(query: StreamingQuery) -> None:
@@ -214,21 +262,18 @@ def _run(query: StreamingQuery) -> None:
         raise query.exception()
 
 
-def _rating_tables(spark: SparkSession, data_dir: str) -> str:
+def _clean_ratings_table(spark: SparkSession, data_dir: str) -> str:
     folder = job_folder(spark, "rating-stream")
-    events = _replayed_events(spark, data_dir, folder)
-    _run(keep_rating_tables(events, f"{folder}/clean", f"{folder}/movie_deltas", f"{folder}/checkpoint"))
-    return folder
+    _run(keep_clean_ratings(_replayed_events(spark, data_dir, folder), f"{folder}/clean", f"{folder}/checkpoint"))
+    return f"{folder}/clean"
 
 
 def run_streaming_clean_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    folder = _rating_tables(spark, data_dir)
-    return read_keyed_log(spark, f"{folder}/clean", KEYS).select(*KEYS, "rating", "n_events")
+    return read_keyed_log(spark, _clean_ratings_table(spark, data_dir), KEYS).select(*KEYS, "rating", "n_events")
 
 
 def run_streaming_movie_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    folder = _rating_tables(spark, data_dir)
-    return movie_rating_stats(spark, f"{folder}/movie_deltas")
+    return movie_rating_stats(spark, _clean_ratings_table(spark, data_dir))
 
 
 def run_streaming_viewer_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -238,23 +283,34 @@ def run_streaming_viewer_baskets(spark: SparkSession, data_dir: str) -> DataFram
     return read_keyed_log(spark, f"{folder}/baskets", ["basket_id"])
 
 
+def _support(spark: SparkSession, data_dir: str) -> int:
+    """2% of all viewers, at least 2."""
+    return support_for(tables.movie_ratings(spark, data_dir).select("user_id").distinct().count())
+
+
 def run_streaming_frequent_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Movies whose distinct viewers reach 2% of all viewers (at least 2)."""
-    from orchard.plans.itemsets import support_for
-
     folder = job_folder(spark, "support-stream")
-    events = _replayed_events(spark, data_dir, folder)
-    _run(keep_movie_support(events, f"{folder}/support", f"{folder}/checkpoint"))
-    n_viewers = bk.baskets_by_user(bk.interactions(tables.movie_ratings(spark, data_dir))).count()
+    _run(keep_movie_support(_replayed_events(spark, data_dir, folder), f"{folder}/support", f"{folder}/checkpoint"))
     supports = read_keyed_log(spark, f"{folder}/support", ["item"])
-    return supports.filter(F.col("support") >= support_for(n_viewers))
+    return supports.filter(F.col("support") >= _support(spark, data_dir))
+
+
+def run_approx_frequent_movies_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As :func:`run_streaming_frequent_movies`, from estimates in bounded memory per movie."""
+    folder = job_folder(spark, "estimate-stream")
+    _run(keep_estimated_support(_replayed_events(spark, data_dir, folder), f"{folder}/support", f"{folder}/checkpoint"))
+    return estimated_frequent_movies(spark, f"{folder}/support", _support(spark, data_dir))
 
 
 def run_streaming_daily_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = job_folder(spark, "daily-stream")
-    events = _replayed_events(spark, data_dir, folder)
-    _run(keep_daily_ratings(events, f"{folder}/daily", f"{folder}/checkpoint"))
-    return daily_ratings(spark, f"{folder}/daily").drop("closed")
+    _run(keep_daily_ratings(_replayed_events(spark, data_dir, folder), folder, f"{folder}/checkpoint"))
+    return daily_ratings(spark, folder)
+
+
+def run_late_rows_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return late_rows_by_window(tables.movie_ratings(spark, data_dir))
 
 
 def run_streaming_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,3 +25,11 @@ SELECT user_id, movie_id, rating, rated_at, loaded_at,
 FROM ({_DISTINCT})
 WHERE rated_at IS NULL OR {_DELAY} > 86400000000
 """
+
+# The shortest of 2, 4, 8, ... days that covers a delay, found by trying them all.
+LATE_ROWS_DAILY_SUMMARY_SQL = f"""
+SELECT CAST(date_trunc('day', loaded_at AT TIME ZONE 'UTC') AS DATE) AS load_day, window_days, count(*) AS n_rows
+FROM (SELECT loaded_at, (SELECT min(CAST(pow(2, i) AS BIGINT)) FROM range(1, 25) r(i) WHERE {_DELAY} <= CAST(pow(2, i) AS BIGINT) * 86400000000) AS window_days
+      FROM ({_DISTINCT}) WHERE {_DELAY} > 86400000000)
+GROUP BY 1, 2
+"""

@@ -72,7 +72,7 @@ def test_larger_tables(spark, sf001, plan, name):
     _run(spark, plan, name, sf001)
 
 
-@pytest.mark.parametrize("name", ["streaming_movie_rating_stats", "streaming_daily_ratings", "streaming_late_rows"])
+@pytest.mark.parametrize("name", ["streaming_movie_rating_stats", "streaming_daily_ratings", "streaming_late_rows", "late_rows_daily_summary"])
 def test_streaming_final_tables(spark, sf0001, name):
     from orchard.streaming import jobs, jobs_sql
 
@@ -80,9 +80,16 @@ def test_streaming_final_tables(spark, sf0001, name):
     assert_same_rows(df, getattr(jobs_sql, f"{name.upper()}_SQL"), sf0001)
 
 
-@pytest.mark.parametrize("name", ["streaming_movie_rating_stats", "streaming_daily_ratings", "streaming_late_rows"])
+@pytest.mark.parametrize("name", ["streaming_movie_rating_stats", "streaming_daily_ratings", "streaming_late_rows", "late_rows_daily_summary"])
 def test_streaming_final_tables_on_odd_rows(spark, odd, name):
     from orchard.streaming import jobs, jobs_sql
 
     df = getattr(jobs, f"run_{name}")(spark, odd)
     assert_same_rows(df, getattr(jobs_sql, f"{name.upper()}_SQL"), odd)
+
+
+def test_streamed_movie_support(spark, sf0001):
+    from orchard.plans.itemsets_sql import FREQUENT_ITEMS_SQL
+    from orchard.streaming import jobs
+
+    assert_same_rows(jobs.run_streaming_frequent_movies(spark, sf0001), FREQUENT_ITEMS_SQL, sf0001)

@@ -1,12 +1,13 @@
 """Streaming jobs restart from their checkpoint without loss or double counting."""
 
 import datetime as dt
+import os
 
 from pyspark.sql import functions as F
 
 from oracle import _norm
 from orchard.operators import ratings as rt
-from orchard.sources.tables import MOVIE_RATINGS
+from orchard.sources.tables import MOVIE_RATINGS, read_table
 from orchard.streaming import jobs
 
 
@@ -35,7 +36,7 @@ def test_restart_keeps_tables_exact(spark, scratch):
 
     _events(spark, first).coalesce(1).write.parquet(landing)
     for run in range(2):
-        jobs._run(jobs.keep_rating_tables(stream(), f"{scratch}/clean", f"{scratch}/deltas", f"{scratch}/ck_r"))
+        jobs._run(jobs.keep_clean_ratings(stream(), f"{scratch}/clean", f"{scratch}/ck_r"))
         jobs._run(jobs.keep_viewer_baskets(stream(), f"{scratch}/baskets", f"{scratch}/ck_b"))
         jobs._run(jobs.keep_late_rows(stream(), f"{scratch}/late", f"{scratch}/ck_l"))
         if run == 0:
@@ -46,7 +47,7 @@ def test_restart_keeps_tables_exact(spark, scratch):
     cols = ["user_id", "movie_id", "rating", "n_events"]
     assert _rows(clean, cols) == _rows(rt.clean_ratings(everything), cols)
 
-    stats = _rows(jobs.movie_rating_stats(spark, f"{scratch}/deltas"), ["movie_id", "n_viewers", "mean_rating"])
+    stats = _rows(jobs.movie_rating_stats(spark, f"{scratch}/clean"), ["movie_id", "n_viewers", "mean_rating"])
     expected = rt.clean_ratings(everything).groupBy("movie_id").agg(
         F.count(F.lit(1)).alias("n_viewers"), F.avg("rating").alias("mean_rating")
     )
@@ -70,9 +71,55 @@ def test_an_old_file_after_newer_ones_counts_in_full(spark, scratch):
     for rows in files:
         _events(spark, rows).coalesce(1).write.mode("append").parquet(landing)
         jobs._run(jobs.keep_daily_ratings(stream(), f"{scratch}/daily", f"{scratch}/ck_d"))
-        jobs._run(jobs.keep_late_rows(stream(), f"{scratch}/late", f"{scratch}/ck_l"))
-    got = _rows(jobs.daily_ratings(spark, f"{scratch}/daily"), ["day", "n_rows", "mean_rating", "closed"])
     at = lambda n: (t0 + n * day).date()
-    assert got == [(at(0), 1, 5.0, True), (at(40), 2, 2.5, True), (at(60), 1, 4.0, True), (at(80), 1, 4.0, False)]
-    late = _rows(spark.read.parquet(f"{scratch}/late"), ["user_id", "reason"])
+    days = [(at(0), 1, 5.0), (at(40), 2, 2.5), (at(60), 1, 4.0), (at(80), 1, 4.0)]
+    assert _rows(jobs.daily_ratings(spark, f"{scratch}/daily"), ["day", "n_rows", "mean_rating"]) == days
+    # The last day is still open.
+    assert _rows(jobs.closed_days(spark, f"{scratch}/daily"), ["day", "n_rows", "mean_rating"]) == days[:3]
+    late = _rows(spark.read.parquet(f"{scratch}/daily/late"), ["user_id", "reason"])
     assert late == [(2, "no_event_time")] * 3 + [(4, "late")]
+
+
+def test_days_close_at_the_same_time_in_every_time_zone(spark, scratch):
+    t0 = dt.datetime(2021, 3, 1, 12, 0, 0)
+    # Made-up events; the second is loaded exactly a day after the end of the first one's day.
+    events = _events(spark, [(1, 1, 4.0, t0, t0), (2, 1, 4.0, t0 + dt.timedelta(days=1.5), t0 + dt.timedelta(days=1.5))])
+    events.coalesce(1).write.parquet(f"{scratch}/landing")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        stream = spark.readStream.schema(MOVIE_RATINGS).parquet(f"{scratch}/landing")
+        jobs._run(jobs.keep_daily_ratings(stream, f"{scratch}/daily", f"{scratch}/ck"))
+        assert [r["day"] for r in jobs.closed_days(spark, f"{scratch}/daily").collect()] == [t0.date()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_a_replayed_batch_changes_nothing(spark, scratch):
+    t0 = dt.datetime(2021, 3, 1, 12, 0, 0)
+    # Made-up events in two batches, and a crash before the second one is committed.
+    for i in range(2):
+        rows = [(u, 1, float(u), t0 + dt.timedelta(days=i), t0 + dt.timedelta(days=i, hours=u * 20)) for u in range(4)]
+        _events(spark, rows).coalesce(1).write.mode("append").parquet(f"{scratch}/landing")
+        stream = spark.readStream.schema(MOVIE_RATINGS).parquet(f"{scratch}/landing")
+        jobs._run(jobs.keep_daily_ratings(stream, f"{scratch}/daily", f"{scratch}/ck"))
+    tables = lambda: [_rows(t, t.columns) for t in (jobs.daily_ratings(spark, f"{scratch}/daily"), spark.read.parquet(f"{scratch}/daily/late").drop("batch_id"))]
+    before = tables()
+    for name in ("1", ".1.crc"):
+        os.remove(f"{scratch}/ck/commits/{name}")
+    jobs._run(jobs.keep_daily_ratings(stream, f"{scratch}/daily", f"{scratch}/ck"))
+    assert tables() == before and [r[1] for r in before[0]] == [2, 2]
+
+
+def test_estimated_supports_keep_their_bounds_over_a_restart(spark, scratch, sf001):
+    ratings = read_table(spark, sf001, "movie_ratings")
+    # The second upload repeats viewers of the first.
+    for part in (ratings.where("user_id % 3 < 2"), ratings.where("user_id % 3 > 0")):
+        part.coalesce(2).write.mode("append").parquet(f"{scratch}/landing")
+        stream = spark.readStream.schema(MOVIE_RATINGS).parquet(f"{scratch}/landing")
+        jobs._run(jobs.keep_estimated_support(stream, f"{scratch}/support", f"{scratch}/ck"))
+    true = {r[0]: r[1] for r in ratings.groupBy("movie_id").agg(F.count_distinct("user_id")).collect()}
+    slack = 0.001 * ratings.select("user_id").distinct().count()
+    got = {r["item"]: r["est_support"] for r in jobs.estimated_frequent_movies(spark, f"{scratch}/support", 40).collect()}
+    assert got and {m for m, n in true.items() if n >= 40} <= set(got)
+    assert all(true[m] >= 40 - slack and abs(true[m] - n) <= slack for m, n in got.items())
