@@ -8,12 +8,15 @@ Merging is sequential, so it runs in one task (:mod:`orchard.functions.linkage`)
 weighted summaries of points.  ``agglomerate`` is exact at any size: only equal
 points share a summary, and its time grows with the square of the distinct
 vectors.  ``agglomerate_summarized`` merges at most ``MAX_SUMMARIES`` summaries,
-however many points there are; k-means groups close vectors first.
+however many points there are; k-means groups close vectors first.  It can also
+cluster many groups side by side, one merge task each; a grid fitted to each
+group then takes the place of k-means, as one pass serves all groups.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
@@ -31,6 +34,8 @@ from orchard.sources.tables import SPECIMEN_FEATURES
 # Most summaries that the merge task gets in summarised clustering.
 MAX_SUMMARIES = 2000
 KMEANS_SEED = 7
+# Cells an axis that a group's grid may have.
+GRID_CELLS = [1, 2, 3, 4, 5, 6, 8, 10, 12, 14, 16, 20, 24, 32, 48, 64, 128, 256, 1024]
 
 
 def specimen_points(specimens: DataFrame) -> DataFrame:
@@ -166,10 +171,10 @@ def merge_clusters(points: DataFrame, assignments: DataFrame | None = None) -> D
 # Agglomeration
 # ---------------------------------------------------------------------------
 
-def _merge(summaries: DataFrame, k: int) -> DataFrame:
-    """Merge weighted summaries down to ``k``; returns ``(summary_id, cluster_id)``.
+def _merge(summaries: DataFrame, k: int, by: Sequence[str] = ()) -> DataFrame:
+    """Merge each group's weighted summaries down to ``k``; returns ``(summary_id, cluster_id)``.
 
-    One task holds all summaries; its memory grows with their number, not with their pairs.
+    One task holds all summaries of a group; its memory grows with their number, not with their pairs.
     """
 
     def merge(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -178,7 +183,28 @@ def _merge(summaries: DataFrame, k: int) -> DataFrame:
         labels, _ = centroid_linkage(ids, pdf["weight"].to_numpy(np.float64), np.stack(pdf["sums"].to_numpy()), k)
         return pd.DataFrame({"summary_id": ids, "cluster_id": labels})
 
-    return summaries.withColumn("_all", F.lit(0)).groupBy("_all").applyInPandas(merge, "summary_id bigint, cluster_id bigint")
+    return summaries.withColumn("_all", F.lit(0)).groupBy("_all", *by).applyInPandas(merge, "summary_id bigint, cluster_id bigint")
+
+
+def _grid_summaries(points: DataFrame, by: Sequence[str], dims: int, max_summaries: int) -> DataFrame:
+    """As :func:`_summarized_vectors` for every group of ``by``, with at most ``max_summaries`` summaries in each.
+
+    A group with more distinct vectors gets a grid over its own range, the finest whose occupied cells are few enough.
+    """
+    vectors = points.groupBy(*by, "features").agg(F.min("point_id").alias("first_id"), F.count(F.lit(1)).alias("weight"))
+    vectors = vectors.persist(StorageLevel.MEMORY_AND_DISK)
+    edge = lambda of: F.array(*[of(F.col("features")[i]) for i in range(dims)])
+    ranges = vectors.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"), edge(F.min).alias("_low"), edge(F.max).alias("_high"))
+    large = vectors.join(ranges.where(F.col("_n") > max_summaries), list(by))
+    axis = lambda i: F.coalesce(F.try_divide(F.col("features")[i] - F.col("_low")[i], F.col("_high")[i] - F.col("_low")[i]), F.lit(0.0))
+    cell = F.array(*[F.least(F.floor(axis(i) * F.col("_cells")), F.col("_cells") - 1).cast("int") for i in range(dims)])
+    tried = large.withColumn("_cells", F.explode(F.array(*[F.lit(c) for c in GRID_CELLS]))).select(*by, "_cells", cell.alias("_cell")).distinct()
+    occupied = tried.groupBy(*by, "_cells").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") <= max_summaries)
+    finest = occupied.groupBy(*by).agg(F.max("_cells").alias("_cells"))
+    placed = large.join(finest, list(by)).select(*by, "features", "first_id", "weight", cell.alias("_cell"))
+    names = placed.groupBy(*by, "_cell").agg(F.min("first_id").alias("summary_id"))
+    small = vectors.join(ranges.where(F.col("_n") <= max_summaries).select(*by), list(by)).withColumn("summary_id", F.col("first_id"))
+    return small.unionByName(placed.join(names, [*by, "_cell"]).drop("_cell"))
 
 
 def _summarized_vectors(points: DataFrame, max_summaries: int | None) -> DataFrame:
@@ -201,29 +227,34 @@ def _summarized_vectors(points: DataFrame, max_summaries: int | None) -> DataFra
     return near.join(names, "_near").drop("_near")
 
 
-def _clustered(points: DataFrame, k: int, max_summaries: int | None) -> DataFrame:
+def _clustered(points: DataFrame, k: int, max_summaries: int | None, by: Sequence[str] = ()) -> DataFrame:
     if not isinstance(k, int) or k < 1:
         raise ValueError(f"k must be an integer >= 1, got {k!r}")
     first = points.select("features").first()
     if first is None:
         return points.sparkSession.createDataFrame([], "point_id bigint, summary_id bigint, cluster_id bigint")
-    vectors = _summarized_vectors(points, max_summaries)
-    sums = [F.sum(F.col("features")[i] * F.col("weight")) for i in range(len(first["features"]))]
-    summaries = vectors.groupBy("summary_id").agg(F.sum("weight").alias("weight"), F.array(*sums).alias("sums"))
-    clusters = vectors.select("features", "summary_id").join(_merge(summaries, k), "summary_id")
-    return points.select("point_id", "features").join(clusters, "features").select("point_id", "summary_id", "cluster_id")
+    dims = len(first["features"])
+    vectors = _grid_summaries(points, by, dims, max_summaries) if by else _summarized_vectors(points, max_summaries)
+    sums = [F.sum(F.col("features")[i] * F.col("weight")) for i in range(dims)]
+    summaries = vectors.groupBy(*by, "summary_id").agg(F.sum("weight").alias("weight"), F.array(*sums).alias("sums"))
+    clusters = vectors.select(*by, "features", "summary_id").join(_merge(summaries, k, by), "summary_id")
+    return points.select(*by, "point_id", "features").join(clusters, [*by, "features"]).select(*by, "point_id", "summary_id", "cluster_id")
 
 
-def agglomerate_summarized(points: DataFrame, k: int, max_summaries: int = MAX_SUMMARIES) -> DataFrame:
+def agglomerate_summarized(points: DataFrame, k: int, max_summaries: int = MAX_SUMMARIES, by: Sequence[str] = ()) -> DataFrame:
     """Approximate centroid linkage for any size, down to ``min(k, distinct vectors)`` clusters.
 
     Points with equal features share a cluster.  If there are more than ``max_summaries`` distinct vectors,
     close ones are summarised first and the summaries are merged, so clusters can differ from :func:`agglomerate`.
     Returns ``(point_id, summary_id, cluster_id)``, where ids are smallest member point ids.
+
+    With ``by``, the points of every group of these columns are clustered on their own, all groups in the same pass, and
+    the columns are returned too.  The numbers of clusters and summaries hold for each group.  Points with a null in
+    ``by`` are left out.
     """
     if isinstance(k, int) and max_summaries < k:
         raise ValueError("max_summaries must be at least k")
-    return _clustered(points, k, max_summaries)
+    return _clustered(points, k, max_summaries, by)
 
 
 def agglomerate(points: DataFrame, k: int) -> DataFrame:

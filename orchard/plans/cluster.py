@@ -11,12 +11,14 @@ from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orchard.operators import cluster as cl
 from orchard.session import job_folder
 from orchard.sources import landed, tables
 
 CLUSTERS_K = 5
+VARIETIES_K = 3
 SUMMARIES_FOR_SCALE = 200
 
 # Takes points and a number of clusters: cl.agglomerate is exact, cl.agglomerate_summarized scales.
@@ -127,3 +129,21 @@ def run_summarized_clustering_job(spark: SparkSession, data_dir: str) -> DataFra
 
 def run_summarized_cluster_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return _job(spark, data_dir, cl.agglomerate_summarized).lines()
+
+
+def species_varieties_job(points: DataFrame, k: int, varieties_path: str) -> DataFrame:
+    """Split the points of every label into ``k`` varieties and write a table that describes each by its mean measurements.
+
+    Returns ``point_id, label, cluster_id``.  The written table has one row per cluster: ``label, cluster_id, n_points``
+    and the mean of every measurement.
+    """
+    pts = points.select("point_id", "features", "label").persist(StorageLevel.MEMORY_AND_DISK)
+    assigned = cl.agglomerate_summarized(pts, k, by=["label"]).select("point_id", "label", "cluster_id").persist(StorageLevel.MEMORY_AND_DISK)
+    means = [F.avg(F.col("features")[i]).alias(name) for i, name in enumerate(tables.SPECIMEN_FEATURES)]
+    described = assigned.join(pts.select("point_id", "features"), "point_id").groupBy("label", "cluster_id").agg(F.count(F.lit(1)).alias("n_points"), *means)
+    described.write.mode("overwrite").parquet(varieties_path)
+    return assigned
+
+
+def run_species_varieties_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return species_varieties_job(points(spark, data_dir), VARIETIES_K, f"{job_folder(spark, 'varieties')}/varieties")
