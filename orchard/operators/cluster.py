@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark import StorageLevel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orchard.functions.linkage import DIGITS, centroid_linkage
@@ -274,6 +274,62 @@ def agglomerate(points: DataFrame, k: int) -> DataFrame:
     )
 
 
+def _merge_to_all(summaries: DataFrame, k_max: int) -> DataFrame:
+    """``summary_id, clusters``: each summary's cluster when there are 1, 2, ... up to ``k_max`` clusters."""
+
+    def merge(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("summary_id")
+        ids, weights, sums = pdf["summary_id"].to_numpy(np.int64), pdf["weight"].to_numpy(np.float64), np.stack(pdf["sums"].to_numpy())
+        last, _ = centroid_linkage(ids, weights, sums, k_max)
+        # Merging goes on from the last clusters as from any summaries, so fewer clusters come from them alone.
+        names, at = np.unique(last, return_inverse=True)
+        weights, sums = np.bincount(at, weights), np.stack([np.bincount(at, column) for column in sums.T], axis=1)
+        steps = [centroid_linkage(names, weights, sums, k)[0][at] for k in range(1, len(names) + 1)]
+        return pd.DataFrame({"summary_id": ids, "clusters": list(np.stack(steps, axis=1))})
+
+    return summaries.withColumn("_all", F.lit(0)).groupBy("_all").applyInPandas(merge, "summary_id bigint, clusters array<bigint>")
+
+
+def compare_cluster_counts(points: DataFrame, k_max: int, max_summaries: int = MAX_SUMMARIES) -> DataFrame:
+    """Spread and misassigned points of every number of clusters from 1 to ``k_max``, from one run of merging.
+
+    Clusters are those of :func:`agglomerate_summarized`.  Returns ``k, spread, n_wrong, variance_ratio, chosen``:
+    ``spread`` sums the squared distances to the clusters' centroids, ``n_wrong`` counts the points whose label isn't
+    their cluster's most frequent, and ``variance_ratio`` compares the spread between clusters with that within them.
+    The greatest ratio is chosen, ties to fewer clusters.
+    """
+    if not isinstance(k_max, int) or k_max < 2:
+        raise ValueError(f"k_max must be an integer >= 2, got {k_max!r}")
+    if max_summaries < k_max:
+        raise ValueError("max_summaries must be at least k_max")
+    first = points.select("features").first()
+    if first is None:
+        return points.sparkSession.createDataFrame([], "k int, spread double, n_wrong bigint, variance_ratio double, chosen boolean")
+    dims = len(first["features"])
+    vectors = _summarized_vectors(points, max_summaries)
+    sums = [F.sum(F.col("features")[i] * F.col("weight")) for i in range(dims)]
+    merged = _merge_to_all(vectors.groupBy("summary_id").agg(F.sum("weight").alias("weight"), F.array(*sums).alias("sums")), k_max)
+    labelled = points.groupBy("features", "label").agg(F.count(F.lit(1)).alias("n"))
+    placed = labelled.join(vectors.select("features", "summary_id"), "features").join(merged, "summary_id").select(
+        "features", "label", "n", F.posexplode("clusters").alias("step", "cluster_id")
+    ).persist(StorageLevel.MEMORY_AND_DISK)
+
+    keys = ["step", "cluster_id"]
+    total = F.sum("n")
+    centres = placed.groupBy(*keys).agg(F.array(*[F.sum(F.col("features")[i] * F.col("n")) / total for i in range(dims)]).alias("_centre"))
+    # At most k_max rows for each of k_max steps.
+    spread = placed.join(F.broadcast(centres), keys).groupBy("step").agg(
+        F.round(F.sum(squared_distance(F.col("features"), F.col("_centre")) * F.col("n")), DIGITS).alias("spread"), total.alias("_points")
+    )
+    most = placed.groupBy(*keys, "label").agg(total.alias("n")).groupBy(*keys).agg((total - F.max("n")).alias("n_wrong"))
+    rows = spread.join(most.groupBy("step").agg(F.sum("n_wrong").alias("n_wrong")), "step").withColumn("k", (F.col("step") + 1).cast("int"))
+    whole = F.max(F.when(F.col("k") == 1, F.col("spread"))).over(Window.partitionBy())
+    ratio = ((whole - F.col("spread")) / (F.col("k") - 1)) / (F.col("spread") / (F.col("_points") - F.col("k")))
+    rated = rows.withColumn("variance_ratio", F.when((F.col("k") > 1) & (F.col("spread") > 0), ratio))
+    best = F.row_number().over(Window.orderBy(F.desc_nulls_last("variance_ratio"), "k")) == 1
+    return rated.select("k", "spread", "n_wrong", "variance_ratio", best.alias("chosen"))
+
+
 # ---------------------------------------------------------------------------
 # Labels and evaluation
 # ---------------------------------------------------------------------------

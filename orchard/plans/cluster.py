@@ -19,6 +19,7 @@ from orchard.sources import landed, tables
 
 CLUSTERS_K = 5
 VARIETIES_K = 3
+MOST_CLUSTERS = 10
 SUMMARIES_FOR_SCALE = 200
 
 # Takes points and a number of clusters: cl.agglomerate is exact, cl.agglomerate_summarized scales.
@@ -147,3 +148,8 @@ def species_varieties_job(points: DataFrame, k: int, varieties_path: str) -> Dat
 
 def run_species_varieties_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return species_varieties_job(points(spark, data_dir), VARIETIES_K, f"{job_folder(spark, 'varieties')}/varieties")
+
+
+def run_cluster_count_tuning_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spread and misassigned specimens for one to ten clusters, to choose their number."""
+    return cl.compare_cluster_counts(points(spark, data_dir), MOST_CLUSTERS)

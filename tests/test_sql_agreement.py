@@ -27,7 +27,7 @@ PLANS = {
         "recommender_comparison_job", "segment_error_report", "cold_start_coverage",
         "item_cf_in_sample_scores", "item_cf_neighbor_coverage",
     ],
-    "rules": ["movie_association_rules", "basket_recommendation_job"],
+    "rules": ["movie_association_rules", "basket_recommendation_job", "movie_sequences_job", "new_viewer_recommendations_job"],
     "cluster": ["pair_distances", "closest_pair", "merge_clusters"],
 }
 

@@ -57,3 +57,25 @@ def test_varieties_are_described(spark, scratch, sf0001):
     assert described.groupBy().sum("n_points").first()[0] == assigned.count()
     with pytest.raises(ValueError):
         species_varieties_job(points(spark, sf0001), 0, f"{scratch}/varieties")
+
+
+def test_cluster_counts_match_separate_runs(spark, rows):
+    table = spark.createDataFrame([r for r in rows if r[2]], SCHEMA)
+    labels = {r[0]: r[2] for r in rows if r[2]}
+    got = {r["k"]: r for r in cl.compare_cluster_counts(table, 4).collect()}
+    assert sorted(got) == [1, 2, 3, 4] and got[1]["variance_ratio"] is None
+    for k, row in got.items():
+        clusters = {r["point_id"]: r["cluster_id"] for r in cl.agglomerate_summarized(table, k).collect()}
+        assert row["spread"] == pytest.approx(_spread([r for r in rows if r[2]], clusters))
+        groups = {}
+        for p, c in clusters.items():
+            groups.setdefault(c, []).append(labels[p])
+        assert row["n_wrong"] == sum(len(g) - max(g.count(x) for x in set(g)) for g in groups.values())
+    assert [k for k, r in got.items() if r["chosen"]] == [max((2, 3, 4), key=lambda k: got[k]["variance_ratio"])]
+
+
+def test_cluster_counts_of_few_points(spark):
+    table = spark.createDataFrame([(1, [0.0], "a"), (2, [0.0], "b"), (3, [4.0], "a")], SCHEMA)
+    got = sorted(tuple(r) for r in cl.compare_cluster_counts(table, 5).collect())
+    assert [r[:3] for r in got] == [(1, pytest.approx(32 / 3), 1), (2, 0.0, 1)] and got[0][4]
+    assert not cl.compare_cluster_counts(table.where("point_id < 0"), 5).collect()
