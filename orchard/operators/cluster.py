@@ -38,19 +38,20 @@ KMEANS_SEED = 7
 GRID_CELLS = [1, 2, 3, 4, 5, 6, 8, 10, 12, 14, 16, 20, 24, 32, 48, 64, 128, 256, 1024]
 
 
-def specimen_points(specimens: DataFrame) -> DataFrame:
-    """Specimens with all four measurements and a species as labelled points.
-
-    The label is the species without surrounding white space, case kept.
-    """
-    complete = specimens.dropna(subset=[*SPECIMEN_FEATURES, "species"])
-    return complete.select(
+def measured_points(specimens: DataFrame) -> DataFrame:
+    """Specimens with all four measurements as points; the label is the species without surrounding white space, or null."""
+    return specimens.dropna(subset=SPECIMEN_FEATURES).select(
         F.col("specimen_id").alias("point_id"),
         F.array(*[F.col(c) for c in SPECIMEN_FEATURES]).alias("features"),
         trimmed(F.col("species")).alias("label"),
     )
 
 
+def specimen_points(specimens: DataFrame) -> DataFrame:
+    """The measured specimens whose species is known."""
+    return measured_points(specimens.dropna(subset=["species"]))
+
+
 def squared_distance(a: Column, b: Column) -> Column:
     """Squared Euclidean distance of two equal-length double arrays."""
     diffs = F.zip_with(a, b, lambda x, y: (x - y) * (x - y))

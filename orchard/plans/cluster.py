@@ -1,4 +1,4 @@
-"""Clustering jobs over the stored ``specimens`` table.
+"""Clustering and identification jobs over the stored ``specimens`` table.
 
 Points are the specimens with all four measurements and a species; a point's
 id is its specimen id and its label the trimmed species name.
@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orchard.operators import cluster as cl
+from orchard.operators.neighbors import label_by_neighbors
 from orchard.session import job_folder
 from orchard.sources import landed, tables
 
@@ -153,3 +154,21 @@ def run_species_varieties_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_cluster_count_tuning_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spread and misassigned specimens for one to ten clusters, to choose their number."""
     return cl.compare_cluster_counts(points(spark, data_dir), MOST_CLUSTERS)
+
+
+@dataclass
+class Identification:
+    """Every specimen's predicted species, and how many labelled ones got another than their own."""
+
+    specimens: DataFrame
+    n_doubtful: int
+
+
+def species_identification_job(specimens: DataFrame, k: int = 10) -> Identification:
+    """Name the species of all measured specimens, labelled or not, from their ``k`` nearest labelled neighbours."""
+    found = label_by_neighbors(cl.measured_points(specimens), k).persist(StorageLevel.MEMORY_AND_DISK)
+    return Identification(found, found.where("label <> predicted_label").count())
+
+
+def run_species_identification_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return species_identification_job(tables.specimens(spark, data_dir)).specimens

@@ -31,3 +31,14 @@ SELECT min(point_id) AS cluster_id, count(*) AS size,
        [avg(features[1]), avg(features[2]), avg(features[3]), avg(features[4])] AS centroid
 FROM P GROUP BY features
 """
+
+SPECIES_IDENTIFICATION_JOB_SQL = """
+WITH P AS (SELECT specimen_id AS id, trim(species) AS label, sepal_length AS a, sepal_width AS b, petal_length AS c, petal_width AS d
+           FROM specimens WHERE sepal_length + sepal_width + petal_length + petal_width IS NOT NULL),
+N AS (SELECT p.id, p.label, q.label AS other FROM P p JOIN P q ON q.id <> p.id AND q.label IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY p.id
+                                 ORDER BY round((p.a - q.a) ** 2 + (p.b - q.b) ** 2 + (p.c - q.c) ** 2 + (p.d - q.d) ** 2, 9), q.id) <= 10),
+V AS (SELECT id, label, other, count(*) AS n FROM N GROUP BY ALL)
+SELECT id AS point_id, label, other AS predicted_label, CAST(n AS INTEGER) AS votes
+FROM V QUALIFY row_number() OVER (PARTITION BY id ORDER BY n DESC, other) = 1
+"""

@@ -177,6 +177,14 @@ def _summed_days(changes: DataFrame) -> DataFrame:
     return days.select("day", "n_rows", "n_rated", F.try_divide("_sum", "n_rated").alias("mean_rating"))
 
 
+def _clock(spark: SparkSession, folder: str, batch_id: int) -> tuple[int, int]:
+    """The latest load time seen before a batch and with it, in microseconds since 1970."""
+    clocks = spark.read.parquet(f"{folder}/clock").where(F.col("batch_id") <= batch_id)
+    latest = clocks.agg(F.max(F.when(F.col("batch_id") < batch_id, F.col("now"))), F.max("now")).first()
+    before, now = (t if t is not None else -(1 << 63) for t in latest)
+    return before, now
+
+
 def keep_daily_ratings(events: DataFrame, folder: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Maintain the daily counts of on-time rows, and send all other rows to a side output.
 
@@ -202,9 +210,7 @@ def keep_daily_ratings(events: DataFrame, folder: str, checkpoint: str, trigger:
         _write_batch(batch.agg(F.max(F.unix_micros("loaded_at")).alias("now")), f"{folder}/clock", batch_id)
         batch.unpersist()
 
-        clocks = spark.read.parquet(f"{folder}/clock").where(F.col("batch_id") <= batch_id)
-        latest = clocks.agg(F.max(F.when(F.col("batch_id") < batch_id, F.col("now"))), F.max("now")).first()
-        before, now = (t if t is not None else -(1 << 63) for t in latest)
+        before, now = _clock(spark, folder, batch_id)
         changes = spark.read.parquet(f"{folder}/changes").where(F.col("batch_id") <= batch_id)
         touched = F.max(F.col("batch_id") == batch_id).over(Window.partitionBy("day"))
         end = _day_end(F.col("day"))
@@ -224,6 +230,52 @@ def closed_days(spark: SparkSession, folder: str) -> DataFrame:
     return read_keyed_log(spark, f"{folder}/closed", ["day"])
 
 
+def _week(ts: Column) -> Column:
+    """The Monday of the UTC week."""
+    return F.trunc(_utc_day(ts), "week")
+
+
+def _trending(changes: DataFrame, n: int) -> DataFrame:
+    """Per week, the ``n`` movies whose viewers rose most since the week before."""
+    weeks = changes.groupBy("week_start", "movie_id").agg(F.sum("n_viewers").alias("n_viewers"))
+    before = weeks.select(F.date_add("week_start", 7).alias("week_start"), "movie_id", F.col("n_viewers").alias("_before"))
+    risen = weeks.join(before, ["week_start", "movie_id"], "left").withColumn("rise", F.col("n_viewers") - F.coalesce("_before", F.lit(0)))
+    order = Window.partitionBy("week_start").orderBy(F.desc("rise"), "movie_id")
+    ranked = risen.where("rise > 0").withColumn("rank", F.row_number().over(order).cast("int")).where(F.col("rank") <= n)
+    return ranked.select("week_start", "movie_id", "n_viewers", "rise", "rank")
+
+
+def keep_trending_movies(events: DataFrame, folder: str, checkpoint: str, n: int = 10, trigger: dict | None = None) -> StreamingQuery:
+    """Maintain the weekly number of distinct on-time viewers per movie, and list the risers of each week when it closes.
+
+    Below ``folder``, ``changes`` holds what each batch adds, ``clock`` the latest load time of each batch and ``closed`` a
+    week's list, written once rows loaded a day after its end have been seen.  The state holds one small row for each
+    week, movie and viewer.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        batch.persist()
+        added = batch.groupBy("week_start", "movie_id").agg(F.count(F.lit(1)).alias("n_viewers"))
+        _write_batch(added, f"{folder}/changes", batch_id)
+        _write_batch(batch.agg(F.max(F.unix_micros("loaded_at")).alias("now")), f"{folder}/clock", batch_id)
+        batch.unpersist()
+        before, now = _clock(spark, folder, batch_id)
+        changes = spark.read.parquet(f"{folder}/changes").where(F.col("batch_id") <= batch_id)
+        end = _day_end(F.date_add("week_start", 6))
+        # The week before a closing one closed earlier, but its counts are needed for the rise.
+        needed = changes.where((_day_end(F.date_add("week_start", 13)) > before) & (end <= now))
+        _write_batch(_trending(needed, n).where((end > before) & (end <= now)), f"{folder}/closed", batch_id)
+
+    viewed = on_time(events).select(_week(F.col("rated_at")).alias("week_start"), *KEYS, "loaded_at")
+    return _start(viewed.dropDuplicates(["week_start", *KEYS]), checkpoint, "append", write, trigger=trigger)
+
+
+def trending_movies(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
+    """The current lists of all weeks, open ones included."""
+    return _trending(spark.read.parquet(f"{folder}/changes"), n)
+
+
 def late_rows_by_window(events: DataFrame) -> DataFrame:
     """Late rows per UTC load day and the shortest window that would have admitted them: ``load_day, window_days, n_rows``.
 
@@ -309,6 +361,12 @@ def run_streaming_daily_ratings(spark: SparkSession, data_dir: str) -> DataFrame
     return daily_ratings(spark, folder)
 
 
+def run_streaming_trending_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    folder = job_folder(spark, "trending-stream")
+    _run(keep_trending_movies(_replayed_events(spark, data_dir, folder), folder, f"{folder}/checkpoint"))
+    return trending_movies(spark, folder)
+
+
 def run_late_rows_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return late_rows_by_window(tables.movie_ratings(spark, data_dir))
 

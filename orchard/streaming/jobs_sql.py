@@ -33,3 +33,13 @@ FROM (SELECT loaded_at, (SELECT min(CAST(pow(2, i) AS BIGINT)) FROM range(1, 25)
       FROM ({_DISTINCT}) WHERE {_DELAY} > 86400000000)
 GROUP BY 1, 2
 """
+
+STREAMING_TRENDING_MOVIES_SQL = f"""
+WITH W AS (
+  SELECT CAST(date_trunc('week', rated_at AT TIME ZONE 'UTC') AS DATE) AS week_start, movie_id, count(DISTINCT user_id) AS n_viewers
+  FROM movie_ratings WHERE {_DELAY} <= 86400000000 GROUP BY 1, 2),
+R AS (SELECT W.*, W.n_viewers - coalesce(b.n_viewers, 0) AS rise
+      FROM W LEFT JOIN W b ON b.movie_id = W.movie_id AND b.week_start = W.week_start - 7)
+SELECT week_start, movie_id, n_viewers, rise, CAST(row_number() OVER (PARTITION BY week_start ORDER BY rise DESC, movie_id) AS INTEGER) AS rank
+FROM R WHERE rise > 0 QUALIFY rank <= 10
+"""

@@ -28,7 +28,7 @@ PLANS = {
         "item_cf_in_sample_scores", "item_cf_neighbor_coverage",
     ],
     "rules": ["movie_association_rules", "basket_recommendation_job", "movie_sequences_job", "new_viewer_recommendations_job"],
-    "cluster": ["pair_distances", "closest_pair", "merge_clusters"],
+    "cluster": ["pair_distances", "closest_pair", "merge_clusters", "species_identification_job"],
 }
 
 CASES = [(plan, name) for plan, names in PLANS.items() for name in names]
@@ -72,7 +72,7 @@ def test_larger_tables(spark, sf001, plan, name):
     _run(spark, plan, name, sf001)
 
 
-@pytest.mark.parametrize("name", ["streaming_movie_rating_stats", "streaming_daily_ratings", "streaming_late_rows", "late_rows_daily_summary"])
+@pytest.mark.parametrize("name", ["streaming_movie_rating_stats", "streaming_daily_ratings", "streaming_late_rows", "late_rows_daily_summary", "streaming_trending_movies"])
 def test_streaming_final_tables(spark, sf0001, name):
     from orchard.streaming import jobs, jobs_sql
 
@@ -80,7 +80,7 @@ def test_streaming_final_tables(spark, sf0001, name):
     assert_same_rows(df, getattr(jobs_sql, f"{name.upper()}_SQL"), sf0001)
 
 
-@pytest.mark.parametrize("name", ["streaming_movie_rating_stats", "streaming_daily_ratings", "streaming_late_rows", "late_rows_daily_summary"])
+@pytest.mark.parametrize("name", ["streaming_movie_rating_stats", "streaming_daily_ratings", "streaming_late_rows", "late_rows_daily_summary", "streaming_trending_movies"])
 def test_streaming_final_tables_on_odd_rows(spark, odd, name):
     from orchard.streaming import jobs, jobs_sql
 

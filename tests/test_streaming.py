@@ -123,3 +123,19 @@ def test_estimated_supports_keep_their_bounds_over_a_restart(spark, scratch, sf0
     got = {r["item"]: r["est_support"] for r in jobs.estimated_frequent_movies(spark, f"{scratch}/support", 40).collect()}
     assert got and {m for m, n in true.items() if n >= 40} <= set(got)
     assert all(true[m] >= 40 - slack and abs(true[m] - n) <= slack for m, n in got.items())
+
+
+def test_each_week_is_listed_when_it_closes(spark, scratch):
+    monday = dt.datetime(2021, 3, 1)
+    # Made-up events: (viewer, movie, day).  Each upload ends with a row that closes the weeks before it.
+    uploads = [[(1, 10, 0), (2, 10, 1), (1, 11, 2), (1, 10, 3), (9, 99, 8)], [(1, 10, 9), (2, 11, 9), (3, 11, 10), (9, 99, 22)]]
+    for rows in uploads:
+        events = [(u, m, 4.0, monday + dt.timedelta(days=d), monday + dt.timedelta(days=d)) for u, m, d in rows]
+        _events(spark, events).coalesce(1).write.mode("append").parquet(f"{scratch}/landing")
+        stream = spark.readStream.schema(MOVIE_RATINGS).parquet(f"{scratch}/landing")
+        jobs._run(jobs.keep_trending_movies(stream, f"{scratch}/weeks", f"{scratch}/ck"))
+    columns = ["week_start", "movie_id", "n_viewers", "rise", "rank"]
+    first, second, last = (monday.date() + dt.timedelta(days=d) for d in (0, 7, 21))
+    closed = [(first, 10, 2, 2, 1), (first, 11, 1, 1, 2), (second, 11, 2, 1, 1), (second, 99, 1, 1, 2)]
+    assert _rows(spark.read.parquet(f"{scratch}/weeks/closed"), columns) == closed
+    assert _rows(jobs.trending_movies(spark, f"{scratch}/weeks"), columns) == [*closed, (last, 99, 1, 1, 1)]
