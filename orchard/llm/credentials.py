@@ -41,6 +41,8 @@ _PHRASE = re.compile(
 _QUOTED = {b'"': re.compile(rb'[^\s"]*'), b"'": re.compile(rb"[^\s']*")}
 _BARE = re.compile(rb"""[^\s"'<>]*""")
 _VALUE_LEAST = 6
+# Guess costs from here on are reported as this or more.
+_COST_MOST = 30.0
 _NAMES = (b"pass", b"pwd", b"secret", b"token", b"api", b"credential", b"bearer")
 _HEX_MARK = bytes(0x68 if chr(b) in "0123456789abcdef" else 0x20 for b in range(256))
 
@@ -184,28 +186,33 @@ def _ranks(words: Sequence[str] | None) -> dict[str, int]:
 def scan_secrets(
     docs: DataFrame, id_column: str = "doc_id", text: str = "text", common_words: Sequence[str] | None = None, least_cost: float = 8.0
 ) -> DataFrame:
-    """List each text's secrets: ``id_column`` and ``secrets``, an array of (kind, start, end).
+    """List each text's secrets: ``id_column`` and ``secrets``, an array of (kind, start, end, cost).
 
-    Offsets count code points; ``end`` is exclusive.  ``least_cost`` is the decimal logarithm of the guesses
+    Offsets count code points; ``end`` is exclusive.  ``cost`` is the guess cost of a value that a credential's name
+    introduces (kinds assign and guess), so that weak and made-up ones can be told from keys; it is null for the others
+    and exact below 30.  ``least_cost`` is the decimal logarithm of the guesses
     from which a value in a loose phrase counts, and ``common_words`` replaces the library's own list.
     Null and empty texts have none, repeated rows stay, and other columns are ignored.
     """
     ranks = _ranks(common_words)
 
+    def cost(value: bytes, s: Secret) -> float | None:
+        return guess_cost(value[s.value_start : s.end].decode(), ranks, _COST_MOST) if s.kind in ("assign", "guess") else None
+
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
+        kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("cost", pa.float64())]))
         for batch in (part for whole in batches for part in slices(whole, "text")):
             rows = []
             for value in batch.column("text").cast(pa.binary()).to_pylist():
                 found = find_secrets(value, ranks, least_cost) if value else []
                 at = _code_points(value, {p for s in found for p in (s.start, s.end)}) if found else {}
-                rows.append([{"kind": s.kind, "start": at[s.start], "end": at[s.end]} for s in found])
+                rows.append([{"kind": s.kind, "start": at[s.start], "end": at[s.end], "cost": cost(value, s)} for s in found])
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(rows, kind)], names=["id", "secrets"])
 
     kind = docs.schema[id_column].dataType.simpleString()
     return (
         docs.select(F.col(id_column).alias("id"), F.col(text).alias("text"))
-        .mapInArrow(scan, f"id {kind}, secrets array<struct<kind: string, start: long, end: long>>")
+        .mapInArrow(scan, f"id {kind}, secrets array<struct<kind: string, start: long, end: long, cost: double>>")
         .withColumnRenamed("id", id_column)
     )
 
@@ -237,7 +244,7 @@ def redact_secrets(
 
 
 def secret_digests(found: DataFrame) -> DataFrame:
-    """Per row of ``scan_secrets``: counts per format, the hash of the format spans, and all spans as text."""
+    """Per row of ``scan_secrets``: counts per format, the hash of the format spans, all spans as text, and their guess costs."""
     spans = lambda which: F.array_join(F.transform(which, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     base = F.filter("secrets", lambda s: s["kind"] != "guess")
     count = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long")
@@ -247,4 +254,5 @@ def secret_digests(found: DataFrame) -> DataFrame:
         F.sha2(spans(base), 256).alias("base_sha256"),
         spans(F.col("secrets")).alias("spans"),
         count("guess").alias("n_guess"),
+        F.transform("secrets", lambda s: s["cost"]).alias("guess_costs"),
     )

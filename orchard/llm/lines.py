@@ -17,12 +17,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orchard.llm.folding import lower_ascii
+from orchard.llm.parts import join_counted
 from orchard.llm.store import stored
 
 _WHITE_SPACE = " \t\n\x0b\f\r"
 _KEY = ["_high", "_low"]
-# A key with more than this share of all repeated lines is split, so at most this many keys are.
-_SPLIT_SHARE = 2000
 
 
 def line_key(line: Column) -> Column:
@@ -55,15 +54,7 @@ def _repeated_keys(lines: DataFrame, min_docs: int) -> DataFrame:
 
 def _dropped_places(lines: DataFrame, repeated: DataFrame) -> DataFrame:
     """Per document, the ascending places of its lines that an earlier document already holds."""
-    total = repeated.agg(F.sum("_lines")).first()[0] or 0
-    share = max(1, total // _SPLIT_SHARE)
-    parts = (F.col("_lines") / share).cast("int") + 1
-    # At most _SPLIT_SHARE keys can hold more than that share of the lines.
-    hot = F.broadcast(repeated.where(F.col("_lines") > share).select(*_KEY, parts.alias("_parts")))
-    part = F.pmod(F.xxhash64("_doc", "_place"), F.coalesce("_parts", F.lit(1))).cast("int")
-    dealt = lines.join(hot, _KEY, "left").withColumn("_part", part)
-    copies = repeated.withColumn("_part", F.explode(F.sequence(F.lit(0), F.when(F.col("_lines") > share, parts).otherwise(1) - 1)))
-    met = dealt.join(copies.select(*_KEY, "_part", "_first"), [*_KEY, "_part"])
+    met = join_counted(lines, repeated, _KEY, "_lines")
     return met.where("_doc > _first").groupBy("_doc", "_content").agg(F.sort_array(F.collect_set("_place")).alias("_gone"))
 
 

@@ -25,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orchard.llm.parts import join_counted
 from orchard.llm.store import stored
 from orchard.llm.words import SequenceHasher, leftmost_minimum, slices, span_hashes, text_bytes, word_spans
 
@@ -113,21 +114,22 @@ def repeated_windows(docs: DataFrame, window: int = 35, seed_words: int = 5) ->
     spans = anchored_spans(docs, window, seed_words)
     seeds = (
         spans.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), F.min("span").alias("low"), F.max("span").alias("high"))
-        .where("n > 1").select("anchor", (F.col("low") != F.col("high")).alias("varies"))
+        .where("n > 1").select("anchor", "n", (F.col("low") != F.col("high")).alias("varies"))
     )
-    seeded = stored(spans.join(seeds, "anchor"), "repeated-seeds")
+    # A common passage gives all its documents the same anchors, so these joins deal an anchor's rows to several parts.
+    seeded = stored(join_counted(spans, stored(seeds, "anchor-counts"), ["anchor"], "n").drop("n"), "repeated-seeds")
     each = seeded.groupBy("anchor", "span", "varies").agg(
         F.count(F.lit(1)).alias("copies"), F.min(F.struct("id", "start", "windows")).alias("at")
     ).select("anchor", "span", "varies", "copies", "at.*")
     # All windows of a span that occurs again repeat; a span of its own may share some with its anchor's other spans.
-    whole = each.where("copies > 1").select("anchor", "span", F.expr("shiftleft(1L, windows) - 1").alias("mask"))
+    whole = each.where("copies > 1").select("anchor", "span", "copies", F.expr("shiftleft(1L, windows) - 1").alias("mask"))
     windows = _windows_of(docs, each.where("varies"), window)
     again = windows.groupBy("anchor", "hash").agg(F.sum("copies").alias("n")).where("n > 1").select("anchor", "hash")
     partly = (
         windows.where("copies = 1").join(again, ["anchor", "hash"])
-        .groupBy("anchor", "span").agg(F.expr("bit_or(shiftleft(1L, place))").alias("mask"))
+        .groupBy("anchor", "span").agg(F.lit(1).cast("long").alias("copies"), F.expr("bit_or(shiftleft(1L, place))").alias("mask"))
     )
-    return seeded.join(whole.union(partly), ["anchor", "span"]).select("id", "start", "mask")
+    return join_counted(seeded, stored(whole.union(partly), "repeated-spans"), ["anchor", "span"], "copies").select("id", "start", "mask")
 
 
 def remove_repeats(
