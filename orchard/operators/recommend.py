@@ -262,7 +262,7 @@ def dot(a: Column, b: Column) -> Column:
     return F.aggregate(products, F.lit(0.0), lambda acc, v: acc + v)
 
 
-# Scores closer than this may change places between ALS's single-precision ranking and ours.
+# Scores closer than this share of the viewer's largest may change places between ALS's single-precision ranking and ours.
 _SCORE_SLACK = 1e-5
 
 
@@ -314,6 +314,7 @@ def als_top_n(model: FactorModel, train: DataFrame, n: int = 10) -> DataFrame:
             candidates.join(viewers.select("_u", "user_id", "_uf"), "_u").join(model.movies, "_m").join(mf, "movie_id")
             .select(*KEYS, "_whole", dot(F.col("_uf"), F.col("_mf")).alias("score"))
             .withColumn("_lowest", F.min("score").over(Window.partitionBy("user_id")))
+            .withColumn("_largest", F.max(F.abs("score")).over(Window.partitionBy("user_id")))
         )
         return scored.join(rated, KEYS, "left_anti").withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= n)
 
@@ -322,7 +323,7 @@ def als_top_n(model: FactorModel, train: DataFrame, n: int = 10) -> DataFrame:
     pending, extra = viewers.where(~flat), n + 2
     while True:
         lists = ranked(_best_movies(model, pending, extra)).checkpoint()
-        clear = F.col("score") - F.col("_lowest") > _SCORE_SLACK * (1 + F.abs("score"))
+        clear = F.col("score") - F.col("_lowest") > _SCORE_SLACK * F.col("_largest")
         done = lists.where((F.col("rank") == n) & clear | F.col("_whole")).select("user_id").distinct()
         found.append(lists.join(done, "user_id", "left_semi").select(*KEYS, "score", "rank"))
         cut_short = pending.where(F.pow(F.lit(2), "_band") + extra < n_movies)
