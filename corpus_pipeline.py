@@ -33,7 +33,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace secret values by a mark."""
-    return _recounted(credentials.redact_secrets(docs), docs)
+    return _recounted(credentials.redact_secrets(docs, queries.tokenizer_file("byte_bpe_50k.json")), docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

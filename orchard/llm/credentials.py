@@ -12,14 +12,13 @@ from __future__ import annotations
 import math
 import re
 from bisect import bisect_right
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cache
-from importlib.resources import files
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from orchard.llm.words import slices
 
@@ -46,6 +45,13 @@ _COST_MOST = 30.0
 _NAMES = (b"pass", b"pwd", b"secret", b"token", b"api", b"credential", b"bearer")
 _HEX_MARK = bytes(0x68 if chr(b) in "0123456789abcdef" else 0x20 for b in range(256))
 
+# Words that people use in passwords, most common first.
+_PASSWORD_WORDS = (
+    "password", "admin", "welcome", "qwerty", "letmein", "login", "master", "hello", "monkey", "dragon",
+    "secret", "love", "sunshine", "princess", "football", "baseball", "shadow", "superman", "batman", "trustno",
+    "iloveyou", "starwars", "summer", "winter", "spring", "autumn", "user", "test", "guest", "root",
+    "pass", "changeme", "default", "server", "system", "access", "computer", "internet", "freedom", "whatever",
+)
 _ROWS = ("1234567890", "qwertyuiop", "asdfghjkl", "zxcvbnm")
 _DATE = re.compile(r"(?:19|20)\d\d(?:([-/._]?)(?:0[1-9]|1[0-2])\1(?:0[1-9]|[12]\d|3[01]))?|(?:0[1-9]|[12]\d|3[01])([-/._]?)(?:0[1-9]|1[0-2])\2(?:19|20)\d\d")
 _PLAIN = str.maketrans("013457@$!", "oieastasi")
@@ -172,29 +178,30 @@ def _code_points(text: bytes, places: set[int]) -> dict[int, int]:
     return out
 
 
-@cache
-def common_words() -> tuple[str, ...]:
-    """Words from common to rare, so many that ordinary words in a text are cheap to guess."""
-    lines = files("orchard.llm").joinpath("common_words.txt").read_text("utf-8").splitlines()
-    return tuple(w for line in lines if not line.startswith("#") for w in line.split())
-
+def word_ranks(vocabulary_file: str) -> dict[str, int]:
+    """Ranks from 1 of common words: those of passwords, then the words and word parts of a tokenizer's vocabulary.
 
-def _ranks(words: Sequence[str] | None) -> dict[str, int]:
-    return {w: i for i, w in reversed(list(enumerate(common_words() if words is None else words, 1)))}
+    Marks of word starts and ends are left out.  A vocabulary lists common entries first, and holds so many that
+    ordinary words in a text are cheap to guess.
+    """
+    entries = Tokenizer.from_file(vocabulary_file).get_vocab()
+    parts = (entry.removeprefix("Ġ").removesuffix("</w>").lower() for entry in sorted(entries, key=entries.get))
+    words = dict.fromkeys([*_PASSWORD_WORDS, *(p for p in parts if len(p) > 2 and p.isascii() and p.isalpha())])
+    return {word: rank for rank, word in enumerate(words, 1)}
 
 
 def scan_secrets(
-    docs: DataFrame, id_column: str = "doc_id", text: str = "text", common_words: Sequence[str] | None = None, least_cost: float = 8.0
+    docs: DataFrame, vocabulary_file: str, id_column: str = "doc_id", text: str = "text", least_cost: float = 8.0
 ) -> DataFrame:
     """List each text's secrets: ``id_column`` and ``secrets``, an array of (kind, start, end, cost).
 
     Offsets count code points; ``end`` is exclusive.  ``cost`` is the guess cost of a value that a credential's name
     introduces (kinds assign and guess), so that weak and made-up ones can be told from keys; it is null for the others
     and exact below 30.  ``least_cost`` is the decimal logarithm of the guesses
-    from which a value in a loose phrase counts, and ``common_words`` replaces the library's own list.
+    from which a value in a loose phrase counts; ``vocabulary_file`` gives the common words (see :func:`word_ranks`).
     Null and empty texts have none, repeated rows stay, and other columns are ignored.
     """
-    ranks = _ranks(common_words)
+    ranks = word_ranks(vocabulary_file)
 
     def cost(value: bytes, s: Secret) -> float | None:
         return guess_cost(value[s.value_start : s.end].decode(), ranks, _COST_MOST) if s.kind in ("assign", "guess") else None
@@ -218,13 +225,13 @@ def scan_secrets(
 
 
 def redact_secrets(
-    docs: DataFrame, text: str = "text", common_words: Sequence[str] | None = None, least_cost: float = 8.0, mark: str = "[SECRET]"
+    docs: DataFrame, vocabulary_file: str, text: str = "text", least_cost: float = 8.0, mark: str = "[SECRET]"
 ) -> DataFrame:
     """Replace every secret value by ``mark``; a credential's name stays.
 
     Overlapping values get one mark.  Texts without secrets and null texts stay as they are.
     """
-    ranks, hidden = _ranks(common_words), mark.encode()
+    ranks, hidden = word_ranks(vocabulary_file), mark.encode()
 
     def clean(value: bytes | None) -> bytes | None:
         if not value or not (found := find_secrets(value, ranks, least_cost)):

@@ -52,7 +52,8 @@ def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets of every document: counts per format and all spans."""
-    return credentials.secret_digests(credentials.scan_secrets(corpus_table(spark, data_dir, "documents")))
+    found = credentials.scan_secrets(corpus_table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"))
+    return credentials.secret_digests(found)
 
 
 def document_packing(spark: SparkSession, data_dir: str) -> DataFrame:
