@@ -97,6 +97,19 @@ def test_pieces_match_a_unigram_model_and_decode_back(spark, scratch):
         assert r["ids"] == want or r["score"] == pytest.approx(sum(library.get_score(i) for i in want if not library.is_byte(i)))
 
 
+def test_pieces_of_a_merging_model_are_the_librarys_own(spark, sf0001):
+    path = queries.tokenizer_file("piece_bpe_32k.model")
+    library = sentencepiece.SentencePieceProcessor(model_file=path)
+    rng = np.random.default_rng(3)
+    odd = ["", None, "  two  spaces ", "a\n\nb\tc", "naïve 日本語 𝔘\U0001f600x", "a" * 2000, " " * 50, "".join(rng.choice(list("abthe  \n"), 3000))]
+    documents = spark.read.parquet(f"{sf0001}/documents.parquet").select("doc_id", "text")
+    table = documents.union(spark.createDataFrame([(-1 - i, t) for i, t in enumerate(odd)], "doc_id long, text string"))
+    texts = {r["doc_id"]: r["text"] or "" for r in table.collect()}
+    encoded = pieces.encode_pieces(table, path)
+    got = {r["doc_id"]: (r["ids"], r["text"]) for r in pieces.decode_pieces(encoded, path).collect()}
+    assert got == {i: (library.encode(t), t) for i, t in texts.items()}
+
+
 def test_tool_calls_are_linked_ordered_and_checked(spark):
     # Made-up calls: c uses b, b uses a, d and e use each other, f has no result, and g broken arguments.
     calls = [
