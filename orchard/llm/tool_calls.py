@@ -1,8 +1,8 @@
 """Linking of tool calls with their results in chat transcripts.
 
 Calls and results are joined on the call's identifier.  A call may name the
-call whose result it uses; calls are ordered so that each comes after the
-one it uses.  Arguments are validated against the tools' JSON schemas, and each linked
+calls whose results it uses; calls are ordered so that each comes after all
+that it uses.  Arguments are validated against the tools' JSON schemas, and each linked
 pair is written as canonical JSON: sorted keys, no spaces, plain UTF-8.
 """
 
@@ -11,11 +11,13 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Iterator
+from functools import reduce
 from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from orchard.llm.store import stored
 
@@ -83,36 +85,77 @@ def schema_errors(value: Any, schema: dict, path: str = "$") -> list[str]:
     return errors
 
 
+def _chain_ends(state: DataFrame) -> DataFrame:
+    """Follow every chain of calls that use one call each to its end.
+
+    Takes and returns ``call_id, back, steps, ended``.  Each round doubles the distance looked back, so a chain of n
+    calls takes log2(n) joins.  Chains that run into a circle never end.
+    """
+    state, reach, total = stored(state, "call-chains"), 1, state.count()
+    while reach < 2 * total and not state.where("not ended").isEmpty():
+        behind = state.select(F.col("call_id").alias("back"), F.col("back").alias("further"), F.col("steps").alias("more"), F.col("ended").alias("there"))
+        further = state.where("not ended").join(behind, "back").select(
+            "call_id", F.col("further").alias("back"), (F.col("steps") + F.col("more")).alias("steps"), F.col("there").alias("ended")
+        )
+        state = stored(further.union(state.where("ended")), "call-chains")
+        reach *= 2
+    return state
+
+
+def _join_levels(uses: DataFrame) -> DataFrame:
+    """``call_id, level`` of the calls that use several, from ``call_id, back, level``.
+
+    A row says that the call comes ``level`` steps behind the call ``back``, which uses several too, or behind a start if
+    that is null.  Each round settles the calls that wait for no other.
+    """
+    found = []
+    while True:
+        uses = stored(uses, "call-uses")
+        ready = uses.groupBy("call_id").agg(F.max("level").alias("level"), F.count("back").alias("waits")).where("waits = 0")
+        ready = stored(ready.select("call_id", "level"), "call-levels")
+        found.append(ready)
+        if ready.isEmpty():
+            return reduce(DataFrame.union, found)
+        behind = ready.select(F.col("call_id").alias("back"), F.col("level").alias("more"))
+        # Uses that wait for no call skip the join: their null keys would meet in one task.
+        waiting = uses.where("back is not null").join(behind, "back", "left").select(
+            "call_id", F.when(F.col("more").isNull(), F.col("back")).alias("back"), (F.col("level") + F.coalesce("more", F.lit(0))).alias("level")
+        )
+        uses = waiting.union(uses.where("back is null").join(ready.select("call_id"), "call_id", "left_anti"))
+
+
 def call_levels(calls: DataFrame) -> DataFrame:
-    """Order calls by what they use: ``call_id`` and ``level``, one more than the level of the call it uses.
+    """Order calls by what they use: ``call_id`` and ``level``, one more than the highest level among the calls it uses.
 
-    Takes distinct ``call_id`` and ``uses``.  A call that uses none, or one that isn't there, has level 0; calls on or
-    behind a circle have none.  Each round doubles the distance that a call has looked back, so a chain
-    of n calls takes log2(n) joins, and no conversation is gathered into one task.
+    Takes distinct ``call_id`` and ``uses``, an array of ids.  Null, repeated and unknown ids in it don't count, and a call
+    that uses none has level 0.  Calls on or behind a circle are left out.  Chains of calls that use one call each are
+    cut short first.  What is left takes one round for each call that uses several along the longest path, and no
+    conversation is gathered into one task.
     """
-    # Calls that look back at none skip the joins: their null keys would meet in one task.
-    known = calls.select(F.col("call_id").alias("uses"), F.lit(True).alias("there"))
-    state = calls.where("uses is not null").join(known, "uses", "left").select(
-        "call_id", F.when(F.col("there"), F.col("uses")).alias("back"), F.when(F.col("there"), 1).otherwise(0).cast("long").alias("level")
-    ).union(calls.where("uses is null").select("call_id", "uses", F.lit(0).cast("long")))
-    state, steps, total = stored(state, "call-levels"), 1, calls.count()
-    while steps < 2 * total and state.where("back is not null").limit(1).count():
-        behind = state.select(F.col("call_id").alias("back"), F.col("back").alias("further"), F.col("level").alias("more"))
-        further = state.where("back is not null").join(behind, "back").select("call_id", F.col("further").alias("back"), (F.col("level") + F.col("more")).alias("level"))
-        state = stored(further.union(state.where("back is null").select("call_id", "back", "level")), "call-levels")
-        steps *= 2
-    return state.select("call_id", F.when(F.col("back").isNull(), F.col("level")).alias("level"))
+    known = calls.select(F.col("call_id").alias("back"))
+    uses = stored(calls.select("call_id", F.explode(F.array_distinct("uses")).alias("back")).join(known, "back").select("call_id", "back"), "call-uses")
+    counted = uses.groupBy("call_id").agg(F.count("back").alias("many"), F.min("back").alias("back"))
+    one = F.coalesce(F.col("many") == 1, F.lit(False))
+    chains = _chain_ends(calls.select("call_id").join(counted, "call_id", "left").select(
+        "call_id", F.when(one, F.col("back")).when(F.col("many") > 1, F.col("call_id")).alias("back"), one.cast("long").alias("steps"), (~one).alias("ended")
+    ))
+    several = counted.where("many > 1").select("call_id")
+    behind = chains.select(F.col("call_id").alias("used"), "back", (F.col("steps") + 1).alias("level"))
+    joined = _join_levels(uses.join(several, "call_id").withColumnRenamed("back", "used").join(behind, "used").select("call_id", "back", "level"))
+    later = chains.where("ended and back is not null").join(joined.withColumnRenamed("call_id", "back"), "back")
+    first = chains.where("ended and back is null").select("call_id", F.col("steps").alias("level"))
+    return first.union(later.select("call_id", F.col("steps") + F.col("level")))
 
 
 def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dict]) -> DataFrame:
     """Join calls with their results, order and validate them, and write each pair as canonical JSON.
 
-    ``calls`` has ``conversation_id``, ``turn``, ``call_id``, ``tool``, ``arguments`` (JSON text) and ``uses``; ``results`` has
-    ``call_id``, ``turn`` and ``content``.  Other columns are ignored.  ``schemas`` maps tools to the JSON schemas of their
+    ``calls`` has ``conversation_id``, ``turn``, ``call_id``, ``tool``, ``arguments`` (JSON text) and ``uses``, the id of a call or
+    an array of them; ``results`` has ``call_id``, ``turn`` and ``content``.  Other columns are ignored.  ``schemas`` maps tools to the JSON schemas of their
     arguments.  Returns one row per call or result without a call:
 
     * ``status``: linked, unanswered (a call without result) or orphaned (a result without call);
-    * ``level``: sorting a conversation by level, turn and call_id puts each call after the one it uses; null on circles;
+    * ``level``: sorting a conversation by level, turn and call_id puts each call after those it uses; null on and behind circles;
     * ``errors``: what is wrong with the arguments; a tool without a schema is an error, as are null and broken arguments;
     * ``message``: the pair as canonical JSON.
 
@@ -123,9 +166,10 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dic
     )
     asked = first(calls, ["conversation_id", "tool", "arguments", "uses"])
     given = first(results, ["content"]).select("call_id", F.col("turn").alias("result_turn"), "content", F.lit(True).alias("answered"))
-    levels = call_levels(asked.select("call_id", "uses"))
+    several = isinstance(calls.schema["uses"].dataType, ArrayType)
+    levels = call_levels(asked.select("call_id", (F.col("uses") if several else F.array("uses")).alias("uses")))
     linked = (
-        asked.withColumn("asked", F.lit(True)).join(levels, "call_id").join(given, "call_id", "full")
+        asked.withColumn("asked", F.lit(True)).join(levels, "call_id", "left").join(given, "call_id", "full")
         .withColumn("status", F.when(F.col("asked").isNull(), "orphaned").when(F.col("answered").isNull(), "unanswered").otherwise("linked"))
         .select("conversation_id", "level", "turn", "call_id", "tool", "uses", "result_turn", "status", "arguments", "content")
     )

@@ -130,6 +130,27 @@ def test_tool_calls_are_linked_ordered_and_checked(spark):
     assert json.loads(got["z"]["message"])["call"] is None
 
 
+def test_levels_of_calls_that_use_several(spark):
+    rng = np.random.default_rng(8)
+    # Made-up calls that use up to three earlier ones; some ids are null, repeated or unknown, and 61 to 63 use each other.
+    uses = {i: [int(x) for x in rng.integers(max(0, i - 6), i, rng.choice([0, 1, 1, 3]))] if i else [] for i in range(60)}
+    uses |= {61: [62], 62: [63, 5], 63: [61], 64: [63, 1], 65: [64], 66: [59, 59, None, 999], 67: None, 68: [68]}
+    table = spark.createDataFrame([(str(i), None if u is None else [None if x is None else str(x) for x in u]) for i, u in uses.items()], "call_id string, uses array<string>")
+    want = {}
+    for i in [*range(60), 66, 67]:
+        want[str(i)] = max((want[str(u)] + 1 for u in uses[i] or [] if str(u) in want), default=0)
+    assert {r["call_id"]: r["level"] for r in tool_calls.call_levels(table).collect()} == want
+    assert not tool_calls.call_levels(table.limit(0)).collect()
+
+
+def test_calls_can_name_a_list(spark):
+    calls = [("k", 1, "a", "add", "{}", []), ("k", 2, "b", "add", "{}", ["a"]), ("k", 3, "c", "add", "{}", ["a", "b"])]
+    table = spark.createDataFrame(calls, "conversation_id string, turn int, call_id string, tool string, arguments string, uses array<string>")
+    results = spark.createDataFrame([("c", 4, "x")], "call_id string, turn int, content string")
+    got = {r["call_id"]: (r["level"], r["uses"], r["status"]) for r in tool_calls.link_tool_calls(table, results, {"add": {}}).collect()}
+    assert got == {"a": (0, [], "unanswered"), "b": (1, ["a"], "unanswered"), "c": (2, ["a", "b"], "linked")}
+
+
 def test_archive_round_trip(spark, scratch):
     big = "<p>é\r\n\r\nWARC/1.1\r\n</p>" * 100
     pages = spark.createDataFrame([(1, big), (2, "small"), (3, big), (4, None), (5, "small")], "page long, payload string")
