@@ -7,6 +7,9 @@ linked, and linked documents form groups.
 Copies collapse first: the search runs over distinct fingerprints.  If two
 fingerprints differ in at most r bits, one of r + 1 equal bands of bits is the
 same in both, so it is enough to search among fingerprints that share a band.
+Likewise k of r + k narrower bands are the same, which together are more bits.  The
+more fingerprints there are, the more bits are asked to agree, so the sets
+stay small; the links are the same for any k.
 Each such set is indexed by BK-trees, where a child is keyed by its Hamming
 distance to its parent and a search follows only the keys within r of the
 query's own distance.  A set of more than ``shard_size`` fingerprints is cut
@@ -19,6 +22,7 @@ by ``connected_components``.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -144,16 +148,27 @@ def _links(bucket: np.ndarray, is_tree: np.ndarray, is_query: np.ndarray, keys:
     return pa.RecordBatch.from_arrays([pa.array(signed[linked]), pa.array(signed[root[linked]])], names=["a", "b"])
 
 
-def fingerprint_links(prints: DataFrame, max_bits: int = 3, shard_size: int = 2048) -> DataFrame:
-    """Links ``a``, ``b`` that connect distinct fingerprints (column ``simhash``) like all close pairs do."""
-    bands = max_bits + 1
-    width = -(-_BITS // bands)
-    banded = prints.select(
-        "simhash",
-        F.explode(
-            F.array(*[F.struct(F.lit(i).alias("band"), F.expr(f"shiftrightunsigned(simhash, {i * width}) & {(1 << min(width, 63)) - 1}L").alias("bits")) for i in range(bands) if i * width < _BITS])
-        ).alias("at"),
-    ).select("simhash", F.xxhash64("at.band", "at.bits").alias("bucket"))
+def shared_bits(max_bits: int, count: int, set_size: int) -> list[int]:
+    """Masks of bits, as signed integers, of which one at least is the same in any two fingerprints ``max_bits`` apart or less.
+
+    They have so many bits that ``count`` evenly spread fingerprints fall into sets of ``set_size`` or fewer on average.
+    """
+    for bands in range(max_bits + 1, _BITS + 1):
+        ends = [_BITS * i // bands for i in range(bands + 1)]
+        parts = [(1 << high) - (1 << low) for low, high in zip(ends, ends[1:])]
+        if count <= set_size << (bands - max_bits) * (_BITS // bands):
+            masks = [sum(some) for some in combinations(parts, bands - max_bits)]
+            return [m - (1 << _BITS) if m >> (_BITS - 1) else m for m in masks]
+    raise ValueError(f"max_bits must be below {_BITS}, and count not astronomical: {max_bits!r}, {count!r}")
+
+
+def fingerprint_links(prints: DataFrame, max_bits: int = 3, shard_size: int = 2048, expected: int | None = None) -> DataFrame:
+    """Links ``a``, ``b`` that connect distinct fingerprints (column ``simhash``) like all close pairs do.
+
+    ``expected`` is about how many there are, if known; they are counted otherwise.
+    """
+    masks = shared_bits(max_bits, prints.count() if expected is None else expected, shard_size)
+    banded = prints.select("simhash", F.explode(F.array(*[F.xxhash64(F.lit(i), F.col("simhash").bitwiseAND(F.lit(m))) for i, m in enumerate(masks)])).alias("bucket"))
     large = (
         banded.groupBy("bucket").count().where(F.col("count") > shard_size)
         .select("bucket", F.ceil(F.col("count") / shard_size).cast("int").alias("shards"))
@@ -203,7 +218,7 @@ def _grouped(docs: DataFrame, id_column: str, text: str, shingle_words: int, max
     prints = with_fingerprint(docs.select(F.col(id_column).alias("id"), F.col(text).alias("text")), shingle_words)
     prints = stored(prints.select("id", "simhash"), "fingerprints")
     lowest = prints.groupBy("simhash").agg(F.min("id").alias("low"))
-    components = connected_components(fingerprint_links(lowest.select("simhash"), max_bits))
+    components = connected_components(fingerprint_links(lowest.select("simhash"), max_bits, expected=prints.count()))
     grouped = lowest.join(components.withColumnRenamed("node", "simhash"), "simhash", "left").select(
         "simhash", "low", F.coalesce("component", "simhash").alias("component")
     )
