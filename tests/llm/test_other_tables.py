@@ -35,7 +35,9 @@ def test_block_search_over_many_runs(largest, size):
     rows = centres[rng.integers(0, 12, 5000)] + rng.integers(-1, 2, (5000, size))
     ids = rng.permutation(5000)
     asks = ids % 16 == 0
-    got = sorted(zip(*[c.tolist() for c in pivots.top_of_block(ids[asks], rows[asks], ids, rows, 9)]))
+    table = pivots.far_rows(rows[:1000].astype(float))
+    apart = np.linalg.norm(rows[:, None].astype(float) - table, axis=2)
+    got = sorted(zip(*[c.tolist() for c in pivots.top_of_block(ids[asks], rows[asks], apart[asks], ids, rows, apart, 9)]))
     want = []
     for q, vector in zip(ids[asks].tolist(), rows[asks]):
         scores = rows @ vector
