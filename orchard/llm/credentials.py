@@ -53,7 +53,8 @@ _PASSWORD_WORDS = (
     "pass", "changeme", "default", "server", "system", "access", "computer", "internet", "freedom", "whatever",
 )
 _ROWS = ("1234567890", "qwertyuiop", "asdfghjkl", "zxcvbnm")
-_DATE = re.compile(r"(?:19|20)\d\d(?:([-/._]?)(?:0[1-9]|1[0-2])\1(?:0[1-9]|[12]\d|3[01]))?|(?:0[1-9]|[12]\d|3[01])([-/._]?)(?:0[1-9]|1[0-2])\2(?:19|20)\d\d")
+_YEAR, _MONTH, _DAY = r"(?:19|20)\d\d", r"(?:0[1-9]|1[0-2])", r"(?:0[1-9]|[12]\d|3[01])"
+_DATES = [re.compile(p) for p in (_YEAR, rf"{_YEAR}([-/._]?){_MONTH}\1{_DAY}", rf"{_DAY}([-/._]?){_MONTH}\1{_YEAR}")]
 _PLAIN = str.maketrans("013457@$!", "oieastasi")
 
 
@@ -104,15 +105,19 @@ def guess_cost(value: str, ranks: dict[str, int], enough: float = math.inf) -> f
             rank = ranks.get(lower[i : j + 1]) or ranks.get(plain[i : j + 1], 0) * 4
             if rank:
                 offer(j + 1, math.log10(rank * (1 if value[i : j + 1].islower() else 4)))
-        if date := _DATE.match(value, i):
+        for date in filter(None, (form.match(value, i) for form in _DATES)):
             offer(date.end(), math.log10(120 if date.end() - i == 4 else 120 * 365))
         for size in range(1, min(_LONGEST, n - i) // 2 + 1):
             end = max(repeats_to[size], i + size)
             while end < n and value[end] == value[end - size]:
                 end += 1
             repeats_to[size] = end
-            if (times := (end - i) // size) > 1:
-                offer(i + times * size, sum(map(_character_cost, value[i : i + size])) + math.log10(times))
+            most = (end - i) // size
+            if most > 1:
+                once = sum(map(_character_cost, value[i : i + size]))
+                # The next segment may begin before the repeats end, but not by more than it can be long.
+                for times in range(max(2, most - _LONGEST // size), most + 1):
+                    offer(i + times * size, once + math.log10(times))
         end = i + 1
         while end < min(n, i + _LONGEST) and lower[end] in _NEAR.get(lower[end - 1], ()):
             end += 1
