@@ -1,109 +1,103 @@
 """Item-item similarity over co-raters and neighbour selection.
 
-The similarity of movies ``i < j`` depends on the viewers who rated both.  We
-pair each viewer's ratings with a self equi-join on the viewer and reduce the
-pairs with one ``groupBy(i, j)`` of a handful of sums.  A viewer with ``h``
-ratings yields ``h^2 / 2`` pairs, so heavy viewers are split into block pairs
-(:mod:`orchard.operators.pairs`) and their pairs spread over many tasks.
+The similarity of movies ``i < j`` depends on the viewers who rated both.  A viewer
+with ``h`` ratings yields ``h^2 / 2`` such pairs, far more rows than the ratings
+themselves, so pairs are never shuffled.  Movies are dealt to blocks, and a viewer's
+ratings go once to every pair of blocks that holds some of them.  There the pairs are
+summed in place (:mod:`orchard.functions.corating`), and only finished similarities
+leave the task.
 
 Pearson similarity uses ratings centred by each movie's mean: correlation does
 not change under a shift, and centred values lose far less precision in the
 one-pass variance formula.  A movie whose co-rater ratings are all equal has
-zero variance, which we detect exactly from min and max.
+zero variance, which we detect exactly by comparing them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orchard.operators.pairs import self_pairs
-from orchard.operators.ratings import center_ratings, distinct_pairs
+from orchard.functions import corating as co
+from orchard.operators.indexing import with_row_index
+from orchard.operators.ratings import distinct_pairs
 
-
-def _rating_pairs(rows: DataFrame, value: str) -> DataFrame:
-    """Co-rated pairs of one viewer's ratings, heavy viewers split into block pairs."""
-    return self_pairs(
-        rows.select("user_id", "movie_id", value), ["user_id"], "movie_id",
-        {"movie_id": "movie_id", value: "x"}, {"movie_id": "neighbor_id", value: "y"},
-    )
+# Most movies in a block.  A task keeps sums for every pair of two blocks.
+BLOCK_MOVIES = 1024
+# Popular movies get smaller blocks, so that none holds much more than one in so many of all ratings.
+_RATING_SHARE = 4
+_TASK_RATINGS = 100_000
+_PAIRS = "movie_id bigint, neighbor_id bigint, n_common bigint, similarity double"
+_NEAR = "user_id bigint, movie_id bigint, neighbor_id bigint, similarity double"
 
 
-def cosine_similarity(train: DataFrame) -> DataFrame:
-    """Cosine of the raw rating vectors of every movie pair with a co-rater.
+def _movie_blocks(rated: DataFrame, shift: Column) -> tuple[DataFrame, int]:
+    """``movie_id, _shift, _block, _cell``: each movie's block and its place there; and the number of ratings.
 
-    Only co-raters enter the sums; a zero norm gives similarity 0.
+    Movies are ordered by their ratings, so a viewer's movies share few blocks.
     """
-    rated = train.filter(F.col("rating").isNotNull())
-    pairs = _rating_pairs(rated, "rating")
-    stats = pairs.groupBy("movie_id", "neighbor_id").agg(
-        F.count(F.lit(1)).alias("n_common"),
-        F.sum(F.col("x") * F.col("y")).alias("sxy"),
-        F.sum(F.col("x") * F.col("x")).alias("sxx"),
-        F.sum(F.col("y") * F.col("y")).alias("syy"),
-    )
-    norm = F.sqrt(F.col("sxx") * F.col("syy"))
-    sim = F.when(norm > 0, F.col("sxy") / norm).otherwise(F.lit(0.0))
-    clipped = F.least(F.greatest(sim, F.lit(-1.0)), F.lit(1.0))
-    return stats.select("movie_id", "neighbor_id", "n_common", clipped.alias("similarity"))
-
-
-def _pearson_from_pairs(pairs: DataFrame, digits: int) -> DataFrame:
-    stats = pairs.groupBy("movie_id", "neighbor_id").agg(
-        F.count(F.lit(1)).alias("n_common"),
-        F.sum("x").alias("sx"),
-        F.sum("y").alias("sy"),
-        F.sum(F.col("x") * F.col("x")).alias("sxx"),
-        F.sum(F.col("y") * F.col("y")).alias("syy"),
-        F.sum(F.col("x") * F.col("y")).alias("sxy"),
-        F.min("x").alias("x_lo"),
-        F.max("x").alias("x_hi"),
-        F.min("y").alias("y_lo"),
-        F.max("y").alias("y_hi"),
-    )
-    n = F.col("n_common").cast("double")
-    cov = F.col("sxy") - F.col("sx") * F.col("sy") / n
-    vx = F.col("sxx") - F.col("sx") * F.col("sx") / n
-    vy = F.col("syy") - F.col("sy") * F.col("sy") / n
-    defined = (
-        (F.col("n_common") >= 2)
-        & (F.col("x_lo") < F.col("x_hi"))
-        & (F.col("y_lo") < F.col("y_hi"))
-        & (vx > 0)
-        & (vy > 0)
-    )
-    raw = F.when(defined, cov / F.sqrt(vx * vy)).otherwise(F.lit(0.0))
-    sim = F.round(F.least(F.greatest(raw, F.lit(-1.0)), F.lit(1.0)), digits)
-    return stats.select("movie_id", "neighbor_id", "n_common", sim.alias("similarity"))
+    counts = rated.groupBy("movie_id").agg(F.count(F.lit(1)).alias("_n"), shift.cast("double").alias("_shift"))
+    placed = with_row_index(counts, [F.desc("_n"), "movie_id"], "_place")
+    total = placed.agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("n")).first()["n"]
+    # Movies of one level have equally many ratings, to a factor of two.
+    level = F.length(F.bin("_n"))
+    width = F.greatest(F.lit(1), F.least(F.lit(BLOCK_MOVIES), F.floor(F.lit(total // _RATING_SHARE) / F.pow(F.lit(2), level - 1)))).cast("long")
+    block = F.shiftleft(level.cast("long"), 40) + F.floor(F.col("_place") / width)
+    return placed.select("movie_id", "_shift", block.alias("_block"), (F.col("_place") % width).cast("int").alias("_cell")), total
+
+
+def _side(name: str, rows: DataFrame) -> DataFrame:
+    return rows.select(*[F.col(c).alias(f"{name}{c}") if c != "user_id" else F.col(c) for c in rows.columns])
+
+
+def _block_rows(train: DataFrame, shift: Column, queries: DataFrame | None = None) -> DataFrame:
+    """The rows that :mod:`orchard.functions.corating` works on, dealt to tasks by block pair and sorted."""
+    rated = train.where("rating is not null and user_id is not null and movie_id is not null").select("user_id", "movie_id", "rating")
+    blocks, total = _movie_blocks(rated, shift)
+    entries = F.sort_array(F.collect_list(F.struct("_cell", "rating")))
+    held = rated.join(blocks, "movie_id").repartition("user_id").groupBy("user_id", "_block").agg(entries.alias("_e"))
+    held = held.select("user_id", "_block", F.col("_e._cell").alias("_cells"), F.col("_e.rating").alias("_values"))
+    none = F.lit(None)
+
+    def rows(df: DataFrame, kind: int, a: str, b: str, **columns: Column) -> DataFrame:
+        types = {"user_id": "bigint", "left": "array<int>", "x": "array<double>", "right": "array<int>", "y": "array<double>", "left_ids": "array<bigint>", "right_ids": "array<bigint>"}
+        return df.select(F.col(a).alias("_a"), F.col(b).alias("_b"), F.lit(kind).alias("_kind"), *[columns.get(c, none).cast(t).alias(c) for c, t in types.items()])
+
+    col = F.col
+    both = _side("l", held).join(_side("r", held), "user_id").where("l_block <= r_block")
+    out = rows(both, co.RATINGS, "l_block", "r_block", left=col("l_cells"), x=col("l_values"), right=col("r_cells"), y=col("r_values"))
+    movies = blocks.groupBy("_block").agg(F.collect_list(F.struct("_cell", "movie_id", "_shift")).alias("_m"))
+    used = held.select("user_id", "_block")
+    shared = _side("l", used).join(_side("r", used), "user_id").where("l_block <= r_block").select("l_block", "r_block").distinct()
+    pairs = shared.join(_side("l", movies), "l_block").join(_side("r", movies), "r_block")
+    out = out.unionByName(rows(
+        pairs, co.MOVIES, "l_block", "r_block", left=col("l_m._cell"), left_ids=col("l_m.movie_id"), x=col("l_m._shift"),
+        right=col("r_m._cell"), right_ids=col("r_m.movie_id"), y=col("r_m._shift"),
+    ))
+    if queries is not None:
+        asked = distinct_pairs(queries).join(blocks, "movie_id").groupBy("user_id", "_block").agg(F.collect_list("_cell").alias("_cells"))
+        met = _side("q", asked).join(_side("r", held), "user_id")
+        out = out.unionByName(rows(met.where("q_block <= r_block"), co.ASKED_LEFT, "q_block", "r_block", user_id=col("user_id"), left=col("q_cells"), right=col("r_cells")))
+        out = out.unionByName(rows(met.where("q_block > r_block"), co.ASKED_RIGHT, "r_block", "q_block", user_id=col("user_id"), left=col("r_cells"), right=col("q_cells")))
+    tasks = max(3 * train.sparkSession.sparkContext.defaultParallelism, total // _TASK_RATINGS)
+    return out.repartition(tasks, "_a", "_b").sortWithinPartitions("_a", "_b", "_kind")
 
 
-def neighbor_candidates(train: DataFrame, queries: DataFrame) -> DataFrame:
-    """Movie pairs a neighbour lookup can ask about, as ``movie_id < neighbor_id``.
+def cosine_similarity(train: DataFrame) -> DataFrame:
+    """Cosine of the raw rating vectors of every movie pair with a co-rater.
 
-    For each queried (viewer, movie i), every other movie j the viewer rated in
-    training; only these pairs' similarities can ever be used.
+    Only co-raters enter the sums; a zero norm gives similarity 0.
     """
-    history = train.filter(F.col("rating").isNotNull()).select("user_id", F.col("movie_id").alias("_j"))
-    joined = distinct_pairs(queries).join(history, "user_id").filter(F.col("movie_id") != F.col("_j"))
-    return joined.select(
-        F.least("movie_id", "_j").alias("movie_id"), F.greatest("movie_id", "_j").alias("neighbor_id")
-    ).distinct()
+    return _block_rows(train, F.lit(0.0)).mapInArrow(co.pair_similarities(co.cosine), _PAIRS)
 
 
-def item_similarity(train: DataFrame, candidates: DataFrame | None = None, digits: int = 9) -> DataFrame:
+def item_similarity(train: DataFrame) -> DataFrame:
     """Pearson similarity of movie pairs ``movie_id < neighbor_id`` over co-raters.
 
     Means are taken over the co-raters only.  Fewer than two co-raters or a
-    zero variance gives 0.  With ``candidates`` (pairs ``movie_id <
-    neighbor_id``, see :func:`neighbor_candidates`) only those pairs are
-    reduced: the co-rater rows are semi-joined to them on the pair, and that
-    join's partitioning also serves the reduction.
+    zero variance gives 0.
     """
-    centered = center_ratings(train.filter(F.col("rating").isNotNull()))
-    pairs = _rating_pairs(centered, "centered")
-    if candidates is not None:
-        pairs = pairs.join(candidates.select("movie_id", "neighbor_id"), ["movie_id", "neighbor_id"], "left_semi")
-    return _pearson_from_pairs(pairs, digits)
+    return _block_rows(train, F.avg("rating")).mapInArrow(co.pair_similarities(co.pearson), _PAIRS)
 
 
 def both_directions(similarity: DataFrame) -> DataFrame:
@@ -128,37 +122,16 @@ def similar_movies_top_k(similarity: DataFrame, k: int = 10, threshold: float =
     )
 
 
-def item_neighbors(
-    train: DataFrame,
-    queries: DataFrame,
-    k: int = 10,
-    threshold: float = 0.85,
-    similarity: DataFrame | None = None,
-) -> DataFrame:
+def item_neighbors(train: DataFrame, queries: DataFrame, k: int = 10, threshold: float = 0.85) -> DataFrame:
     """For each queried (viewer, movie), the viewer's ``k`` most similar rated movies.
 
-    Candidates are the viewer's other training movies with similarity strictly
-    above ``threshold``; ties go to the smaller movie id.  ``similarity`` may
-    be passed when it was already computed for the queried movies.
+    Candidates are the viewer's other training movies with :func:`item_similarity` strictly
+    above ``threshold``; ties go to the smaller movie id.  Each is looked up where its
+    similarity is computed, so neither similarities nor candidates below the threshold are shuffled.
     """
-    pairs = distinct_pairs(queries)
-    if similarity is None:
-        similarity = item_similarity(train, neighbor_candidates(train, pairs))
-    strong = both_directions(similarity.filter(F.col("similarity") > threshold)).select(
-        "movie_id", "neighbor_id", "similarity"
-    )
-    history = train.filter(F.col("rating").isNotNull()).select(
-        "user_id", F.col("movie_id").alias("neighbor_id")
-    )
-    candidates = (
-        pairs.join(history, "user_id")
-        .filter(F.col("neighbor_id") != F.col("movie_id"))
-        .join(strong, ["movie_id", "neighbor_id"])
-    )
-    order = Window.partitionBy("user_id", "movie_id").orderBy(
-        F.desc("similarity"), F.asc("neighbor_id")
-    )
-    ranked = candidates.withColumn("rank", F.row_number().over(order))
+    near = _block_rows(train, F.avg("rating"), queries).mapInArrow(co.near_rated_movies(threshold), _NEAR)
+    order = Window.partitionBy("user_id", "movie_id").orderBy(F.desc("similarity"), F.asc("neighbor_id"))
+    ranked = near.withColumn("rank", F.row_number().over(order))
     return ranked.filter(F.col("rank") <= k).select(
         "user_id", "movie_id", "neighbor_id", "similarity", F.col("rank").cast("int")
     )

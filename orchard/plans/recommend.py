@@ -60,17 +60,9 @@ class RatingData:
     def baseline(self) -> rc.Baseline:
         return rc.fit_baseline(self.train)
 
-    @cached_property
-    def query_similarity(self) -> DataFrame:
-        """Pearson similarities of the pairs a neighbour lookup can use."""
-        candidates = sim.neighbor_candidates(self.train, self.queries)
-        return sim.item_similarity(self.train, candidates).persist(StorageLevel.MEMORY_AND_DISK)
-
     @cached_property
     def neighbors(self) -> DataFrame:
-        return sim.item_neighbors(
-            self.train, self.queries, NEIGHBORS_K, SIMILARITY_THRESHOLD, self.query_similarity
-        )
+        return sim.item_neighbors(self.train, self.queries, NEIGHBORS_K, SIMILARITY_THRESHOLD)
 
     @cached_property
     def item_cf(self) -> DataFrame:
