@@ -150,7 +150,8 @@ def pearson(s: BlockSums, at: np.ndarray) -> np.ndarray:
     vx, vy = s.sxx[at] - sx * sx / n, s.syy[at] - sy * sy / n
     defined = _varies(n, s.cx[at], s.cxx[at]) & _varies(n, s.cy[at], s.cyy[at]) & (vx > 0) & (vy > 0)
     norm = np.sqrt(np.where(defined, vx * vy, 1.0))
-    return np.round(np.clip(np.where(defined, (s.sxy[at] - sx * sy / n) / norm, 0.0), -1.0, 1.0), DIGITS)
+    rounded = np.round(np.clip(np.where(defined, (s.sxy[at] - sx * sy / n) / norm, 0.0), -1.0, 1.0), DIGITS)
+    return rounded + 0.0  # A negative zero becomes 0.
 
 
 def cosine(s: BlockSums, at: np.ndarray) -> np.ndarray:

@@ -51,3 +51,11 @@ def test_any_block_size_gives_the_same_similarities(spark, monkeypatch, block):
     got = {(r["movie_id"], r["neighbor_id"]): (r["n_common"], r["similarity"]) for r in sim.item_similarity(train).collect()}
     assert got.keys() == want.keys()
     assert all(got[k][0] == n and got[k][1] == pytest.approx(s, abs=1e-8) for k, (n, s) in want.items())
+
+
+def test_no_similarity_is_a_negative_zero(spark):
+    """These ratings are uncorrelated, but their sum of products falls just below 0."""
+    x, y = (0.1, 0.2, 0.3), (0.7, 0.1, 0.7)
+    rows = [(u, m, r) for m, ratings in ((1, x), (2, y)) for u, r in enumerate(ratings)]
+    train = spark.createDataFrame(rows, "user_id bigint, movie_id bigint, rating double")
+    assert [str(r["similarity"]) for r in sim.item_similarity(train).collect()] == ["0.0"]
