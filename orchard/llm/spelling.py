@@ -13,6 +13,9 @@ of its sides must be the same there, and so must half of the text on the other
 side.  The lookup key holds both and the lengths, so words that merely share a
 common bigram don't meet.  Every edit lies behind the first pivot or before the
 second, so each pivot is looked up with one side.
+
+Tables of words are joined by sorting.  Stored, they are so much smaller than in memory
+that Spark would broadcast them, and their size grows with the vocabulary.
 """
 
 from __future__ import annotations
@@ -80,6 +83,8 @@ def _with_grams(words: DataFrame) -> DataFrame:
     counts = stored(grams.groupBy("gram").agg(F.count(F.lit(1)).alias("count")), "gram-counts")
     if counts.count() <= _BROADCAST_GRAMS:
         counts = F.broadcast(counts)
+    else:
+        counts = counts.hint("merge")
     ranked = grams.join(counts, "gram").groupBy("word").agg(F.sort_array(F.collect_list(F.struct("count", "gram", "place"))).alias("grams"))
     last = F.get("grams", F.lit(_PREFIX - 1))
     # Further occurrences of the last bigram belong to the prefix too: an edit may leave any of them.
@@ -122,7 +127,7 @@ def near_words(words: DataFrame) -> DataFrame:
     index = grams.select(F.col("word").alias("near"), F.explode(F.flatten(F.transform("prefix", kept))).alias("key"))
     first, second = F.col("pivots")[0], F.col("pivots")[1]
     asked = F.array(*[key for n in lengths for key in (*_keys_behind(first, length, n), *_keys_before(second, length, n))])
-    met = grams.select("word", F.explode(asked).alias("key")).join(index, "key").where("word <> near")
+    met = grams.select("word", F.explode(asked).alias("key")).join(index.hint("merge"), "key").where("word <> near")
     pairs = met.where(F.levenshtein("word", "near", 1) == 1)
     return pairs.select("word", "near").union(pairs.select("near", "word")).distinct()
 
@@ -132,7 +137,7 @@ def _last_forms(forms: DataFrame) -> DataFrame:
     current = stored(forms.select("word", F.col("form").alias("root")), "word-roots")
     while True:
         following = current.select(F.col("word").alias("root"), F.col("root").alias("_next"))
-        further = current.join(following, "root", "left").select("word", F.coalesce("_next", "root").alias("root"), F.col("_next").isNotNull().alias("_moved"))
+        further = current.join(following.hint("merge"), "root", "left").select("word", F.coalesce("_next", "root").alias("root"), F.col("_next").isNotNull().alias("_moved"))
         further = stored(further, "word-roots")
         current = further.drop("_moved")
         if further.where("_moved").isEmpty():
@@ -152,14 +157,14 @@ def group_variants(words: DataFrame, dominance: int = 5) -> DataFrame:
     if dominance <= 1:
         raise ValueError(f"dominance must be above 1, got {dominance!r}")
     counted = stored(words.where(F.col("word").isNotNull()).groupBy("word").agg(F.sum("n").cast("long").alias("n")), "words")
-    pairs = near_words(counted).join(counted.select(F.col("word").alias("near"), F.col("n").alias("near_n")), "near")
+    pairs = near_words(counted).join(counted.select(F.col("word").alias("near"), F.col("n").alias("near_n")).hint("merge"), "near")
     first = F.struct((-F.col("near_n")).alias("n"), F.col("near"))
     nearest = pairs.groupBy("word").agg(F.count(F.lit(1)).alias("n_near"), F.min(first).alias("best"))
     leads = -F.col("best.n") >= dominance * F.col("n")
-    formed = counted.join(nearest, "word", "left").select(
+    formed = counted.join(nearest.hint("merge"), "word", "left").select(
         "word", F.when(leads, F.col("best.near")).alias("form"), "n",
         F.coalesce("n_near", F.lit(0)).cast("long").alias("n_near"), F.when(leads, -F.col("best.n")).alias("form_n"),
     )
     formed = stored(formed, "word-forms")
     roots = _last_forms(formed.where("form is not null"))
-    return formed.join(roots, "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
+    return formed.join(roots.hint("merge"), "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")

@@ -53,3 +53,17 @@ def test_no_words(spark):
     assert not spelling.group_variants(spark.createDataFrame([], "word string, n long")).collect()
     with pytest.raises(ValueError):
         spelling.group_variants(spark.createDataFrame([], "word string, n long"), dominance=1)
+
+
+def test_tables_of_words_are_never_broadcast(spark, monkeypatch):
+    plans, store = [], spelling.stored
+
+    def noted(df, name):
+        plans.append(df._jdf.queryExecution().toString())
+        return store(df, name)
+
+    monkeypatch.setattr(spelling, "stored", noted)
+    monkeypatch.setattr(spelling, "_BROADCAST_GRAMS", -1)
+    words = spark.createDataFrame([("letter", 90), ("leter", 9), ("lettter", 1)], "word string, n long")
+    noted(spelling.group_variants(words), "result")
+    assert len(plans) > 3 and not [p for p in plans if "Broadcast" in p]
