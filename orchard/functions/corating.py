@@ -1,10 +1,11 @@
 """Similarities of two blocks of movies, summed from the ratings of the viewers they share.
 
-Rows come sorted by block pair.  Each pair starts with the movies of its two blocks,
-followed by one row for each viewer with the ratings in either block.  Sums are kept for
+Viewers are packed first: what many of them rated in two blocks becomes one row of bytes for
+that block pair.  Packed rows come sorted by block pair.  Each pair starts with the movies of
+its two blocks, followed by the ratings of the viewers who rated in both.  Sums are kept for
 every movie pair of the two blocks at once, so memory depends on the size of a block and
-not on the number of viewers.  After the ratings may come questions: movies a viewer asks
-about, with the movies that viewer rated.
+not on the number of viewers.  After the ratings may come questions: movies that viewers ask
+about, with the movies that they rated.
 """
 
 from __future__ import annotations
@@ -12,70 +13,136 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 
-# What a row holds: the movies of both blocks, a viewer's ratings, or a question about movies of the left or the right block.
+# What a row holds: the movies of both blocks, viewers' ratings, or questions about movies of the left or the right block.
 MOVIES, RATINGS, ASKED_LEFT, ASKED_RIGHT = range(4)
 DIGITS = 9
 _SLICE = 500_000
 # A viewer who rated more than one in so many of a block pair's movie pairs is added by matrix products.
 _DENSE = 500
+# Ratings that are packed together, and the columns of a packed row.  A block has at most as many movies as a cell number can tell apart.
+_PACKED = 100_000
+_CELL = np.uint16
+PACKED = "_a bigint, _b bigint, _kind int, users binary, scale binary, left_sizes binary, left binary, x binary, right_sizes binary, right binary, y binary"
 
 
-def _lists(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """A list column's values and the lengths of its lists."""
-    return column.flatten().to_numpy(zero_copy_only=False), np.diff(column.offsets.to_numpy())
+def _pairs(first: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places ``(left, right)`` of all pairs, where left item ``i`` meets ``count[i]`` right items from ``first[i]`` on."""
+    left = np.repeat(np.arange(len(count)), count)
+    return left, np.arange(len(left)) + np.repeat(first - (np.cumsum(count) - count), count)
 
 
 def _slices(first: np.ndarray, count: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Places ``(left, right)`` of all pairs, where left item ``i`` meets ``count[i]`` right items from ``first[i]`` on."""
+    """The pairs of :func:`_pairs`, a limited number at a time; those of one left item stay together."""
     ends = np.cumsum(count)
     start = 0
     while start < len(count):
         done = ends[start - 1] if start else 0
         stop = max(start + 1, int(np.searchsorted(ends, done + _SLICE, "right")))
-        n = count[start:stop]
-        left = np.repeat(np.arange(start, stop), n)
-        yield left, np.arange(len(left)) + np.repeat(first[start:stop] - (ends[start:stop] - n - done), n)
+        left, right = _pairs(first[start:stop], count[start:stop])
+        yield left + start, right
         start = stop
 
 
+def _packed(user: np.ndarray, asked: np.ndarray, block: np.ndarray, cell: np.ndarray, rating: np.ndarray) -> pa.RecordBatch:
+    """Whole viewers' rows, one packed row for each block pair and kind.  What is asked about is always on the left."""
+    scale, code = np.unique(rating, return_inverse=True)
+    code, cell = code.astype(np.min_scalar_type(len(scale) - 1)), cell.astype(_CELL)
+    differ = lambda *keys: np.flatnonzero(np.concatenate([[True], np.any([k[1:] != k[:-1] for k in keys], axis=0)]))
+    # A part is what one viewer rated, or asks about, in one block.
+    start = differ(user, asked, block)
+    size = np.diff(start, append=len(user))
+    user, asked, block = user[start], asked[start], block[start]
+    viewer = differ(user)
+    parts = np.diff(viewer, append=len(user))
+    rated = np.repeat(viewer + np.add.reduceat(~asked, viewer, dtype=np.int64), parts)
+    first = np.where(asked, np.repeat(viewer, parts), np.arange(len(user)))
+    i, j = _pairs(first, rated - first)
+    useful = asked[i] | (i != j) | (size[i] > 1)
+    i, j = i[useful], j[useful]
+    kind = np.where(asked[i], np.where(block[i] <= block[j], ASKED_LEFT, ASKED_RIGHT), RATINGS)
+    a, b = np.minimum(block[i], block[j]), np.maximum(block[i], block[j])
+    order = np.lexsort((kind, b, a))
+    i, j, kind, a, b = (v[order] for v in (i, j, kind, a, b))
+    runs = differ(a, b, kind) if len(i) else np.zeros(0, int)
+    cuts = [*runs, len(i)]
+
+    def cut(values: np.ndarray, at: list) -> list[bytes]:
+        return [values[x:y].tobytes() for x, y in zip(at, at[1:])]
+
+    def side(part: np.ndarray) -> list[list[bytes]]:
+        at = _pairs(start[part], size[part])[1]
+        ends = np.concatenate([[0], np.cumsum(size[part])])[cuts]
+        return [cut(size[part].astype(np.int32), cuts), cut(cell[at], ends), cut(code[at], ends)]
+
+    columns = [a[runs], b[runs], kind[runs].astype(np.int32), cut(user[i], cuts), [scale.tobytes()] * len(runs), *side(i), *side(j)]
+    names = [c.split()[0] for c in PACKED.split(", ")]
+    return pa.RecordBatch.from_arrays([pa.array(v, pa.binary()) if isinstance(v, list) else pa.array(v) for v in columns], names)
+
+
+def pack_viewers(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pack rows ``user_id, asked, block, cell, rating``, sorted by all but the last, for the block pairs of every viewer."""
+    held = None
+    for batch in batches:
+        rows = [c.to_numpy(zero_copy_only=False) for c in batch.columns]
+        held = rows if held is None else [np.concatenate(c) for c in zip(held, rows)]
+        whole = int(np.searchsorted(held[0], held[0][-1])) if len(held[0]) >= _PACKED else 0
+        if whole:
+            yield _packed(*(c[:whole] for c in held))
+            held = [c[whole:] for c in held]
+    if held is not None and len(held[0]):
+        yield _packed(*held)
+
+
+def pack_movies(rows: pd.DataFrame) -> pd.DataFrame:
+    """One block's movies and their shifts, each in the place of its cell; a cell without a movie holds 0."""
+    cells = rows["_cell"].to_numpy()
+    ids, shifts = np.zeros(cells.max() + 1, np.int64), np.zeros(cells.max() + 1)
+    ids[cells], shifts[cells] = rows["movie_id"], rows["_shift"]
+    return pd.DataFrame({"_block": rows["_block"].iloc[:1], "ids": [ids.tobytes()], "shifts": [shifts.tobytes()]})
+
+
+def _side(rows: list[dict], name: str) -> tuple[np.ndarray, np.ndarray]:
+    """The cells on one side of packed rows, and how many of them each viewer has."""
+    cells, sizes = (b"".join(r[c] for r in rows) for c in (name, f"{name}_sizes"))
+    return np.frombuffer(cells, _CELL).astype(np.int64), np.frombuffer(sizes, np.int32).astype(np.int64)
+
+
 class BlockSums:
     """Sums over the common viewers of every pair of a left and a right movie.
 
     A block paired with itself holds each pair once, the movie that comes first in the block on the left.
     """
 
-    def __init__(self, row: dict, same: bool):
-        self.same = same
-        self.left, self.right = (self._by_cell(row[cells], row[ids]) for cells, ids in (("left", "left_ids"), ("right", "right_ids")))
-        self.left_shift, self.right_shift = (self._by_cell(row[cells], row[of]) for cells, of in (("left", "x"), ("right", "y")))
+    def __init__(self, row: dict):
+        self.same = row["_a"] == row["_b"]
+        self.left, self.right = (np.frombuffer(row[c], np.int64) for c in ("left", "right"))
+        self.left_shift, self.right_shift = (np.frombuffer(row[c]) for c in ("x", "y"))
         self.codes: dict[float, int] = {}
         cells = len(self.left) * len(self.right)
         self.n, self.sx, self.sxx, self.cx, self.cxx, self.sy, self.syy, self.cy, self.cyy, self.sxy = (np.zeros(cells) for _ in range(10))
 
-    @staticmethod
-    def _by_cell(cells: list, values: list) -> np.ndarray:
-        out = np.zeros(max(cells) + 1, np.asarray(values).dtype)
-        out[cells] = values
-        return out
-
-    def _moments(self, ratings: np.ndarray, shift: np.ndarray) -> list[np.ndarray]:
+    def _moments(self, rows: list[dict], name: str, shift: np.ndarray) -> list[np.ndarray]:
         """Per rating: one, the shifted rating and its square, and a whole number for its value and that number's square.
 
         Sums of whole numbers are exact, so they tell whether all ratings are equal.
         """
-        values, at = np.unique(ratings, return_inverse=True)
-        code = np.array([self.codes.setdefault(v, len(self.codes)) for v in values.tolist()], float)[at]
-        x = ratings - shift
+        ratings, codes = [], []
+        for row in rows:
+            scale = np.frombuffer(row["scale"])
+            at = np.frombuffer(row[name], np.min_scalar_type(len(scale) - 1))
+            ratings.append(scale[at])
+            codes.append(np.array([self.codes.setdefault(v, len(self.codes)) for v in scale.tolist()], float)[at])
+        x, code = np.concatenate(ratings) - shift, np.concatenate(codes)
         return [np.ones(len(x)), x, x * x, code, code * code]
 
-    def add(self, rows: pa.RecordBatch) -> None:
+    def add(self, rows: list[dict]) -> None:
         """Add viewers' ratings: as matrix products for those who rated a good part of both blocks, else pair by pair."""
-        (a, n_a), (b, n_b) = _lists(rows["left"]), _lists(rows["right"])
-        x = self._moments(_lists(rows["x"])[0], self.left_shift[a])
-        y = self._moments(_lists(rows["y"])[0], self.right_shift[b])
-        many = n_a.astype(np.int64) * n_b * _DENSE > len(self.n)
+        (a, n_a), (b, n_b) = _side(rows, "left"), _side(rows, "right")
+        x, y = self._moments(rows, "x", self.left_shift[a]), self._moments(rows, "y", self.right_shift[b])
+        many = n_a * n_b * _DENSE > len(self.n)
         of_a, of_b = np.repeat(np.arange(len(n_a)), n_a), np.repeat(np.arange(len(n_b)), n_b)
         step = max(1, _SLICE * 2 // (len(self.left) + len(self.right)))
         place = np.cumsum(many) - 1
@@ -90,7 +157,7 @@ class BlockSums:
         ends = np.repeat(np.cumsum(n_b), n_a)
         first = np.arange(len(a)) + 1 if self.same else ends - np.repeat(n_b, n_a)
         for i, j in _slices(first, np.where(many[of_a], 0, ends - first)):
-            self._add_pairs(a[i].astype(np.int64) * len(self.right) + b[j], [v[i] for v in x], [v[j] for v in y])
+            self._add_pairs(a[i] * len(self.right) + b[j], [v[i] for v in x], [v[j] for v in y])
 
     @staticmethod
     def _matrices(viewer: np.ndarray, cell: np.ndarray, moments: list[np.ndarray], viewers: int, cells: int) -> list[np.ndarray]:
@@ -122,19 +189,21 @@ class BlockSums:
             i, j = self.left[at // len(self.right)], self.right[at % len(self.right)]
             yield {"movie_id": np.minimum(i, j), "neighbor_id": np.maximum(i, j), "n_common": self.n[at].astype(np.int64), "similarity": measure(self, at)}
 
-    def answers(self, rows: pa.RecordBatch, on_left: bool, threshold: float) -> Iterator[dict[str, np.ndarray]]:
-        """For every movie asked about, the movies rated by the same viewer whose similarity exceeds ``threshold``."""
-        (a, n_a), (b, n_b) = _lists(rows["left"]), _lists(rows["right"])
-        users = np.repeat(rows["user_id"].to_numpy(), n_a)
+    def answers(self, rows: list[dict], on_left: bool, threshold: float, k: int) -> Iterator[dict[str, np.ndarray]]:
+        """For every movie asked about, the ``k`` most similar movies rated by the same viewer whose similarity exceeds ``threshold``."""
+        (a, n_a), (b, n_b) = _side(rows, "left"), _side(rows, "right")
+        users = np.repeat(np.frombuffer(b"".join(r["users"] for r in rows), np.int64), n_a)
+        asked_ids, rated_ids = (self.left, self.right) if on_left else (self.right, self.left)
         count = np.repeat(n_b, n_a)
         for i, j in _slices(np.repeat(np.cumsum(n_b), n_a) - count, count):
-            one, other = a[i].astype(np.int64), b[j].astype(np.int64)
-            low, high = (np.minimum(one, other), np.maximum(one, other)) if self.same else (one, other)
+            asked, rated = a[i], b[j]
+            low, high = (np.minimum(asked, rated), np.maximum(asked, rated)) if self.same else (asked, rated) if on_left else (rated, asked)
             similarity = pearson(self, low * len(self.right) + high)
-            left, right = self.left[one], self.right[other]
-            near = (similarity > threshold) & (left != right)
-            movie, neighbor = (left, right) if on_left else (right, left)
-            yield {"user_id": users[i][near], "movie_id": movie[near], "neighbor_id": neighbor[near], "similarity": similarity[near]}
+            near = np.flatnonzero((similarity > threshold) & (asked_ids[asked] != rated_ids[rated]))
+            near = near[np.lexsort((rated_ids[rated[near]], -similarity[near], i[near]))]
+            question = i[near]
+            near = near[np.arange(len(near)) - np.searchsorted(question, question) < k]
+            yield {"user_id": users[i[near]], "movie_id": asked_ids[asked[near]], "neighbor_id": rated_ids[rated[near]], "similarity": similarity[near]}
 
 
 def _varies(n: np.ndarray, total: np.ndarray, squares: np.ndarray) -> np.ndarray:
@@ -160,14 +229,19 @@ def cosine(s: BlockSums, at: np.ndarray) -> np.ndarray:
     return np.clip(np.where(norm > 0, s.sxy[at] / np.where(norm > 0, norm, 1.0), 0.0), -1.0, 1.0)
 
 
-def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The batches, cut where the block pair or the kind of row changes."""
+def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, list[dict]]]:
+    """Packed rows of one block pair and kind, a limited number of ratings at a time."""
+    held, size = [], 0
     for batch in batches:
-        keys = np.stack([batch[c].to_numpy() for c in ("_a", "_b", "_kind")])
-        cuts = np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1
-        for start, stop in zip([0, *cuts], [*cuts, batch.num_rows]):
-            if stop > start:
-                yield batch.slice(start, stop - start)
+        for i in range(batch.num_rows):
+            row = {name: column[i].as_py() for name, column in zip(batch.schema.names, batch.columns)}
+            if held and (size > _SLICE or any(row[c] != held[0][c] for c in ("_a", "_b", "_kind"))):
+                yield held[0]["_kind"], held
+                held, size = [], 0
+            held.append(row)
+            size += (len(row["left"]) + len(row["right"])) // 2
+    if held:
+        yield held[0]["_kind"], held
 
 
 def pair_similarities(measure: Callable[[BlockSums, np.ndarray], np.ndarray]):
@@ -175,31 +249,30 @@ def pair_similarities(measure: Callable[[BlockSums, np.ndarray], np.ndarray]):
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = None
-        for rows in _runs(batches):
-            if rows["_kind"][0].as_py() == RATINGS:
+        for kind, rows in _runs(batches):
+            if kind == RATINGS:
                 sums.add(rows)
                 continue
             if sums is not None:
                 yield from map(pa.RecordBatch.from_pydict, sums.pairs(measure))
-            sums = BlockSums(rows.to_pylist()[0], rows["_a"][0] == rows["_b"][0])
+            sums = BlockSums(rows[0])
         if sums is not None:
             yield from map(pa.RecordBatch.from_pydict, sums.pairs(measure))
 
     return run
 
 
-def near_rated_movies(threshold: float):
+def near_rated_movies(threshold: float, k: int):
     """A function over sorted rows that answers the questions among them."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums, blocks = None, None
-        for rows in _runs(batches):
-            kind, asked = rows["_kind"][0].as_py(), (rows["_a"][0], rows["_b"][0])
+        sums = None
+        for kind, rows in _runs(batches):
             if kind == MOVIES:
-                sums, blocks = BlockSums(rows.to_pylist()[0], asked[0] == asked[1]), asked
+                sums = BlockSums(rows[0])
             elif kind == RATINGS:
                 sums.add(rows)
-            elif asked == blocks:  # Otherwise no viewer rated movies of both blocks.
-                yield from map(pa.RecordBatch.from_pydict, sums.answers(rows, kind == ASKED_LEFT, threshold))
+            else:
+                yield from map(pa.RecordBatch.from_pydict, sums.answers(rows, kind == ASKED_LEFT, threshold, k))
 
     return run

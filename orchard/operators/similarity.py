@@ -3,9 +3,9 @@
 The similarity of movies ``i < j`` depends on the viewers who rated both.  A viewer
 with ``h`` ratings yields ``h^2 / 2`` such pairs, far more rows than the ratings
 themselves, so pairs are never shuffled.  Movies are dealt to blocks, and a viewer's
-ratings go once to every pair of blocks that holds some of them.  There the pairs are
-summed in place (:mod:`orchard.functions.corating`), and only finished similarities
-leave the task.
+ratings go once to every pair of blocks that holds some of them, packed together with
+those of many other viewers.  There the pairs are summed in place
+(:mod:`orchard.functions.corating`), and only finished similarities leave the task.
 
 Pearson similarity uses ratings centred by each movie's mean: correlation does
 not change under a shift, and centred values lose far less precision in the
@@ -46,39 +46,21 @@ def _movie_blocks(rated: DataFrame, shift: Column) -> tuple[DataFrame, int]:
     return placed.select("movie_id", "_shift", block.alias("_block"), (F.col("_place") % width).cast("int").alias("_cell")), total
 
 
-def _side(name: str, rows: DataFrame) -> DataFrame:
-    return rows.select(*[F.col(c).alias(f"{name}{c}") if c != "user_id" else F.col(c) for c in rows.columns])
-
-
 def _block_rows(train: DataFrame, shift: Column, queries: DataFrame | None = None) -> DataFrame:
     """The rows that :mod:`orchard.functions.corating` works on, dealt to tasks by block pair and sorted."""
     rated = train.where("rating is not null and user_id is not null and movie_id is not null").select("user_id", "movie_id", "rating")
     blocks, total = _movie_blocks(rated, shift)
-    entries = F.sort_array(F.collect_list(F.struct("_cell", "rating")))
-    held = rated.join(blocks, "movie_id").repartition("user_id").groupBy("user_id", "_block").agg(entries.alias("_e"))
-    held = held.select("user_id", "_block", F.col("_e._cell").alias("_cells"), F.col("_e.rating").alias("_values"))
-    none = F.lit(None)
-
-    def rows(df: DataFrame, kind: int, a: str, b: str, **columns: Column) -> DataFrame:
-        types = {"user_id": "bigint", "left": "array<int>", "x": "array<double>", "right": "array<int>", "y": "array<double>", "left_ids": "array<bigint>", "right_ids": "array<bigint>"}
-        return df.select(F.col(a).alias("_a"), F.col(b).alias("_b"), F.lit(kind).alias("_kind"), *[columns.get(c, none).cast(t).alias(c) for c, t in types.items()])
-
-    col = F.col
-    both = _side("l", held).join(_side("r", held), "user_id").where("l_block <= r_block")
-    out = rows(both, co.RATINGS, "l_block", "r_block", left=col("l_cells"), x=col("l_values"), right=col("r_cells"), y=col("r_values"))
-    movies = blocks.groupBy("_block").agg(F.collect_list(F.struct("_cell", "movie_id", "_shift")).alias("_m"))
-    used = held.select("user_id", "_block")
-    shared = _side("l", used).join(_side("r", used), "user_id").where("l_block <= r_block").select("l_block", "r_block").distinct()
-    pairs = shared.join(_side("l", movies), "l_block").join(_side("r", movies), "r_block")
-    out = out.unionByName(rows(
-        pairs, co.MOVIES, "l_block", "r_block", left=col("l_m._cell"), left_ids=col("l_m.movie_id"), x=col("l_m._shift"),
-        right=col("r_m._cell"), right_ids=col("r_m.movie_id"), y=col("r_m._shift"),
-    ))
+    entries = rated.withColumn("_asked", F.lit(False))
     if queries is not None:
-        asked = distinct_pairs(queries).join(blocks, "movie_id").groupBy("user_id", "_block").agg(F.collect_list("_cell").alias("_cells"))
-        met = _side("q", asked).join(_side("r", held), "user_id")
-        out = out.unionByName(rows(met.where("q_block <= r_block"), co.ASKED_LEFT, "q_block", "r_block", user_id=col("user_id"), left=col("q_cells"), right=col("r_cells")))
-        out = out.unionByName(rows(met.where("q_block > r_block"), co.ASKED_RIGHT, "r_block", "q_block", user_id=col("user_id"), left=col("r_cells"), right=col("q_cells")))
+        asked = distinct_pairs(queries).where("user_id is not null")
+        entries = entries.unionByName(asked.select("*", F.lit(0.0).alias("rating"), F.lit(True).alias("_asked")))
+    order = ["user_id", "_asked", "_block", "_cell"]
+    held = entries.join(blocks, "movie_id").select(*order, F.col("rating").cast("double")).repartition("user_id").sortWithinPartitions(*order)
+    movies = blocks.groupBy("_block").applyInPandas(co.pack_movies, "_block bigint, ids binary, shifts binary")
+    left = movies.select(F.col("_block").alias("_a"), F.col("ids").alias("left"), F.col("shifts").alias("x"))
+    right = movies.select(F.col("_block").alias("_b"), F.col("ids").alias("right"), F.col("shifts").alias("y"))
+    headers = left.join(right, F.col("_a") <= F.col("_b")).withColumn("_kind", F.lit(co.MOVIES))
+    out = held.mapInArrow(co.pack_viewers, co.PACKED).unionByName(headers, allowMissingColumns=True)
     tasks = max(3 * train.sparkSession.sparkContext.defaultParallelism, total // _TASK_RATINGS)
     return out.repartition(tasks, "_a", "_b").sortWithinPartitions("_a", "_b", "_kind")
 
@@ -129,7 +111,7 @@ def item_neighbors(train: DataFrame, queries: DataFrame, k: int = 10, threshold:
     above ``threshold``; ties go to the smaller movie id.  Each is looked up where its
     similarity is computed, so neither similarities nor candidates below the threshold are shuffled.
     """
-    near = _block_rows(train, F.avg("rating"), queries).mapInArrow(co.near_rated_movies(threshold), _NEAR)
+    near = _block_rows(train, F.avg("rating"), queries).mapInArrow(co.near_rated_movies(threshold, k), _NEAR)
     order = Window.partitionBy("user_id", "movie_id").orderBy(F.desc("similarity"), F.asc("neighbor_id"))
     ranked = near.withColumn("rank", F.row_number().over(order))
     return ranked.filter(F.col("rank") <= k).select(

@@ -33,6 +33,14 @@ def test_pairs_of_busy_viewers_are_not_shuffled(spark, measure):
     assert _shuffled_rows(spark, lambda: measure(train)) < 20 * 150 * 149 / 4
 
 
+def test_viewers_are_packed_for_block_pairs(spark, monkeypatch):
+    """200 viewers who rated in 30 blocks each would be 93,000 rows for the 465 block pairs."""
+    monkeypatch.setattr(sim, "BLOCK_MOVIES", 1)
+    rows = [(u, m, float((u * m) % 5)) for u in range(200) for m in range(30)]
+    train = spark.createDataFrame(rows, "user_id bigint, movie_id bigint, rating double")
+    assert _shuffled_rows(spark, lambda: sim.item_neighbors(train, train.where("user_id = 3"), 5, 0.1)) < 40_000
+
+
 @pytest.mark.parametrize("block", [1, 7, 1024])
 def test_any_block_size_gives_the_same_similarities(spark, monkeypatch, block):
     draw = random.Random(3)
