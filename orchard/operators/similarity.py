@@ -84,14 +84,9 @@ def item_similarity(train: DataFrame) -> DataFrame:
 
 def both_directions(similarity: DataFrame) -> DataFrame:
     """Mirror a ``movie_id < neighbor_id`` similarity table into both orders."""
-    cols = ["movie_id", "neighbor_id", "similarity", "n_common"]
-    mirrored = similarity.select(
-        F.col("neighbor_id").alias("movie_id"),
-        F.col("movie_id").alias("neighbor_id"),
-        "similarity",
-        "n_common",
-    )
-    return similarity.select(*cols).unionByName(mirrored)
+    order = lambda movie, neighbor: F.struct(F.col(movie).alias("movie_id"), F.col(neighbor).alias("neighbor_id"), "similarity", "n_common")
+    both = F.explode(F.array(order("movie_id", "neighbor_id"), order("neighbor_id", "movie_id")))
+    return similarity.select(both.alias("_pair")).select("_pair.*")
 
 
 def similar_movies_top_k(similarity: DataFrame, k: int = 10, threshold: float = 0.85) -> DataFrame:

@@ -67,3 +67,9 @@ def test_no_similarity_is_a_negative_zero(spark):
     rows = [(u, m, r) for m, ratings in ((1, x), (2, y)) for u, r in enumerate(ratings)]
     train = spark.createDataFrame(rows, "user_id bigint, movie_id bigint, rating double")
     assert [str(r["similarity"]) for r in sim.item_similarity(train).collect()] == ["0.0"]
+
+
+def test_similar_movies_come_from_one_run_over_the_similarities(spark):
+    train = spark.createDataFrame([(u, m, float((u * m) % 5)) for u in range(9) for m in range(6)], "user_id bigint, movie_id bigint, rating double")
+    plan = sim.similar_movies_top_k(sim.cosine_similarity(train), 2, 0.1)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("MapInArrow") == 2  # Packing viewers and summing their ratings.
