@@ -77,7 +77,9 @@ def _packed(user: np.ndarray, asked: np.ndarray, block: np.ndarray, cell: np.nda
         ends = np.concatenate([[0], np.cumsum(size[part])])[cuts]
         return [cut(size[part].astype(np.int32), cuts), cut(cell[at], ends), cut(code[at], ends)]
 
-    columns = [a[runs], b[runs], kind[runs].astype(np.int32), cut(user[i], cuts), [scale.tobytes()] * len(runs), *side(i), *side(j)]
+    # Sums need no viewers' names, only answers do.
+    users = [b"" if k == RATINGS else ids for k, ids in zip(kind[runs], cut(user[i], cuts))]
+    columns = [a[runs], b[runs], kind[runs].astype(np.int32), users, [scale.tobytes()] * len(runs), *side(i), *side(j)]
     names = [c.split()[0] for c in PACKED.split(", ")]
     return pa.RecordBatch.from_arrays([pa.array(v, pa.binary()) if isinstance(v, list) else pa.array(v) for v in columns], names)
 

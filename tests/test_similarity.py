@@ -3,7 +3,9 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
+from orchard.functions import corating as co
 from orchard.operators import similarity as sim
 
 
@@ -73,3 +75,12 @@ def test_similar_movies_come_from_one_run_over_the_similarities(spark):
     train = spark.createDataFrame([(u, m, float((u * m) % 5)) for u in range(9) for m in range(6)], "user_id bigint, movie_id bigint, rating double")
     plan = sim.similar_movies_top_k(sim.cosine_similarity(train), 2, 0.1)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("MapInArrow") == 2  # Packing viewers and summing their ratings.
+
+
+def test_only_questions_carry_viewers(spark):
+    """Sums need no viewers' names, so these aren't shuffled with every rating."""
+    rows = [(u, m, 3.0) for u in range(4) for m in range(3)]
+    train = spark.createDataFrame(rows, "user_id bigint, movie_id bigint, rating double")
+    packed = sim._block_rows(train, F.lit(0.0), train.where("user_id = 3")).where(F.col("_kind") != co.MOVIES)
+    named = {(r["_kind"] == co.RATINGS, len(r["users"]) > 0) for r in packed.select("_kind", "users").collect()}
+    assert named == {(True, False), (False, True)}
