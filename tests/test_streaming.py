@@ -139,3 +139,27 @@ def test_each_week_is_listed_when_it_closes(spark, scratch):
     closed = [(first, 10, 2, 2, 1), (first, 11, 1, 1, 2), (second, 11, 2, 1, 1), (second, 99, 1, 1, 2)]
     assert _rows(spark.read.parquet(f"{scratch}/weeks/closed"), columns) == closed
     assert _rows(jobs.trending_movies(spark, f"{scratch}/weeks"), columns) == [*closed, (last, 99, 1, 1, 1)]
+
+
+def test_state_is_kept_on_disk_unless_the_session_chooses_a_store(spark, scratch):
+    t0 = dt.datetime(2021, 3, 1, 12, 0, 0)
+    key = "spark.sql.streaming.stateStore.providerClass"
+    memory = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    _events(spark, [(1, 10, 4.0, t0, t0)]).coalesce(1).write.parquet(f"{scratch}/landing")
+    stream = spark.readStream.schema(MOVIE_RATINGS).parquet(f"{scratch}/landing")
+
+    def stored(name):
+        """The kinds of files in which a run saves its state."""
+        jobs._run(jobs.keep_clean_ratings(stream, f"{scratch}/{name}", f"{scratch}/ck_{name}"))
+        files = [f for _, _, names in os.walk(f"{scratch}/ck_{name}/state/0") for f in names if not f.startswith((".", "_"))]
+        return {f.rsplit(".", 1)[-1] for f in files} & {"zip", "delta"}
+
+    assert spark.conf.get(key, None) is None
+    assert stored("disk") == {"zip"}
+    assert spark.conf.get(key, None) is None
+    try:
+        spark.conf.set(key, memory)
+        assert stored("memory") == {"delta"}
+        assert spark.conf.get(key) == memory
+    finally:
+        spark.conf.unset(key)
