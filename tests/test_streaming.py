@@ -163,3 +163,13 @@ def test_state_is_kept_on_disk_unless_the_session_chooses_a_store(spark, scratch
         assert spark.conf.get(key) == memory
     finally:
         spark.conf.unset(key)
+
+
+def test_numbers_of_a_keyed_log_are_read_without_sorting(spark, scratch):
+    row = "user_id bigint, movie_id bigint, rating double, n_events bigint"
+    # Made-up upserts: the second batch changes one key, to a null rating.
+    for batch, rows in enumerate([[(1, 10, 4.0, 1), (1, 11, 3.0, 1)], [(1, 10, None, 2)]]):
+        jobs._write_batch(spark.createDataFrame(rows, row), f"{scratch}/log", batch)
+    current = jobs.read_keyed_log(spark, f"{scratch}/log", ["user_id", "movie_id"])
+    assert sorted(map(tuple, current.collect()), key=lambda r: r[1]) == [(1, 10, None, 2), (1, 11, 3.0, 1)]
+    assert "Sort" not in current._jdf.queryExecution().executedPlan().toString()
